@@ -1,0 +1,26 @@
+"""Join helpers.
+
+``join_small`` broadcasts the right side only after checking its row count
+against a bound, and otherwise leaves the choice to the planner (shuffle join,
+with adaptive execution splitting skewed partitions).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (checked by a limited count)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(left: DataFrame, right: DataFrame, on, how: str = "inner",
+               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join with ``right`` broadcast when it is proven small, else a planner-chosen join."""
+    if fits_broadcast(right, max_rows):
+        right = F.broadcast(right)
+    return left.join(right, on, how)

@@ -1,0 +1,22 @@
+"""Reference SQL of datasets whose result plain SQL can state.
+
+Each ``<dataset>.sql`` file computes the same result as the job of that name
+over the landing tables registered as views under their table names. The
+test suite runs them with DuckDB and compares them with the Spark jobs.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql(name: str) -> str:
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+
+
+def all_reference_sql() -> dict[str, str]:
+    out = {}
+    for f in sorted(resources.files(__name__).iterdir()):
+        if f.name.endswith(".sql"):
+            out[f.name[:-4]] = f.read_text()
+    return out
