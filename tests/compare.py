@@ -44,7 +44,7 @@ def _norm(v):
 
 def _key(v):
     if isinstance(v, float):
-        return ("f", 0.0 if abs(v) < 1e-6 else float(f"{v:.4g}"))
+        return ("f", 0.0 if abs(v) < 1e-9 else float(f"{v:.9g}"))
     if isinstance(v, tuple):
         return tuple(_key(x) for x in v)
     return (type(v).__name__, v)
