@@ -108,15 +108,16 @@ def locate_points(points: DataFrame, cells: DataFrame, strips: DataFrame,
 def point_in_area(df: DataFrame, areas: DataFrame, lon: str = "longitude", lat: str = "latitude",
                   id_col: str = "area_id", geom_col: str = "boundary",
                   strip_deg: float = STRIP_DEG, cell_deg: float = CELL_DEG,
-                  how: str = "inner") -> DataFrame:
+                  how: str = "inner", index: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Spatial join: each row of ``df`` with every area containing or touching its point.
 
     Only the distinct locations are tested; the located locations are joined
     back to ``df`` (broadcast when their number is proven small). A point on a
     shared border gives one row per touching area. ``how='left'`` keeps rows
-    that lie in no area, with a NULL ``area_id``.
+    that lie in no area, with a NULL ``area_id``. ``index`` may pass a
+    prebuilt ``polygon_index`` of ``areas`` with the same strip and cell sizes.
     """
-    cells, strips = polygon_index(areas, id_col, geom_col, strip_deg, cell_deg)
+    cells, strips = index or polygon_index(areas, id_col, geom_col, strip_deg, cell_deg)
     distinct_points = df.select(lon, lat).where(F.col(lon).isNotNull() & F.col(lat).isNotNull()).distinct()
     located = locate_points(distinct_points, cells, strips, lon, lat, strip_deg, cell_deg)
     return join_small(df, located, [lon, lat], how=how)

@@ -22,14 +22,14 @@ def slope_as_written(y: Column, x: Column) -> Column:
     """
     y_with_x = F.when(x.isNotNull(), y)
     num = F.covar_pop(x, y_with_x) + F.avg(x) * (F.avg(y_with_x) - F.avg(y))
-    return F.when(varies(x), num / F.var_pop(x))
+    return F.when(varies(x), F.try_divide(num, F.var_pop(x)))
 
 
 def slope_pairwise(y: Column, x: Column) -> Column:
     """Ordinary least-squares slope over rows with both values; NULL unless x varies."""
     both = x.isNotNull() & y.isNotNull()
-    xx = F.when(both, x)
-    return F.when(varies(xx), F.regr_slope(y, x))
+    xx, yy = F.when(both, x), F.when(both, y)
+    return F.when(varies(xx), F.try_divide(F.covar_pop(xx, yy), F.var_pop(xx)))
 
 
 def correlation(a: Column, b: Column) -> Column:
@@ -37,7 +37,8 @@ def correlation(a: Column, b: Column) -> Column:
     both = a.isNotNull() & b.isNotNull()
     aa, bb = F.when(both, a), F.when(both, b)
     ok = (F.count(aa) >= 2) & varies(aa) & varies(bb)
-    return F.when(ok, F.corr(aa, bb))
+    r = F.try_divide(F.covar_pop(aa, bb), F.stddev_pop(aa) * F.stddev_pop(bb))
+    return F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
 
 
 def ols_moments(df: DataFrame, keys: Sequence[str], y: str, xs: Sequence[str]) -> DataFrame:

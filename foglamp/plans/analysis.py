@@ -133,7 +133,7 @@ def weather_correlation_by_category(monthly: DataFrame) -> DataFrame:
 def time_trend_slopes(monthly: DataFrame) -> DataFrame:
     """Per (area, category), the yearly linear trend of normalised monthly incidents."""
     n = marts.normalise_counts(monthly).withColumn("_t", F.col("year") * 12 + F.col("month") - 1)
-    slope = F.when(stats.varies(F.col("_t")), F.covar_pop("_t", "normalised") / F.var_pop("_t") * 12)
+    slope = F.when(stats.varies(F.col("_t")), F.try_divide(F.covar_pop("_t", "normalised"), F.var_pop("_t")) * 12)
     return n.groupBy("area_id", "crime_type").agg(F.count(F.lit(1)).alias("months"), slope.alias("slope_per_year"))
 
 

@@ -165,17 +165,27 @@ def attach_area_weather(df: DataFrame, area_weather: DataFrame) -> DataFrame:
         "_wa", "_wd")
 
 
-def fact_pairs(incidents: DataFrame, areas: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def fact_pairs(incidents: DataFrame, areas: DataFrame, dims: dict[str, DataFrame],
+               index: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """One row per (incident, area of dim_area) pair of the fact, each area once.
 
     This is the fact at (crime_key, area_id) grain, which the monthly marts
     count; ``build_fact`` repeats rows for areas listed twice in dim_area.
+    Labels are resolved before the spatial join so that only usable
+    incidents are located.
     """
     labelled = resolve_labels(incidents, dims)
+    located = spatial.point_in_area(labelled, areas.select("area_id", "boundary"), index=index)
+    return fact_pairs_from_located(located, dims, labelled=True)
+
+
+def fact_pairs_from_located(located: DataFrame, dims: dict[str, DataFrame], labelled: bool = False) -> DataFrame:
+    """The fact at (crime_key, area_id) grain from incidents already paired with areas."""
     area_ids = dims["area"].select("area_id").distinct()
-    in_scope = areas.join(F.broadcast(area_ids), "area_id", "left_semi").select("area_id", "boundary")
-    located = spatial.point_in_area(labelled, in_scope)
-    return attach_area_weather(located, dims["area_weather"]).select(*FACT_COLUMNS)
+    df = join_small(located, area_ids, "area_id", how="left_semi")
+    if not labelled:
+        df = resolve_labels(df, dims)
+    return attach_area_weather(df, dims["area_weather"]).select(*FACT_COLUMNS)
 
 
 def build_fact(pairs: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:

@@ -117,10 +117,22 @@ class Warehouse:
             "area": self.dim_area(), "area_weather": self.dim_area_weather(),
         }
 
+    def area_index(self) -> tuple[DataFrame, DataFrame]:
+        """The polygon index of the spatial join (cells, strips), written once."""
+        if "area_cells" not in self._tables:
+            cells, strips = star.spatial.polygon_index(self.clean_boundaries().select("area_id", "boundary"))
+            self._layer("area_strips", "core", lambda: strips)
+            self._layer("area_cells", "core", lambda: cells)
+        return self._tables["area_cells"], self._tables["area_strips"]
+
     def fact_pairs(self) -> DataFrame:
-        """The fact at (crime_key, area_id) grain, partitioned by month key."""
-        return self._layer("fact_pairs", "core", lambda: star.fact_pairs(
-            self.clean_incidents(), self.clean_boundaries(), self.dims()), partition_by=("date_id",))
+        """The fact at (crime_key, area_id) grain, partitioned by month key.
+
+        Built from the located incidents, so the spatial join runs once for
+        every job that needs incident areas.
+        """
+        return self._layer("fact_pairs", "core", lambda: star.fact_pairs_from_located(
+            self.located_incidents(), self.dims()), partition_by=("date_id",))
 
     def build_fact(self) -> DataFrame:
         return self._layer("build_fact", "core", lambda: star.build_fact(self.fact_pairs(), self.dims()),
@@ -129,9 +141,8 @@ class Warehouse:
     def located_incidents(self) -> DataFrame:
         """Every cleaned incident with each clean_boundaries area containing its point."""
         return self._layer("located_incidents", "core", lambda: star.spatial.point_in_area(
-            self.clean_incidents().select("crime_key", "year", "month", "falls_within", "crime_type",
-                                          "longitude", "latitude"),
-            self.clean_boundaries().select("area_id", "boundary")))
+            self.clean_incidents(), self.clean_boundaries().select("area_id", "boundary"),
+            index=self.area_index()))
 
     # -- marts ------------------------------------------------------------
     def monthly_area_counts(self) -> DataFrame:
