@@ -127,8 +127,8 @@ def bridge_vs_spatial_comparison(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     area_ids = wh.dim_area().select("area_id").distinct()
     spatial_pairs = wh.located_incidents().join(F.broadcast(area_ids), "area_id", "left_semi")
-    bridge = lsoa_bridge_assignment(spark, folder)
-    return checks.bridge_vs_spatial_comparison(wh.clean_incidents(), spatial_pairs, bridge)
+    codes = star.bridge_codes(wh.raw("lsoa_areas"), wh.dim_area())
+    return checks.bridge_vs_spatial_comparison(wh.clean_incidents(), spatial_pairs, codes)
 
 
 # -- checks ---------------------------------------------------------------
@@ -163,7 +163,8 @@ def area_weather_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def border_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.border_incidents(_wh(spark, folder).located_incidents())
+    wh = _wh(spark, folder)
+    return checks.border_incidents(wh.clean_incidents(), wh.located_incidents())
 
 
 def unlocated_incidents_by_force(spark: SparkSession, folder: str) -> DataFrame:

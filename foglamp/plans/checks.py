@@ -36,39 +36,54 @@ def duplicate_keys_report(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame
     )
 
 
+def located_points(located: DataFrame) -> DataFrame:
+    """Distinct (longitude, latitude, area_id) of located incidents.
+
+    Whether and where an incident is located depends only on its point, so
+    the checks below work on points and pre-aggregated incident counts
+    instead of shuffling incidents by key.
+    """
+    return located.select("longitude", "latitude", "area_id").distinct()
+
+
 def fact_loss_report(incidents: DataFrame, located: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Incidents and fact rows surviving each cumulative filter of the fact build.
 
     ``located`` pairs incidents with clean_boundaries areas (point_in_area).
-    One pass over the incidents computes all five stages as conditional counts.
+    The first three stages are conditional counts over the incidents; the
+    last two are computed from incident counts per (point, month), joined
+    to the areas of each point and their weather.
     """
-    cal = F.broadcast(dims["date"].select("year", "month", "date_id"))
-    inc = incidents.join(cal, ["year", "month"], "left")
-    labelled = (F.col("reported_by").isNotNull() & F.col("falls_within").isNotNull()
-                & F.col("crime_type").isNotNull())
-    inc = inc.withColumn("_in_cal", F.col("date_id").isNotNull()).withColumn("_lab", F.col("_in_cal") & labelled)
+    cal = dims["date"].select("year", "month", "date_id")
+    inc = join_small(incidents, cal, ["year", "month"], how="left")
+    labelled = (F.col("date_id").isNotNull() & F.col("reported_by").isNotNull()
+                & F.col("falls_within").isNotNull() & F.col("crime_type").isNotNull())
+    first = inc.agg(
+        F.count(F.lit(1)).alias("cleaned"),
+        F.count("date_id").alias("in_calendar"),
+        F.count(F.when(labelled, 1)).alias("labelled"),
+    )
+    per_point = inc.where(labelled & F.col("longitude").isNotNull()).groupBy(
+        "longitude", "latitude", "date_id").agg(F.count(F.lit(1)).alias("_n"))
     mult = dims["area"].groupBy("area_id").agg(F.count(F.lit(1)).alias("_mult"))
-    aw = dims["area_weather"].select("area_id", "date_id", F.lit(1).alias("_w"))
-    loc = join_small(located.select("crime_key", "area_id"), mult, "area_id")
-    per_area = inc.where("_lab").select("crime_key", "date_id").join(loc, "crime_key")
-    per_area = join_small(per_area, aw, ["area_id", "date_id"], how="left")
-    per_inc = per_area.groupBy("crime_key").agg(
+    pts = join_small(located_points(located), mult, "area_id")
+    aw = dims["area_weather"].select("area_id", "date_id", F.lit(True).alias("_w"))
+    j = join_small(per_point, pts, ["longitude", "latitude"])
+    j = join_small(j, aw, ["area_id", "date_id"], how="left")
+    per = j.groupBy("longitude", "latitude", "date_id", "_n").agg(
         F.sum("_mult").alias("_rows_loc"),
-        F.sum(F.when(F.col("_w").isNotNull(), F.col("_mult"))).alias("_rows_w"),
-    )
-    full = inc.join(per_inc, "crime_key", "left")
-    s = full.agg(
-        F.count(F.lit(1)).alias("cleaned"),
-        F.count(F.when(F.col("_in_cal"), 1)).alias("in_calendar"),
-        F.count(F.when(F.col("_lab"), 1)).alias("labelled"),
-        F.count(F.when(F.col("_lab") & F.col("_rows_loc").isNotNull(), 1)).alias("located_i"),
-        F.coalesce(F.sum(F.when(F.col("_lab"), F.col("_rows_loc"))), F.lit(0)).alias("located_r"),
-        F.count(F.when(F.col("_lab") & (F.col("_rows_w") > 0), 1)).alias("weather_i"),
-        F.coalesce(F.sum(F.when(F.col("_lab"), F.col("_rows_w"))), F.lit(0)).alias("weather_r"),
+        F.coalesce(F.sum(F.when(F.col("_w"), F.col("_mult"))), F.lit(0)).alias("_rows_w"))
+    second = per.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("located_i"),
+        F.coalesce(F.sum(F.col("_n") * F.col("_rows_loc")), F.lit(0)).alias("located_r"),
+        F.coalesce(F.sum(F.when(F.col("_rows_w") > 0, F.col("_n"))), F.lit(0)).alias("weather_i"),
+        F.coalesce(F.sum(F.col("_n") * F.col("_rows_w")), F.lit(0)).alias("weather_r"),
     )
-    def stage(name, incidents, rows):
-        return F.struct(F.lit(name).alias("stage"), F.col(incidents).cast("long").alias("incidents"),
-                        F.col(rows).cast("long").alias("rows"))
+    s = first.join(second)
+
+    def stage(name, incidents_col, rows_col):
+        return F.struct(F.lit(name).alias("stage"), F.col(incidents_col).cast("long").alias("incidents"),
+                        F.col(rows_col).cast("long").alias("rows"))
 
     stages = F.array(
         stage("cleaned", "cleaned", "cleaned"),
@@ -77,8 +92,7 @@ def fact_loss_report(incidents: DataFrame, located: DataFrame, dims: dict[str, D
         stage("located", "located_i", "located_r"),
         stage("with_weather", "weather_i", "weather_r"),
     )
-    out = s.select(F.inline(stages))
-    return out.select("stage", F.col("incidents").cast("long"), F.col("rows").cast("long"))
+    return s.select(F.inline(stages)).select("stage", "incidents", "rows")
 
 
 def area_weather_gaps(incidents_located: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -98,44 +112,58 @@ def area_weather_gaps(incidents_located: DataFrame, dims: dict[str, DataFrame])
                     F.coalesce(F.col("located_incidents"), F.lit(0)).cast("long").alias("located_incidents"))
 
 
-def border_incidents(located: DataFrame) -> DataFrame:
-    """Incidents whose point is in two or more areas, with the sorted area ids."""
-    g = located.groupBy("crime_key", "longitude", "latitude").agg(
+def border_points(located: DataFrame) -> DataFrame:
+    """Points lying in two or more areas, with their sorted area ids."""
+    g = located_points(located).groupBy("longitude", "latitude").agg(
         F.array_sort(F.collect_set("area_id")).alias("area_ids"))
-    return g.where(F.size("area_ids") >= 2).select(
-        "crime_key", "longitude", "latitude", "area_ids", F.size("area_ids").alias("area_count"))
+    return g.where(F.size("area_ids") >= 2)
+
+
+def border_incidents(incidents: DataFrame, located: DataFrame) -> DataFrame:
+    """Incidents whose point is in two or more areas, with the sorted area ids."""
+    j = join_small(incidents.select("crime_key", "longitude", "latitude"), border_points(located),
+                   ["longitude", "latitude"])
+    return j.select("crime_key", "longitude", "latitude", "area_ids", F.size("area_ids").alias("area_count"))
 
 
 def unlocated_incidents_by_force(incidents: DataFrame, located: DataFrame) -> DataFrame:
     """Per force: incidents, without a point, with a point in no area, and located."""
-    hit = located.select("crime_key").distinct().withColumn("_hit", F.lit(True))
-    j = incidents.select("crime_key", "falls_within", "longitude").join(hit, "crime_key", "left")
+    hit = located_points(located).select("longitude", "latitude").distinct().withColumn("_hit", F.lit(True))
+    per = incidents.groupBy("falls_within", "longitude", "latitude").agg(F.count(F.lit(1)).alias("_n"))
+    j = join_small(per, hit, ["longitude", "latitude"], how="left")
     return j.groupBy("falls_within").agg(
-        F.count(F.lit(1)).alias("incidents"),
-        F.count(F.when(F.col("longitude").isNull(), 1)).alias("no_point"),
-        F.count(F.when(F.col("longitude").isNotNull() & F.col("_hit").isNull(), 1)).alias("no_area"),
-        F.count(F.when(F.col("_hit"), 1)).alias("located"),
+        F.sum("_n").alias("incidents"),
+        F.coalesce(F.sum(F.when(F.col("longitude").isNull(), F.col("_n"))), F.lit(0)).alias("no_point"),
+        F.coalesce(F.sum(F.when(F.col("longitude").isNotNull() & F.col("_hit").isNull(), F.col("_n"))),
+                   F.lit(0)).alias("no_area"),
+        F.coalesce(F.sum(F.when(F.col("_hit"), F.col("_n"))), F.lit(0)).alias("located"),
     )
 
 
-def bridge_vs_spatial_comparison(incidents: DataFrame, spatial_pairs: DataFrame,
-                                 bridge_pairs: DataFrame) -> DataFrame:
-    """Per force, how the lookup-table areas compare with the spatial join."""
-    s = spatial_pairs.select("crime_key", "area_id").distinct().withColumn("_s", F.lit(1))
-    b = bridge_pairs.select("crime_key", "area_id").distinct().withColumn("_b", F.lit(1))
-    both = s.join(b, ["crime_key", "area_id"], "full")
-    per = both.groupBy("crime_key").agg(
-        F.max("_s").alias("_s"), F.max("_b").alias("_b"),
-        F.max(F.when(F.col("_s").isNotNull() & F.col("_b").isNotNull(), 1)).alias("_agree"),
-    )
-    j = incidents.select("crime_key", "falls_within").join(per, "crime_key", "left")
+def bridge_vs_spatial_comparison(incidents: DataFrame, located: DataFrame, bridge_codes: DataFrame) -> DataFrame:
+    """Per force, how the lookup-table areas compare with the spatial join.
+
+    ``located`` holds spatial (point, area) pairs restricted to dim_area
+    areas; ``bridge_codes`` maps cleaned small-area codes to dim_area areas.
+    Areas depend only on the point and the code, so incidents are counted per
+    (force, point, code) first.
+    """
+    s = located_points(located).groupBy("longitude", "latitude").agg(F.collect_set("area_id").alias("_s"))
+    b = bridge_codes.groupBy(F.col("_code").alias("lsoa_code")).agg(F.collect_set("area_id").alias("_b"))
+    per = incidents.groupBy("falls_within", "longitude", "latitude", "lsoa_code").agg(
+        F.count(F.lit(1)).alias("_n"))
+    j = join_small(per, s, ["longitude", "latitude"], how="left")
+    j = join_small(j, b, "lsoa_code", how="left")
+    has_s, has_b = F.col("_s").isNotNull(), F.col("_b").isNotNull()
+    agree = has_s & has_b & F.arrays_overlap(F.col("_s"), F.col("_b"))
+
+    def n_if(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("long")
+
     return j.groupBy("falls_within").agg(
-        F.count(F.lit(1)).alias("incidents"),
-        F.count("_s").alias("spatial"),
-        F.count("_b").alias("bridge"),
-        F.count("_agree").alias("agree"),
-        F.count(F.when(F.col("_s").isNotNull() & F.col("_b").isNull(), 1)).alias("spatial_only"),
-        F.count(F.when(F.col("_b").isNotNull() & F.col("_s").isNull(), 1)).alias("bridge_only"),
+        F.sum("_n").cast("long").alias("incidents"),
+        n_if(has_s).alias("spatial"), n_if(has_b).alias("bridge"), n_if(agree).alias("agree"),
+        n_if(has_s & ~has_b).alias("spatial_only"), n_if(has_b & ~has_s).alias("bridge_only"),
     )
 
 

@@ -417,6 +417,204 @@ SELECT area_id, crime_type, count(*) AS months,
   CASE WHEN min(t) < max(t) THEN covar_pop(t, normalised) / var_pop(t) * 12 END AS slope_per_year
 FROM (SELECT *, year * 12 + month - 1 AS t FROM normed) GROUP BY area_id, crime_type"""
 
+BRIDGE_CTE = """
+bridge AS (
+  SELECT l.lsoacode AS code, da.area_id FROM lsoa_areas l JOIN da ON trim(l.name) = da.la_name
+)"""
+
+FACT_LOSS_REPORT = _with(*STAR, BRIDGE_CTE) + """
+, inc AS (
+  SELECT ci.*, dd.date_id,
+    dd.date_id IS NOT NULL AND reported_by IS NOT NULL AND falls_within IS NOT NULL AND crime_type IS NOT NULL
+      AS labelled
+  FROM ci LEFT JOIN dd ON dd.year = ci.year AND dd.month = ci.month
+),
+mult AS (SELECT area_id, count(*) AS m FROM da GROUP BY area_id),
+per AS (
+  SELECT i.rid, sum(mult.m) AS rows_loc, sum(CASE WHEN daw.weather_id IS NOT NULL THEN mult.m ELSE 0 END) AS rows_w
+  FROM inc i JOIN located l ON l.rid = i.rid JOIN mult ON mult.area_id = l.area_id
+  LEFT JOIN daw ON daw.area_id = l.area_id AND daw.date_id = i.date_id
+  WHERE i.labelled GROUP BY i.rid
+)
+SELECT * FROM (VALUES
+  ('cleaned', (SELECT count(*) FROM inc), (SELECT count(*) FROM inc)),
+  ('in_calendar', (SELECT count(date_id) FROM inc), (SELECT count(date_id) FROM inc)),
+  ('labelled', (SELECT count(*) FROM inc WHERE labelled), (SELECT count(*) FROM inc WHERE labelled)),
+  ('located', (SELECT count(*) FROM per), (SELECT CAST(coalesce(sum(rows_loc), 0) AS BIGINT) FROM per)),
+  ('with_weather', (SELECT count(*) FROM per WHERE rows_w > 0),
+   (SELECT CAST(coalesce(sum(rows_w), 0) AS BIGINT) FROM per))
+) t(stage, incidents, rows)"""
+
+AREA_WEATHER_GAPS = _with(*STAR) + """
+, grid AS (SELECT DISTINCT da.area_id, dd.date_id, dd.year, dd.month FROM da, dd),
+gaps AS (SELECT g.* FROM grid g ANTI JOIN daw ON daw.area_id = g.area_id AND daw.date_id = g.date_id),
+cnt AS (SELECT area_id, year, month, count(*) AS c FROM located GROUP BY ALL)
+SELECT g.area_id, g.year, g.month, coalesce(c.c, 0) AS located_incidents
+FROM gaps g LEFT JOIN cnt c ON c.area_id = g.area_id AND c.year = g.year AND c.month = g.month"""
+
+BRIDGE_VS_SPATIAL_COMPARISON = _with(*STAR, BRIDGE_CTE) + """
+, s AS (SELECT DISTINCT rid, area_id FROM located WHERE area_id IN (SELECT area_id FROM da)),
+b AS (SELECT DISTINCT ci.rid, bridge.area_id FROM ci JOIN bridge ON bridge.code = ci.lsoa_code),
+f AS (
+  SELECT ci.rid, ci.falls_within,
+    EXISTS (SELECT 1 FROM s WHERE s.rid = ci.rid) AS hs,
+    EXISTS (SELECT 1 FROM b WHERE b.rid = ci.rid) AS hb,
+    EXISTS (SELECT 1 FROM s JOIN b ON s.rid = b.rid AND s.area_id = b.area_id WHERE s.rid = ci.rid) AS ag
+  FROM ci
+)
+SELECT falls_within, count(*) AS incidents, count(*) FILTER (WHERE hs) AS spatial, count(*) FILTER (WHERE hb) AS bridge,
+  count(*) FILTER (WHERE ag) AS agree, count(*) FILTER (WHERE hs AND NOT hb) AS spatial_only,
+  count(*) FILTER (WHERE hb AND NOT hs) AS bridge_only
+FROM f GROUP BY falls_within"""
+
+UNLOCATED_INCIDENTS_BY_FORCE = _with(*STAR) + """
+SELECT falls_within, count(*) AS incidents,
+  count(*) FILTER (WHERE longitude IS NULL) AS no_point,
+  count(*) FILTER (WHERE longitude IS NOT NULL AND rid NOT IN (SELECT rid FROM located)) AS no_area,
+  count(*) FILTER (WHERE rid IN (SELECT rid FROM located)) AS located
+FROM ci GROUP BY falls_within"""
+
+NORMALISED_MONTHLY_COUNTS_DETREND = _with(*STAR) + """
+SELECT area_id, crime_type, year, month, n,
+  n * avg(yearly) OVER (PARTITION BY area_id, crime_type) / yearly AS normalised
+FROM (SELECT *, sum(n) OVER (PARTITION BY area_id, crime_type, year) AS yearly FROM monthly)"""
+
+
+def _slope_pairwise(x: str) -> str:
+    return (f"CASE WHEN min(CASE WHEN normalised IS NOT NULL THEN {x} END) < "
+            f"max(CASE WHEN normalised IS NOT NULL THEN {x} END) THEN regr_slope(normalised, {x}) END")
+
+
+GRADIENT_MAP_PAIRWISE = _with(*STAR) + f"""
+SELECT s.area_id, da.la_name, da.population, da.deprivation_rating, s.crime_type, s.average_crime_per_month,
+  s.slope_temp, s.slope_frost, s.slope_sun, s.slope_rain
+FROM (
+  SELECT area_id, crime_type, avg(n) AS average_crime_per_month,
+    {_slope_pairwise('average_temp')} AS slope_temp, {_slope_pairwise('air_frost_days')} AS slope_frost,
+    {_slope_pairwise('hours_of_sun')} AS slope_sun, {_slope_pairwise('rainfall')} AS slope_rain
+  FROM normed GROUP BY area_id, crime_type
+) s JOIN da ON da.area_id = s.area_id"""
+
+
+def _corr(a: str, b: str) -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    return (f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 "
+            f"AND min(CASE WHEN {both} THEN {a} END) < max(CASE WHEN {both} THEN {a} END) "
+            f"AND min(CASE WHEN {both} THEN {b} END) < max(CASE WHEN {both} THEN {b} END) "
+            f"THEN corr({a}, {b}) END")
+
+
+WEATHER_CORRELATION_BY_CATEGORY = _with(*STAR) + f"""
+SELECT crime_type, count(*) AS monthly_rows, {_corr('normalised', 'average_temp')} AS corr_temp,
+  {_corr('normalised', 'air_frost_days')} AS corr_frost, {_corr('normalised', 'hours_of_sun')} AS corr_sun,
+  {_corr('normalised', 'rainfall')} AS corr_rain
+FROM normed GROUP BY crime_type"""
+
+DEPRIVATION_RATE_CORRELATION = _with(*STAR) + f"""
+, types AS (SELECT DISTINCT crime_type FROM pairs),
+cnt AS (SELECT area_id, crime_type, count(*) AS c FROM pairs GROUP BY ALL),
+ent AS (
+  SELECT da.area_id, da.population, da.deprivation_rating, t.crime_type,
+    coalesce(cnt.c, 0) * 1000 / da.population AS rate
+  FROM da CROSS JOIN types t LEFT JOIN cnt ON cnt.area_id = da.area_id AND cnt.crime_type = t.crime_type
+  WHERE da.population > 0
+)
+SELECT crime_type, count(deprivation_rating) AS entries, {_corr('deprivation_rating', 'rate')} AS correlation
+FROM ent GROUP BY crime_type"""
+
+YEAR_OVER_YEAR_CHANGE = _with(*STAR) + """
+, cnt AS (SELECT area_id, crime_type, year, count(*) AS c FROM pairs GROUP BY ALL),
+grid AS (SELECT DISTINCT c.area_id, c.crime_type, y.year FROM cnt c, (SELECT DISTINCT year FROM dd) y),
+g AS (
+  SELECT grid.*, coalesce(cnt.c, 0) AS incidents FROM grid
+  LEFT JOIN cnt ON cnt.area_id = grid.area_id AND cnt.crime_type = grid.crime_type AND cnt.year = grid.year
+)
+SELECT a.area_id, a.crime_type, a.year, a.incidents, p.incidents AS previous,
+  CASE WHEN p.incidents > 0 THEN a.incidents / p.incidents - 1 END AS change_ratio
+FROM g a LEFT JOIN g p ON p.area_id = a.area_id AND p.crime_type = a.crime_type AND p.year = a.year - 1"""
+
+TOP_AREAS_BY_RATE = _with(*STAR) + """
+, cnt AS (SELECT area_id, crime_type, year, count(*) AS incidents FROM pairs GROUP BY ALL),
+r AS (
+  SELECT c.crime_type, c.year, c.area_id, da.population, c.incidents, c.incidents * 1000 / da.population AS rate
+  FROM cnt c JOIN da ON da.area_id = c.area_id WHERE da.population > 0
+)
+SELECT crime_type, year, rank, area_id, population, incidents, rate FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY crime_type, year ORDER BY rate DESC, area_id, population)
+    AS INTEGER) AS rank FROM r
+) WHERE rank <= 10"""
+
+INCIDENT_QUARANTINE = _with(DIM_DATE_CTE) + f"""
+, c AS (
+  SELECT r.*,
+    TRY_CAST(substr(trim(r.month), 1, 4) AS INTEGER) AS y,
+    TRY_CAST(CASE WHEN strpos(trim(r.month), '-') > 0 THEN substr(trim(r.month), strpos(trim(r.month), '-') + 1)
+                  ELSE trim(r.month) END AS INTEGER) AS m,
+    trim(coalesce(r.reported_by, r.falls_within)) AS rb, trim(coalesce(r.falls_within, r.reported_by)) AS fw,
+    regexp_full_match(trim(r.longitude), '-?[0-9]+(\\.[0-9]+)?')
+      AND regexp_full_match(trim(r.latitude), '-?[0-9]+(\\.[0-9]+)?')
+      AND abs(TRY_CAST(trim(r.longitude) AS DOUBLE)) <= 180 AND abs(TRY_CAST(trim(r.latitude) AS DOUBLE)) <= 90
+      AS has_point,
+    CASE trim(r.crime_type)
+      WHEN 'Violent crime' THEN 'Violence and sexual offences' WHEN 'Bicycle theft' THEN 'Other theft'
+      WHEN 'Theft from the person' THEN 'Other theft' WHEN 'Possession of weapons' THEN 'Public disorder and weapons'
+      WHEN 'Public order' THEN 'Public disorder and weapons' ELSE trim(r.crime_type) END AS ct
+  FROM incident_reports r
+),
+q AS (
+  SELECT c.*, list_filter([
+    CASE WHEN y IS NULL OR m IS NULL OR m NOT BETWEEN 1 AND 12 THEN 'bad_month' END,
+    CASE WHEN rb IS NULL OR fw IS NULL OR rb = '' OR fw = '' THEN 'no_force' END,
+    CASE WHEN NOT coalesce(has_point, false) THEN 'no_point' END,
+    CASE WHEN y IS NOT NULL AND m BETWEEN 1 AND 12
+          AND NOT EXISTS (SELECT 1 FROM dd WHERE dd.year = y AND dd.month = m) THEN 'outside_calendar' END,
+    CASE WHEN ({SEVERITY_CASE.format(c='ct')}) IS NULL THEN 'unknown_category' END
+  ], lambda x: x IS NOT NULL) AS reasons FROM c
+)
+SELECT crime_id, month, reported_by, falls_within, longitude, latitude, location, lsoa_code, lsoa_name, crime_type,
+  last_outcome_category, context, published_at, reasons
+FROM q WHERE len(reasons) > 0"""
+
+GREAT_CIRCLE = ("2 * asin(least(1.0, sqrt(sin(radians({la2} - {la1}) / 2) ^ 2 + cos(radians({la1})) * "
+                "cos(radians({la2})) * sin(radians({lo2} - {lo1}) / 2) ^ 2))) * 6371008.8")
+
+FLOOD_IMPACT_COMPARISON = _with(CLEAN_INCIDENTS_CTE, DIM_DATE_CTE) + f"""
+, ev AS (SELECT f.event_id, f.year, f.month, f.longitude, f.latitude
+         FROM flood_events f JOIN dd ON dd.year = f.year AND dd.month = f.month),
+yrs AS (SELECT month, count(DISTINCT year) AS ny FROM dd GROUP BY month),
+near AS (
+  SELECT e.event_id, e.year AS ey, ci.crime_type, ci.year, count(*) AS c
+  FROM ev e JOIN ci ON ci.month = e.month AND ci.longitude IS NOT NULL
+  JOIN dd ON dd.year = ci.year AND dd.month = ci.month
+  WHERE {GREAT_CIRCLE.format(lo1='e.longitude', la1='e.latitude', lo2='ci.longitude', la2='ci.latitude')} <= 10000
+  GROUP BY ALL
+),
+g AS (
+  SELECT n.event_id, n.crime_type, sum(CASE WHEN n.year = n.ey THEN c ELSE 0 END) AS event_count,
+    sum(CASE WHEN n.year <> n.ey THEN c ELSE 0 END) AS other_sum, any_value(yrs.ny) - 1 AS other_years
+  FROM near n JOIN ev USING (event_id) JOIN yrs ON yrs.month = ev.month GROUP BY n.event_id, n.crime_type
+)
+SELECT event_id, crime_type, CAST(event_count AS BIGINT) AS event_count, CAST(other_years AS INTEGER) AS other_years,
+  CASE WHEN other_years > 0 THEN other_sum / other_years ELSE 0.0 END AS other_mean,
+  CASE WHEN other_years > 0 AND other_sum > 0 THEN event_count / (other_sum / other_years) END AS ratio
+FROM g"""
+
+ACTIVE_STATION_AREA_WEATHER = _with(CLEAN_WEATHER_CTE, CLEAN_BOUNDARIES_CTE, DIM_DATE_CTE, EDGES_CTE,
+                                    STATION_DISTANCE_CTE) + """
+, act AS (SELECT DISTINCT w.station, w.longitude, w.latitude, w.year, w.month FROM cw w
+          JOIN dd ON dd.year = w.year AND dd.month = w.month),
+ch AS (
+  SELECT a.area_id, a.station, a.longitude, a.latitude, act.year, act.month FROM asd a
+  JOIN act ON act.station = a.station AND act.longitude = a.longitude AND act.latitude = a.latitude
+  QUALIFY a.distance_m = min(a.distance_m) OVER (PARTITION BY a.area_id, act.year, act.month)
+)
+SELECT ch.area_id, ch.year, ch.month, avg(w.max_temp) AS max_temp, avg(w.min_temp) AS min_temp,
+  (avg(w.max_temp) + avg(w.min_temp)) / 2 AS average_temp, avg(w.air_frost_days) AS air_frost_days,
+  avg(w.rainfall) AS rainfall, avg(w.hours_of_sun) AS hours_of_sun
+FROM ch JOIN cw w ON w.station = ch.station AND w.longitude = ch.longitude AND w.latitude = ch.latitude
+  AND w.year = ch.year AND w.month = ch.month
+GROUP BY ch.area_id, ch.year, ch.month"""
+
 REFERENCE_SQL = {
     "clean_weather": CLEAN_WEATHER,
     "clean_boundaries": CLEAN_BOUNDARIES,
@@ -452,4 +650,17 @@ REFERENCE_SQL = {
     "seasonal_profile": SEASONAL_PROFILE,
     "incident_rate_per_1000": INCIDENT_RATE_PER_1000,
     "time_trend_slopes": TIME_TREND_SLOPES,
+    "fact_loss_report": FACT_LOSS_REPORT,
+    "area_weather_gaps": AREA_WEATHER_GAPS,
+    "bridge_vs_spatial_comparison": BRIDGE_VS_SPATIAL_COMPARISON,
+    "unlocated_incidents_by_force": UNLOCATED_INCIDENTS_BY_FORCE,
+    "normalised_monthly_counts_detrend": NORMALISED_MONTHLY_COUNTS_DETREND,
+    "gradient_map_pairwise": GRADIENT_MAP_PAIRWISE,
+    "weather_correlation_by_category": WEATHER_CORRELATION_BY_CATEGORY,
+    "deprivation_rate_correlation": DEPRIVATION_RATE_CORRELATION,
+    "year_over_year_change": YEAR_OVER_YEAR_CHANGE,
+    "top_areas_by_rate": TOP_AREAS_BY_RATE,
+    "incident_quarantine": INCIDENT_QUARANTINE,
+    "flood_impact_comparison": FLOOD_IMPACT_COMPARISON,
+    "active_station_area_weather": ACTIVE_STATION_AREA_WEATHER,
 }

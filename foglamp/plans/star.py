@@ -194,15 +194,20 @@ def build_fact(pairs: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return join_small(pairs, ids, F.col("area_id") == F.col("_a")).select(*FACT_COLUMNS)
 
 
+def bridge_codes(bridge: DataFrame, area_dim: DataFrame) -> DataFrame:
+    """Small-area code to area id: one row per lookup row and dim_area row of its name."""
+    names = bridge.select(F.col("lsoacode").alias("_code"), C.trim_spaces("name").alias("_name"))
+    codes = names.join(F.broadcast(area_dim.select("area_id", "la_name")), F.col("_name") == F.col("la_name"))
+    return codes.select("_code", "area_id")
+
+
 def lsoa_bridge_assignment(incidents: DataFrame, bridge: DataFrame, area_dim: DataFrame) -> DataFrame:
     """Areas of incidents through the small-area lookup: exact code, trimmed name.
 
-    The lookup is reference data (one row per small area); it is joined by a
-    planner-chosen equi-join after being matched to dim_area rows.
+    The lookup is reference data (one row per small area); it is broadcast
+    after a size check, else joined by a planner-chosen equi-join.
     """
-    names = bridge.select(F.col("lsoacode").alias("_code"), C.trim_spaces("name").alias("_name"))
-    codes = names.join(F.broadcast(area_dim.select("area_id", "la_name")), F.col("_name") == F.col("la_name"))
-    codes = codes.select("_code", "area_id")
+    codes = bridge_codes(bridge, area_dim)
     return join_small(incidents, codes, F.col("lsoa_code") == F.col("_code")).drop("_code")
 
 

@@ -31,6 +31,8 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if hasattr(v, "to_pydatetime"):
+        return v.to_pydatetime()
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
