@@ -345,3 +345,13 @@ def monthly_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     return analysis.hotspot_clusters(wh.clean_incidents(), lambda df: df.checkpoint(eager=True))
+
+
+def station_climate_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Long-run temperature and rainfall trend of every station over its whole record."""
+    return analysis.station_climate_trends(_wh(spark, folder).raw("station_readings"))
+
+
+def force_area_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Areas reached by each responsible force and the share of its busiest area."""
+    return analysis.force_area_reach(_wh(spark, folder).located_incidents())

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+from foglamp.functions import cleansing as C
 from foglamp.functions import geo
 from foglamp.operators import stats
 from foglamp.operators.joins import join_small
@@ -358,3 +359,41 @@ def hotspot_clusters(incidents: DataFrame, checkpoint: callable, cell_deg: float
 
 FLOOD_RADIUS_KM = 10.0
 HOTSPOT_DEFAULTS = {"cell_deg": 0.01, "min_incidents": 5}
+
+
+def station_climate_trends(readings: DataFrame) -> DataFrame:
+    """Per station, the long-run trend of yearly mean temperature and rainfall.
+
+    Uses every reading with both temperatures over the station's whole record
+    (not only recent years): yearly means of (tmax + tmin) / 2 and yearly
+    rainfall totals over months with a reading, then least-squares slopes per
+    decade over the years.
+    """
+    tmax, tmin = C.plain_number("tmax"), C.plain_number("tmin")
+    r = readings.select("station", F.col("yyyy").alias("year"), ((tmax + tmin) / 2).alias("t"),
+                        C.plain_number("rain").alias("rain"))
+    yearly = r.where(F.col("t").isNotNull()).groupBy("station", "year").agg(
+        F.avg("t").alias("mean_temp"), F.sum("rain").alias("rainfall"), F.count(F.lit(1)).alias("months"))
+    return yearly.groupBy("station").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count(F.lit(1)).alias("years"),
+        F.avg("mean_temp").alias("mean_temp"),
+        (stats.slope_pairwise(F.col("mean_temp"), F.col("year").cast("double")) * 10).alias("temp_trend_per_decade"),
+        (stats.slope_pairwise(F.col("rainfall"), F.col("year").cast("double")) * 10).alias("rain_trend_per_decade"),
+    )
+
+
+def force_area_reach(located: DataFrame) -> DataFrame:
+    """Per responsible force, how many areas its located incidents fall in and how concentrated they are.
+
+    Counts (incident, area) pairs per (force, area) with a partial aggregate,
+    then per force: areas reached, pairs, the busiest area and its share.
+    """
+    per = located.groupBy("falls_within", "area_id").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("falls_within").orderBy(F.desc("_n"), "area_id")
+    ranked = per.withColumn("_r", F.row_number().over(w))
+    g = ranked.groupBy("falls_within").agg(
+        F.count(F.lit(1)).alias("areas"), F.sum("_n").alias("pairs"),
+        F.max(F.when(F.col("_r") == 1, F.col("area_id"))).alias("top_area_id"),
+        F.max(F.when(F.col("_r") == 1, F.col("_n"))).alias("_top"))
+    return g.select("falls_within", "areas", "pairs", "top_area_id",
+                    (F.col("_top") / F.col("pairs")).alias("top_area_share"))

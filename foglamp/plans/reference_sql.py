@@ -615,6 +615,26 @@ FROM ch JOIN cw w ON w.station = ch.station AND w.longitude = ch.longitude AND w
   AND w.year = ch.year AND w.month = ch.month
 GROUP BY ch.area_id, ch.year, ch.month"""
 
+STATION_CLIMATE_TRENDS = f"""
+WITH r AS (
+  SELECT station, yyyy AS year, ({_num('tmax')} + {_num('tmin')}) / 2 AS t, {_num('rain')} AS rain
+  FROM station_readings
+),
+y AS (SELECT station, year, avg(t) AS mean_temp, sum(rain) AS rainfall FROM r WHERE t IS NOT NULL GROUP BY ALL)
+SELECT station, min(year) AS first_year, max(year) AS last_year, count(*) AS years, avg(mean_temp) AS mean_temp,
+  CASE WHEN min(CASE WHEN mean_temp IS NOT NULL THEN year END) < max(CASE WHEN mean_temp IS NOT NULL THEN year END)
+    THEN regr_slope(mean_temp, year) * 10 END AS temp_trend_per_decade,
+  CASE WHEN min(CASE WHEN rainfall IS NOT NULL THEN year END) < max(CASE WHEN rainfall IS NOT NULL THEN year END)
+    THEN regr_slope(rainfall, year) * 10 END AS rain_trend_per_decade
+FROM y GROUP BY station"""
+
+FORCE_AREA_REACH = _with(*STAR) + """
+, per AS (SELECT falls_within, area_id, count(*) AS n FROM located GROUP BY ALL),
+rk AS (SELECT *, row_number() OVER (PARTITION BY falls_within ORDER BY n DESC, area_id) AS r FROM per)
+SELECT falls_within, count(*) AS areas, sum(n) AS pairs, max(CASE WHEN r = 1 THEN area_id END) AS top_area_id,
+  max(CASE WHEN r = 1 THEN n END) / sum(n) AS top_area_share
+FROM rk GROUP BY falls_within"""
+
 REFERENCE_SQL = {
     "clean_weather": CLEAN_WEATHER,
     "clean_boundaries": CLEAN_BOUNDARIES,
@@ -663,4 +683,6 @@ REFERENCE_SQL = {
     "incident_quarantine": INCIDENT_QUARANTINE,
     "flood_impact_comparison": FLOOD_IMPACT_COMPARISON,
     "active_station_area_weather": ACTIVE_STATION_AREA_WEATHER,
+    "station_climate_trends": STATION_CLIMATE_TRENDS,
+    "force_area_reach": FORCE_AREA_REACH,
 }
