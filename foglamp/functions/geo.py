@@ -85,29 +85,17 @@ def _crosses(e, px, py) -> Column:
 def contains(edges: Column, px: Column, py: Column) -> Column:
     """True when the point lies inside or on the polygon described by ``edges``.
 
-    ``edges`` is an array of ``edge_struct`` values sorted by part. Inside a
-    part means an odd number of ray crossings over all rings of that part
-    (outer ring and holes); a point on any edge counts as inside. The edge
-    array may be any subset that holds every edge spanning the point's
-    latitude, which lets callers pass only one latitude strip of a polygon.
+    ``edges`` is an array of ``edge_struct`` values. Inside a part means an
+    odd number of eastward ray crossings over all rings of that part (outer
+    ring and holes); a point on any edge counts as inside. The array may be
+    any subset holding every edge that spans the point's latitude, which lets
+    callers pass one latitude strip of a polygon.
     """
-    init = F.struct(
-        F.lit(-1).alias("part"), F.lit(False).alias("odd"),
-        F.lit(False).alias("inside"), F.lit(False).alias("on_edge"),
-    )
-
-    def step(acc, e):
-        new_part = e["part"] != acc["part"]
-        inside = acc["inside"] | (new_part & acc["odd"])
-        odd = F.when(new_part, F.lit(False)).otherwise(acc["odd"])
-        return F.struct(
-            e["part"].alias("part"),
-            (odd != _crosses(e, px, py)).alias("odd"),
-            inside.alias("inside"),
-            (acc["on_edge"] | _on_segment(e, px, py)).alias("on_edge"),
-        )
-
-    return F.aggregate(edges, init, step, lambda acc: acc["on_edge"] | acc["inside"] | acc["odd"])
+    on_edge = F.exists(edges, lambda e: _on_segment(e, px, py))
+    crossed = F.transform(F.filter(edges, lambda e: _crosses(e, px, py)), lambda e: e["part"])
+    odd_part = F.exists(F.array_distinct(crossed),
+                        lambda part: F.size(F.filter(crossed, lambda x: x == part)) % 2 == 1)
+    return on_edge | odd_part
 
 
 def _arc_distance(e, p) -> Column:
@@ -123,18 +111,23 @@ def _arc_distance(e, p) -> Column:
     return F.when(n[0].isNotNull() & within, F.least(across, ends)).otherwise(ends)
 
 
-def distance_to_edges_m(edges: Column, px: Column, py: Column,
+def distance_to_edges_m(edges: Column, p: tuple[Column, Column, Column],
                         radius: float = rules.EARTH_RADIUS_M) -> Column:
-    """Least great-circle distance in metres from the point to any edge arc."""
-    p = unit_vector(px, py)
+    """Least great-circle distance in metres from unit vector ``p`` to any edge arc.
+
+    Pass ``p`` as plain columns (see ``unit_vector``) computed before the
+    call, so the trigonometry runs once per point rather than once per edge.
+    """
     return F.array_min(F.transform(edges, lambda e: _arc_distance(e, p))) * F.lit(radius)
 
 
-def polygon_distance_m(edges: Column, px: Column, py: Column,
+def polygon_distance_m(edges: Column, px: Column, py: Column, p: tuple[Column, Column, Column],
                        radius: float = rules.EARTH_RADIUS_M) -> Column:
-    """Metres from the point to the polygon: 0 inside or on it, else to the nearest edge."""
-    return F.when(contains(edges, px, py), F.lit(0.0)).otherwise(
-        distance_to_edges_m(edges, px, py, radius))
+    """Metres from the point to the polygon: 0 inside or on it, else to the nearest edge.
+
+    ``px``, ``py`` are the point in degrees and ``p`` its unit vector columns.
+    """
+    return F.when(contains(edges, px, py), F.lit(0.0)).otherwise(distance_to_edges_m(edges, p, radius))
 
 
 def ring_solid_angle(ring: Column) -> Column:

@@ -36,6 +36,8 @@ def position_keys(df: DataFrame, name: str, file_col: str, row_col: str,
     # One row per chunk of the input: small next to the data, ordered globally.
     w = Window.orderBy("_kf", "_kc").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_kf", "_kc", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    # One small write: the size check and the join then read the same offsets.
+    offsets = offsets.checkpoint(eager=True)
     joined = join_small(
         keyed, offsets,
         (F.col(file_col) == F.col("_kf")) & (F.col("_chunk") == F.col("_kc")),

@@ -119,7 +119,8 @@ def point_in_area(df: DataFrame, areas: DataFrame, lon: str = "longitude", lat:
     """
     cells, strips = index or polygon_index(areas, id_col, geom_col, strip_deg, cell_deg)
     distinct_points = df.select(lon, lat).where(F.col(lon).isNotNull() & F.col(lat).isNotNull()).distinct()
-    located = locate_points(distinct_points, cells, strips, lon, lat, strip_deg, cell_deg)
+    # Written to the checkpoint folder once: its size check and the join read the same result.
+    located = locate_points(distinct_points, cells, strips, lon, lat, strip_deg, cell_deg).checkpoint(eager=True)
     return join_small(df, located, [lon, lat], how=how)
 
 
@@ -135,10 +136,13 @@ def area_point_distances(areas: DataFrame, points: DataFrame, lon: str = "longit
     if points.limit(max_points + 1).count() > max_points:
         raise ValueError(f"more than {max_points} points: use point_in_area for large point sets")
     edges = area_edge_arrays(areas, id_col, geom_col)
-    pairs = edges.crossJoin(F.broadcast(points))
+    vec = geo.unit_vector(F.col(lon), F.col(lat))
+    pts = points.select("*", vec[0].alias("_ux"), vec[1].alias("_uy"), vec[2].alias("_uz"))
+    pairs = edges.crossJoin(F.broadcast(pts))
+    p = (F.col("_ux"), F.col("_uy"), F.col("_uz"))
     return pairs.select(
         "area_id", *points.columns,
-        geo.polygon_distance_m(F.col("edges"), F.col(lon), F.col(lat), radius).alias("distance_m"),
+        geo.polygon_distance_m(F.col("edges"), F.col(lon), F.col(lat), p, radius).alias("distance_m"),
     )
 
 
