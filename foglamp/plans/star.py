@@ -222,3 +222,10 @@ def flood_events_table(events: DataFrame, dates: DataFrame) -> DataFrame:
     """Flood events in calendar months with the calendar's date key."""
     j = join_calendar(events.drop("date_id"), dates)
     return j.select("event_id", "location", "year", "month", "date_id", "longitude", "latitude")
+
+
+def events_outside_calendar(events: DataFrame, dates: DataFrame) -> DataFrame:
+    """Flood events whose month has no date key in the calendar."""
+    d = dates.select(F.col("year").alias("_dy"), F.col("month").alias("_dm"))
+    cond = (F.col("year") == F.col("_dy")) & (F.col("month") == F.col("_dm"))
+    return events.join(F.broadcast(d), cond, "left_anti")

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foglamp.plans import cleanse, marts, star
+from foglamp.plans import checks, cleanse, marts, star
 from foglamp.sources.landing import Landing
 from foglamp.sources.publish import publish_table, publish_view, work_root
 
@@ -79,6 +79,10 @@ class Warehouse:
         return self._layer("dim_date", "core", lambda: star.dim_date(self.raw("calendar_months")))
 
     def flood_events_table(self) -> DataFrame:
+        """Flood events in calendar months; events outside the calendar are written apart."""
+        if "flood_events_table" not in self._tables:
+            self._layer("flood_events_outside_calendar", "core", lambda: star.events_outside_calendar(
+                self.raw("flood_events"), self.dim_date()))
         return self._layer("flood_events_table", "core",
                            lambda: star.flood_events_table(self.raw("flood_events"), self.dim_date()))
 
@@ -135,8 +139,15 @@ class Warehouse:
             self.located_incidents(), self.dims()), partition_by=("date_id",))
 
     def build_fact(self) -> DataFrame:
-        return self._layer("build_fact", "core", lambda: star.build_fact(self.fact_pairs(), self.dims()),
-                           partition_by=("date_id",))
+        """The fact table, written after its dimensions; every foreign key is checked."""
+        if "build_fact" not in self._tables:
+            fact = self._layer("build_fact", "core", lambda: star.build_fact(self.fact_pairs(), self.dims()),
+                               partition_by=("date_id",))
+            report = checks.fact_orphan_keys(fact, self.flood_events_table(), self.dims())
+            bad = report.where("orphans > 0").collect()
+            if bad:
+                raise RuntimeError(f"foreign keys with orphans: {[(r['child'], r['orphans']) for r in bad]}")
+        return self._tables["build_fact"]
 
     def located_incidents(self) -> DataFrame:
         """Every cleaned incident with each clean_boundaries area containing its point."""
