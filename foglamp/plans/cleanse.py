@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from foglamp import rules, schemas
 from foglamp.functions import cleansing as C
 from foglamp.operators import keys
+from foglamp.operators import relational as R
 from foglamp.sources.landing import SOURCE_FILE, SOURCE_ROW
 
 CLEAN_INCIDENT_COLUMNS = (
@@ -67,14 +68,14 @@ def clean_weather(readings: DataFrame, after_year: int = rules.WEATHER_AFTER_YEA
     """
     texts = {m: F.col(raw) for m, raw in rules.MEASURES.items()}
     texts["hours_of_sun"] = sunshine_text(readings)
-    parsed = readings.where(F.col("yyyy") > after_year).select(
+    parsed = readings.select(
         "station",
         C.trim_spaces("area").alias("area"),
         "longitude", "latitude",
         F.col("yyyy").alias("year"), F.col("mm").alias("month"),
         *[C.plain_number(t).alias(m) for m, t in texts.items()],
     )
-    out = parsed.where(F.col("max_temp").isNotNull() & F.col("min_temp").isNotNull())
+    out = R.recent_complete(parsed, after_year, ["max_temp", "min_temp"])
     return out.select("station", "area", "longitude", "latitude", "year", "month",
                       "max_temp", "min_temp", "air_frost_days", "rainfall", "hours_of_sun")
 

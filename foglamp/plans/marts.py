@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from foglamp import rules
 from foglamp.operators import spatial, stats
+from foglamp.operators.relational import period_slice
 from foglamp.operators.joins import join_small
 
 WEATHER = ("average_temp", "air_frost_days", "hours_of_sun", "rainfall")
@@ -19,6 +20,11 @@ SLOPES = {"slope_temp": "average_temp", "slope_frost": "air_frost_days",
           "slope_sun": "hours_of_sun", "slope_rain": "rainfall"}
 
 
+def star_join(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The fact joined to the date, category and area-weather dimensions (broadcast)."""
+    return star_rows(fact, dims)
+
+
 def star_rows(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Fact rows with year, month, season, category label and the area weather values."""
     d = dims["date"].select("date_id", "year", "month", "season")
@@ -132,7 +138,7 @@ def gradient_series(monthly: DataFrame, area_dim: DataFrame, dates: DataFrame) -
 def event_month_incidents(fact: DataFrame, dims: dict[str, DataFrame],
                           year: int = rules.FLOOD_MAP_MONTH[0], month: int = rules.FLOOD_MAP_MONTH[1]) -> DataFrame:
     """All fact rows of one month as points with their category."""
-    d = dims["date"].where((F.col("year") == year) & (F.col("month") == month)).select("date_id")
+    d = period_slice(dims["date"], year, month).select("date_id")
     f = fact.join(F.broadcast(d), "date_id")
     c = dims["crime_type"].select("crime_type_id", "crime_type")
     return join_small(f, c, "crime_type_id").select("latitude", "longitude", "crime_type")

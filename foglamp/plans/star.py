@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from foglamp import rules
 from foglamp.functions import cleansing as C
 from foglamp.operators import keys, spatial
+from foglamp.operators import relational as R
 from foglamp.operators.joins import join_small
 
 LABEL_DIMENSIONS = {
@@ -70,15 +71,9 @@ def dim_area(areas: DataFrame, population: DataFrame, deprivation: DataFrame,
     The area id stays the source id.
     """
     lo, hi = excluded
-    a = areas.where(~F.col("area_id").between(lo, hi)).select("area_id", "la_code", "la_name")
-    pop = population.select(C.trim_spaces("area_name").alias("_pname"), F.col("persons").alias("population"))
-    dep = deprivation.where(
-        (C.trim_spaces("measurement") == F.lit(measurement))
-        & (C.trim_spaces("indices_of_deprivation") == F.lit(domain))
-    ).select(C.trim_spaces("feature_code").alias("_dcode"),
-             C.plain_number("value").alias("deprivation_rating"))
-    with_pop = a.join(F.broadcast(pop), F.col("la_name") == F.col("_pname"))
-    with_dep = with_pop.join(F.broadcast(dep), F.col("la_code") == F.col("_dcode"), "left")
+    a = R.exclude_range(areas, "area_id", lo, hi).select("area_id", "la_code", "la_name")
+    with_pop = R.join_population(a, population)
+    with_dep = R.join_indicator(with_pop, deprivation, measurement, domain, "deprivation_rating")
     return with_dep.select("area_id", "la_code", "la_name", "population", "deprivation_rating")
 
 
@@ -143,19 +138,26 @@ FACT_COLUMNS = ("crime_key", "date_id", "reported_by_id", "falls_within_id", "cr
                 "area_id", "weather_id", "outcome_id", "longitude", "latitude")
 
 
-def resolve_labels(incidents: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Calendar and label keys: inner joins for forces and category, left join for outcome.
-
-    The inner joins use plain equality, so NULL labels drop the row; a NULL
-    outcome gets a NULL key.
-    """
-    df = join_calendar(incidents, dims["date"])
-    for label in ("reported_by", "falls_within", "crime_type"):
+def lookup_keys(df: DataFrame, dims: dict[str, DataFrame],
+                labels: tuple[str, ...] = ("reported_by", "falls_within", "crime_type")) -> DataFrame:
+    """Label to surrogate key by inner joins; plain equality, so NULL labels drop the row."""
+    for label in labels:
         key = LABEL_DIMENSIONS[label]
         d = dims[label].select(F.col(label).alias("_l"), key)
         df = join_small(df, d, F.col(label) == F.col("_l")).drop("_l")
-    d = dims["outcome"].select(F.col("outcome").alias("_l"), "outcome_id")
-    return join_small(df, d, F.col("outcome") == F.col("_l"), how="left").drop("_l")
+    return df
+
+
+def lookup_optional(df: DataFrame, dim: DataFrame, on: str, key: str) -> DataFrame:
+    """Left join from label to key with ``==`` (not NULL-safe): a NULL label gets a NULL key."""
+    d = dim.select(F.col(on).alias("_l"), key)
+    return join_small(df, d, F.col(on) == F.col("_l"), how="left").drop("_l")
+
+
+def resolve_labels(incidents: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Calendar and label keys: inner joins for forces and category, left join for outcome."""
+    df = lookup_keys(join_calendar(incidents, dims["date"]), dims)
+    return lookup_optional(df, dims["outcome"], "outcome", "outcome_id")
 
 
 def attach_area_weather(df: DataFrame, area_weather: DataFrame) -> DataFrame:

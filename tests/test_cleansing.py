@@ -83,3 +83,18 @@ def test_keys_dense_and_independent_of_partitioning(spark):
     assert ka == kb and sorted(ka.values()) == list(range(1, 5001))
     c = keys.content_keys(raw.select("v").repartition(5), "k", buckets=16)
     assert sorted(r["k"] for r in c.collect()) == list(range(1, 5001))
+
+
+def test_relational_operators(spark):
+    from foglamp.operators import relational as R
+    df = spark.createDataFrame([(1, 2015, "x$", "a"), (330, 2016, None, "b"), (5, 2009, "y", "c")],
+                               "id int, year int, F10 string, station string")
+    assert [r.id for r in R.exclude_range(df, "id", 327, 391).collect()] == [1, 5]
+    assert [r.id for r in R.recent_complete(df, 2009, ["F10"]).collect()] == [1]
+    fixed = R.repair_source(df, {"F10": "sun"}, {"sun": "$"})
+    assert [r.sun for r in fixed.collect()] == ["x", None, "y"]
+    named = R.label_source(df.withColumn("area", F.lit("Site 1")), {"b": "Durham"})
+    assert [r.area for r in named.collect()] == ["Site 1", "Durham", "Site 1"]
+    both = R.union_sources([df.select("id"), df.select("id", "year")])
+    assert both.count() == 6 and both.where("year IS NULL").count() == 3
+    assert R.project_rename(df, {"k": "id", "y2": F.col("year") + 1}).columns == ["k", "y2"]
