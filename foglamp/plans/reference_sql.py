@@ -635,6 +635,46 @@ SELECT falls_within, count(*) AS areas, sum(n) AS pairs, max(CASE WHEN r = 1 THE
   max(CASE WHEN r = 1 THEN n END) / sum(n) AS top_area_share
 FROM rk GROUP BY falls_within"""
 
+# Ring areas as signed solid angles of triangles fanned from the first vertex.
+AREA_KM2_CTE = """
+rv AS (
+  SELECT area_id, part, ring, vs, unnest(range(2, len(vs) - 1)) AS i FROM e_verts WHERE len(vs) >= 4
+),
+tri AS (
+  SELECT area_id, ring,
+    cos(radians(vs[1].lat)) * cos(radians(vs[1].lon)) AS ax, cos(radians(vs[1].lat)) * sin(radians(vs[1].lon)) AS ay,
+    sin(radians(vs[1].lat)) AS az,
+    cos(radians(vs[i].lat)) * cos(radians(vs[i].lon)) AS bx, cos(radians(vs[i].lat)) * sin(radians(vs[i].lon)) AS by_,
+    sin(radians(vs[i].lat)) AS bz,
+    cos(radians(vs[i + 1].lat)) * cos(radians(vs[i + 1].lon)) AS cx,
+    cos(radians(vs[i + 1].lat)) * sin(radians(vs[i + 1].lon)) AS cy, sin(radians(vs[i + 1].lat)) AS cz,
+    part
+  FROM rv
+),
+ring_sr AS (
+  SELECT area_id, part, ring, abs(sum(2 * atan2(
+      ax * (by_ * cz - bz * cy) + ay * (bz * cx - bx * cz) + az * (bx * cy - by_ * cx),
+      1 + (ax * bx + ay * by_ + az * bz) + (bx * cx + by_ * cy + bz * cz) + (cx * ax + cy * ay + cz * az)))) AS sr
+  FROM tri GROUP BY area_id, part, ring
+),
+km2 AS (
+  SELECT cb.area_id, coalesce(sum(CASE WHEN r.ring = 1 THEN r.sr ELSE -r.sr END), 0) * 6371008.8 * 6371008.8 / 1e6
+    AS area_km2
+  FROM cb LEFT JOIN ring_sr r ON r.area_id = cb.area_id GROUP BY cb.area_id
+)"""
+
+AREA_KM2 = _with(CLEAN_BOUNDARIES_CTE, EDGES_CTE, AREA_KM2_CTE) + "SELECT area_id, area_km2 FROM km2"
+
+POPULATION_DENSITY = _with(*STAR, AREA_KM2_CTE) + f"""
+SELECT s.area_id, da.la_name, da.population, da.deprivation_rating, s.crime_type, s.average_crime_per_month,
+  s.slope_temp, s.slope_frost, s.slope_sun, s.slope_rain, da.population / km2.area_km2 AS pop_density
+FROM (
+  SELECT area_id, crime_type, avg(n) AS average_crime_per_month,
+    {_slope_as_written('average_temp')} AS slope_temp, {_slope_as_written('air_frost_days')} AS slope_frost,
+    {_slope_as_written('hours_of_sun')} AS slope_sun, {_slope_as_written('rainfall')} AS slope_rain
+  FROM normed GROUP BY area_id, crime_type
+) s JOIN da ON da.area_id = s.area_id LEFT JOIN km2 ON km2.area_id = s.area_id"""
+
 REFERENCE_SQL = {
     "clean_weather": CLEAN_WEATHER,
     "clean_boundaries": CLEAN_BOUNDARIES,
@@ -685,4 +725,6 @@ REFERENCE_SQL = {
     "active_station_area_weather": ACTIVE_STATION_AREA_WEATHER,
     "station_climate_trends": STATION_CLIMATE_TRENDS,
     "force_area_reach": FORCE_AREA_REACH,
+    "area_km2": AREA_KM2,
+    "population_density": POPULATION_DENSITY,
 }

@@ -173,3 +173,21 @@ def test_quarantine_reasons(spark, sf001):
     assert q.where(F.size("reasons") == 0).count() == 0
     valid = {"bad_month", "outside_calendar", "no_point", "no_force", "unknown_category"}
     assert {x for r in q.select(F.explode("reasons")).collect() for x in r} <= valid
+
+
+def test_build_fact_by_lookup_without_keys(spark, sf001, duck):
+    df = jobs.build_fact_by_lookup(spark, sf001)
+    sql = _sql(*STAR, R.BRIDGE_CTE, select="""SELECT dd.date_id, b.area_id, daw.weather_id, d_ct.crime_type_id,
+        ci.longitude, ci.latitude
+      FROM ci JOIN bridge b ON b.code = ci.lsoa_code
+      JOIN dd ON dd.year = ci.year AND dd.month = ci.month
+      JOIN d_rb ON d_rb.reported_by = ci.reported_by JOIN d_fw ON d_fw.falls_within = ci.falls_within
+      JOIN d_ct ON d_ct.crime_type = ci.crime_type
+      JOIN daw ON daw.area_id = b.area_id AND daw.date_id = dd.date_id""")
+    _check(df, duck, sql, ["date_id", "area_id", "weather_id", "crime_type_id", "longitude", "latitude"])
+
+
+def test_lsoa_bridge_assignment_without_keys(spark, sf001, duck):
+    df = jobs.lsoa_bridge_assignment(spark, sf001)
+    sql = _sql(*STAR, R.BRIDGE_CTE, select="SELECT ci.lsoa_code, b.area_id FROM ci JOIN bridge b ON b.code = ci.lsoa_code")
+    _check(df, duck, sql, ["lsoa_code", "area_id"])
