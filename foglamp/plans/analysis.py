@@ -282,29 +282,40 @@ def active_station_area_weather(distances: DataFrame, weather: DataFrame, dates:
                     "air_frost_days", "rainfall", "hours_of_sun")
 
 
-def monthly_count_forecast(monthly: DataFrame, area_weather: DataFrame, dates: DataFrame) -> DataFrame:
+def monthly_count_forecast(monthly: DataFrame, area_weather: DataFrame, dates: DataFrame,
+                           train_until_year: int | None = None) -> DataFrame:
     """Forecast each calendar month of the next year per (area, category).
 
-    A per-(area, category) linear model of the monthly count on the month's
-    mean temperature (least squares over past months), evaluated at the area's
-    mean temperature for that calendar month over past years; when the
-    temperature does not vary, the forecast is the mean monthly count.
-    Negative forecasts are raised to 0.
+    The level is the (area, category)'s mean monthly count. The weather enters
+    through a temperature response pooled over all areas of the category: the
+    least-squares slope of count / level on the month's temperature anomaly
+    (temperature minus the area-category mean). The forecast for a calendar
+    month is level x (1 + slope x expected anomaly), where the expected
+    temperature is the area's mean for that calendar month over past years;
+    negative forecasts are raised to 0. With ``train_until_year`` only months
+    up to that year are used and the forecast is for the year after it, so the
+    forecast can be scored on a held-out year.
     """
-    fit = monthly.groupBy("area_id", "crime_type").agg(
-        F.avg("n").alias("_mean_n"),
-        F.avg(F.when(F.col("average_temp").isNotNull(), F.col("average_temp"))).alias("_mean_t"),
-        F.avg(F.when(F.col("average_temp").isNotNull(), F.col("n"))).alias("_mean_n_t"),
-        stats.slope_pairwise(F.col("n"), F.col("average_temp")).alias("_slope"),
-        F.max("year").alias("_last_year"),
-    )
+    if train_until_year is not None:
+        monthly = monthly.where(F.col("year") <= train_until_year)
+        area_weather = area_weather.join(
+            F.broadcast(dates.where(F.col("year") <= train_until_year).select("date_id")), "date_id", "left_semi")
+    next_year = (train_until_year if train_until_year is not None else monthly.agg(F.max("year")).first()[0]) + 1
+    w = Window.partitionBy("area_id", "crime_type")
+    rows = monthly.select(
+        "area_id", "crime_type", "n", "average_temp",
+        F.avg("n").over(w).alias("_level"), F.avg("average_temp").over(w).alias("_mean_t"))
+    rows = rows.withColumn("_ratio", F.col("n") / F.col("_level")).withColumn(
+        "_anom", F.col("average_temp") - F.col("_mean_t"))
+    response = rows.groupBy("crime_type").agg(stats.slope_pairwise(F.col("_ratio"), F.col("_anom")).alias("_b"))
+    levels = rows.groupBy("area_id", "crime_type").agg(F.first("_level").alias("_level"),
+                                                       F.first("_mean_t").alias("_mean_t"))
     clim = join_small(area_weather, dates.select("date_id", "month"), "date_id").groupBy("area_id", "month").agg(
         F.avg("average_temp").alias("expected_temp"))
-    j = fit.join(clim, "area_id")
-    pred = F.when(F.col("_slope").isNotNull() & F.col("expected_temp").isNotNull(),
-                  F.col("_mean_n_t") + F.col("_slope") * (F.col("expected_temp") - F.col("_mean_t"))
-                  ).otherwise(F.col("_mean_n"))
-    return j.select("area_id", "crime_type", (F.col("_last_year") + 1).alias("year"), "month",
+    j = levels.join(F.broadcast(response), "crime_type").join(clim, "area_id")
+    adj = F.coalesce(F.col("_b") * (F.col("expected_temp") - F.col("_mean_t")), F.lit(0.0))
+    pred = F.col("_level") * (F.lit(1.0) + adj)
+    return j.select("area_id", "crime_type", F.lit(next_year).alias("year"), "month",
                     "expected_temp", F.greatest(pred, F.lit(0.0)).alias("forecast_n"))
 
 

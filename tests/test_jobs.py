@@ -191,3 +191,59 @@ def test_lsoa_bridge_assignment_without_keys(spark, sf001, duck):
     df = jobs.lsoa_bridge_assignment(spark, sf001)
     sql = _sql(*STAR, R.BRIDGE_CTE, select="SELECT ci.lsoa_code, b.area_id FROM ci JOIN bridge b ON b.code = ci.lsoa_code")
     _check(df, duck, sql, ["lsoa_code", "area_id"])
+
+
+def test_distinct_crime_ids_within_bounds(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/incident_reports.parquet").toPandas()
+    raw = raw[raw.crime_id.notna() & (raw.crime_id != "")]
+    force = raw.falls_within.where(raw.falls_within.notna(), raw.reported_by).str.strip(" ")
+    exact = raw.assign(f=force.fillna("\0")).groupby("f").crime_id.nunique()
+    got = {("\0" if r["falls_within"] is None else r["falls_within"]): r["distinct_ids"]
+           for r in jobs.approx_distinct_crime_ids_by_force(spark, sf001).collect()}
+    assert set(got) == set(exact.index)
+    assert all(abs(got[k] - v) <= 0.05 * v for k, v in exact.items())
+
+
+def test_hotspot_clusters_match_connected_components(spark, sf001):
+    inc = jobs.clean_incidents(spark, sf001).where("longitude IS NOT NULL").toPandas()
+    inc["cx"] = np.floor(inc.longitude / 0.01).astype(int)
+    inc["cy"] = np.floor(inc.latitude / 0.01).astype(int)
+    inc["f"] = inc.falls_within.fillna("\0")
+    cells = inc.groupby(["f", "cx", "cy"]).size()
+    dense = {k: v for k, v in cells.items() if v >= 5}
+    parent = {k: k for k in dense}
+
+    def find(k):
+        while parent[k] != k:
+            parent[k] = parent[parent[k]]
+            k = parent[k]
+        return k
+
+    for f, x, y in dense:
+        for dx in (-1, 0, 1):
+            for dy in (-1, 0, 1):
+                n = (f, x + dx, y + dy)
+                if n in dense:
+                    parent[find(n)] = find((f, x, y))
+    want = Counter()
+    for k, v in dense.items():
+        want[(k[0], find(k))] += v
+    got = jobs.hotspot_clusters(spark, sf001).collect()
+    assert sorted(want.values()) == sorted(r["incidents"] for r in got)
+    assert len(got) == len(want)
+
+
+def test_forecast_beats_overall_mean_on_held_out_year(spark, sf001):
+    from foglamp.plans import analysis
+    from foglamp.plans.warehouse import warehouse_for
+    wh = warehouse_for(spark, sf001)
+    monthly = wh.monthly_area_counts()
+    last = monthly.agg(F.max("year")).first()[0]
+    fc = analysis.monthly_count_forecast(monthly, wh.dim_area_weather(), wh.dim_date(), train_until_year=last - 1)
+    assert fc.where(F.col("year") != last).count() == 0
+    actual = monthly.where(F.col("year") == last).select("area_id", "crime_type", "month", "n")
+    naive = monthly.where(F.col("year") < last).groupBy("area_id", "crime_type").agg(F.avg("n").alias("naive"))
+    j = actual.join(fc, ["area_id", "crime_type", "month"]).join(naive, ["area_id", "crime_type"])
+    err = j.agg(F.avg(F.abs(F.col("forecast_n") - F.col("n"))).alias("f"),
+                F.avg(F.abs(F.col("naive") - F.col("n"))).alias("b")).first()
+    assert j.count() > 0 and err["f"] <= err["b"] * 1.05
