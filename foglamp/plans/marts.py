@@ -66,9 +66,13 @@ def monthly_area_counts(pairs: DataFrame, dims: dict[str, DataFrame]) -> DataFra
 
 
 def with_yearly(monthly: DataFrame) -> DataFrame:
-    """Add ``yearly``: the sum of n over the (area, category, year)."""
+    """Add ``yearly``: the sum of n over the (area, category, year).
+
+    Rows are hash-partitioned by (area, category) once; that partitioning also
+    serves the per-(area, category) window and aggregate that usually follow.
+    """
     w = Window.partitionBy("area_id", "crime_type", "year")
-    return monthly.withColumn("yearly", F.sum("n").over(w))
+    return monthly.repartition("area_id", "crime_type").withColumn("yearly", F.sum("n").over(w))
 
 
 def normalise_counts(monthly: DataFrame, mode: str = "as_written") -> DataFrame:

@@ -95,17 +95,18 @@ def _latest_version(versions: DataFrame) -> DataFrame:
 
 
 def incremental_incident_upsert(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                                available_now: bool = True) -> DataFrame:
+                                available_now: bool = True, buckets: int = UPSERT_BUCKETS) -> DataFrame:
     """Merge arriving records into a current table where re-issued records replace older ones.
 
-    Records with a crime id live in ``keyed``, hash-bucketed by id; a batch
-    rewrites only the buckets it touches. Records without an id are appended
-    under their batch id.
+    Records with a crime id live in ``keyed``, hash-bucketed by id into
+    ``buckets`` partitions; a batch rewrites only the buckets it touches, so
+    size ``buckets`` so that a typical batch touches a small share of them.
+    Records without an id are appended under their batch id.
     """
     cols = schemas.INCIDENT_REPORTS.fieldNames()
     keyed_path, loose_path = os.path.join(table, "keyed"), os.path.join(table, "loose")
     has_id = F.col("crime_id").isNotNull() & (F.col("crime_id") != "")
-    bucket = F.pmod(F.xxhash64("crime_id"), F.lit(UPSERT_BUCKETS))
+    bucket = F.pmod(F.xxhash64("crime_id"), F.lit(buckets))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*cols)
