@@ -19,11 +19,18 @@ from foglamp import schemas
 SOURCE_FILE = "_source_file"
 SOURCE_ROW = "_source_row"
 
+# CSV text marking a missing value; a quoted empty field ("") stays the empty string and
+# surrounding spaces are kept, since the cleansing rules decide what they mean. Files with
+# line breaks inside quoted fields need ``multiLine``, which reads each file in one task.
+CSV_NULL = "\\N"
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "nullValue": CSV_NULL,
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def _reader(spark: SparkSession, schema: T.StructType, fmt: str):
     r = spark.read.schema(schema)
     if fmt == "csv":
-        r = r.option("header", True).option("quote", '"').option("escape", '"')
+        r = r.options(**CSV_OPTIONS)
     return r.format(fmt)
 
 
