@@ -189,13 +189,19 @@ def incremental_fact_refresh(spark: SparkSession, landing: str, root: str, check
     inc_path, dims_path, fact_path = (os.path.join(root, n) for n in ("incidents", "labels", "fact"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        cleaned = cleanse_batch(batch, batch_id).withColumn("batch_id", F.lit(batch_id))
-        _write_partitions(cleaned, inc_path, ["batch_id"])
+        cleaned = cleanse_batch(batch, batch_id).withColumn("batch_id", F.lit(batch_id)).checkpoint(eager=True)
+        # Partitioned by month, so rebuilding a month reads only that month's incidents.
+        _write_partitions(cleaned, inc_path, ["year", "month", "batch_id"])
         append_labels(spark, dims_path, cleaned, batch_id)
-        months = cleaned.select("year", "month").distinct()
-        touched = star.join_calendar(months, reference["date"]).select("date_id", "year", "month")
-        incidents = spark.read.parquet(inc_path).join(F.broadcast(touched.select("year", "month")),
-                                                      ["year", "month"], "left_semi")
+        months = star.join_calendar(cleaned.select("year", "month").distinct(), reference["date"])
+        touched = [(r["year"], r["month"]) for r in months.select("year", "month").collect()]
+        if not touched:
+            return
+        in_touched = None
+        for y, m in touched:
+            cond = (F.col("year") == y) & (F.col("month") == m)
+            in_touched = cond if in_touched is None else in_touched | cond
+        incidents = spark.read.parquet(inc_path).where(in_touched)
         dims = {**reference, **label_dims_from(spark, dims_path)}
         pairs = star.fact_pairs(incidents.select(*cleanse.CLEAN_INCIDENT_COLUMNS), areas, dims)
         fact = star.build_fact(pairs, dims).checkpoint(eager=True)
