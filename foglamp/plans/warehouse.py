@@ -10,6 +10,7 @@ layer.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from foglamp.plans import checks, cleanse, marts, star
 from foglamp.sources.landing import Landing
 from foglamp.sources.publish import publish_table, publish_view, work_root
 
+LANDING_TABLES = ("incident_reports", "station_readings", "area_boundaries", "lsoa_areas", "area_population",
+                  "area_deprivation", "calendar_months", "flood_events")
+
 # Tables that a full refresh publishes, in dependency order, with their layer.
 REFRESH_ORDER = (
     ("clean_incidents", "core"), ("clean_weather", "core"), ("clean_boundaries", "core"),
@@ -36,7 +40,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, landing_folder: str, root: str | None = None,
                  fmt: str = "parquet"):
         self.spark = spark
-        self.landing = Landing(spark, landing_folder, fmt)
+        self.source = Landing(spark, landing_folder, fmt)
+        self.landing = self.source
         self.root = root or work_root(spark)
         self._tables: dict[str, DataFrame] = {}
 
@@ -185,9 +190,18 @@ class Warehouse:
         return self._layer("flood_month_incidents", "mart",
                            lambda: marts.event_month_incidents(self.build_fact(), self.dims()))
 
+    def stage_inputs(self) -> None:
+        """Copy every landing table into the raw (staging) layer and build from the copies."""
+        self.landing = self.source
+        for name in LANDING_TABLES:
+            df = self.source.incidents_raw() if name == "incident_reports" else self.raw(name)
+            publish_table(df, self.root, "staging", f"{name}.parquet")
+        self.landing = Landing(self.spark, os.path.join(self.root, "staging"), "parquet")
+
     def full_refresh(self) -> DataFrame:
-        """Rebuild every layer in dependency order and report row counts per table."""
+        """Stage the inputs, rebuild every layer in dependency order and report row counts per table."""
         self._tables.clear()
+        self.stage_inputs()
         counts = []
         for name, _layer in REFRESH_ORDER:
             df = getattr(self, name)()

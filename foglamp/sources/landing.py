@@ -93,6 +93,10 @@ class Landing:
     def incidents(self) -> DataFrame:
         return read_incidents(self.spark, self.path("incident_reports"), self.fmt)
 
+    def incidents_raw(self) -> DataFrame:
+        """The incident records exactly as landed, without file positions."""
+        return read_incidents(self.spark, self.path("incident_reports"), self.fmt, with_position=False)
+
     def stations(self) -> DataFrame:
         return read_stations(self.spark, self.path("station_readings"), self.fmt)
 
