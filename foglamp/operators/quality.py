@@ -16,6 +16,29 @@ def orphan_keys(child: DataFrame, child_key: str, parent: DataFrame, parent_key:
     return missing.agg(F.count(F.lit(1)).alias("orphans"))
 
 
+def orphan_counts(child: DataFrame, parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Orphan counts of several foreign keys of one child table in a single pass.
+
+    ``parents`` maps a child key column to (parent table, parent key). Each
+    parent's distinct keys are joined (broadcast when proven small) as a
+    flag, and one aggregate counts non-NULL child keys without a flag.
+    Returns (child_key, orphans) rows.
+    """
+    from foglamp.operators.joins import join_small
+
+    df = child.select(*parents)
+    for i, (col, (parent, pkey)) in enumerate(parents.items()):
+        p = parent.select(F.col(pkey).alias(f"_p{i}")).distinct().withColumn(f"_hit{i}", F.lit(True))
+        df = join_small(df, p, F.col(col) == F.col(f"_p{i}"), how="left")
+    counts = df.agg(*[
+        F.count(F.when(F.col(col).isNotNull() & F.col(f"_hit{i}").isNull(), 1)).alias(f"_o{i}")
+        for i, col in enumerate(parents)
+    ])
+    rows = F.array(*[F.struct(F.lit(col).alias("child_key"), F.col(f"_o{i}").alias("orphans"))
+                     for i, col in enumerate(parents)])
+    return counts.select(F.inline(rows))
+
+
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Key values that are NULL or occur more than once, with their occurrences."""
     g = df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("occurrences"))

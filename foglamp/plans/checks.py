@@ -11,22 +11,37 @@ from foglamp.operators import quality
 from foglamp.operators.joins import join_small
 
 
+FACT_PARENTS = (
+    ("outcome_id", "dim_outcome", "outcome"),
+    ("area_id", "dim_area", "area"),
+    ("crime_type_id", "dim_crime_type", "crime_type"),
+    ("date_id", "dim_date", "date"),
+    ("falls_within_id", "dim_falls_within", "falls_within"),
+    ("reported_by_id", "dim_reported_by", "reported_by"),
+    ("weather_id", "dim_area_weather", "area_weather"),
+)
+
+
 def fact_orphan_keys(fact: DataFrame, floods: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Orphan counts of the eight foreign keys of the star schema."""
-    rels = [
-        ("build_fact", fact, "outcome_id", "dim_outcome", dims["outcome"]),
-        ("build_fact", fact, "area_id", "dim_area", dims["area"]),
-        ("build_fact", fact, "crime_type_id", "dim_crime_type", dims["crime_type"]),
-        ("build_fact", fact, "date_id", "dim_date", dims["date"]),
-        ("build_fact", fact, "falls_within_id", "dim_falls_within", dims["falls_within"]),
-        ("build_fact", fact, "reported_by_id", "dim_reported_by", dims["reported_by"]),
-        ("build_fact", fact, "weather_id", "dim_area_weather", dims["area_weather"]),
-        ("flood_events_table", floods, "date_id", "dim_date", dims["date"]),
-    ]
-    return quality.union_reports(
-        ({"child": f"{cn}.{col}", "parent": f"{pn}.{col}"}, quality.orphan_keys(c, col, p, col))
-        for cn, c, col, pn, p in rels
-    )
+    """Orphan counts of the eight foreign keys of the star schema.
+
+    The seven keys of the fact are checked in one pass over the fact.
+    """
+    parents = {col: (dims[dim], col) for col, _, dim in FACT_PARENTS}
+    names = {col: f"{table}.{col}" for col, table, _ in FACT_PARENTS}
+    fact_report = quality.orphan_counts(fact, parents)
+    fact_report = fact_report.select(
+        F.concat(F.lit("build_fact."), F.col("child_key")).alias("child"),
+        quality_parent(names).alias("parent"), "orphans")
+    flood = quality.orphan_keys(floods, "date_id", dims["date"], "date_id").select(
+        F.lit("flood_events_table.date_id").alias("child"), F.lit("dim_date.date_id").alias("parent"), "orphans")
+    return fact_report.unionByName(flood)
+
+
+def quality_parent(names: dict[str, str]):
+    """Parent name of each checked fact column."""
+    from foglamp.functions.cleansing import lookup
+    return lookup(F.col("child_key"), names)
 
 
 def duplicate_keys_report(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:

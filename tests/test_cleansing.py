@@ -98,3 +98,16 @@ def test_relational_operators(spark):
     both = R.union_sources([df.select("id"), df.select("id", "year")])
     assert both.count() == 6 and both.where("year IS NULL").count() == 3
     assert R.project_rename(df, {"k": "id", "y2": F.col("year") + 1}).columns == ["k", "y2"]
+
+
+def test_orphan_and_duplicate_reports_find_planted_errors(spark):
+    from foglamp.operators import quality
+    child = spark.createDataFrame([(1, 10), (2, None), (9, 11), (9, 12)], "a int, b int")
+    pa = spark.createDataFrame([(1,), (2,), (2,)], "a int")
+    pb = spark.createDataFrame([(10,), (11,)], "b int")
+    got = {r["child_key"]: r["orphans"] for r in quality.orphan_counts(child, {"a": (pa, "a"), "b": (pb, "b")}).collect()}
+    assert got == {"a": 2, "b": 1}
+    dup = {r["value"]: r["occurrences"] for r in quality.duplicate_keys(child, "b").collect()}
+    assert dup == {None: 1}
+    dup_a = {r["value"]: r["occurrences"] for r in quality.duplicate_keys(child, "a").collect()}
+    assert dup_a == {"9": 2}
