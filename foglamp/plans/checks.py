@@ -66,26 +66,31 @@ def fact_loss_report(incidents: DataFrame, located: DataFrame, dims: dict[str, D
 
     ``located`` pairs incidents with clean_boundaries areas (point_in_area).
     The first three stages are conditional counts over the incidents; the
-    last two are computed from incident counts per (point, month), joined
-    to the areas of each point and their weather.
+    last two are computed from incident counts per (point, month), joined to
+    the areas of each point and their weather. Incidents count once; rows
+    follow the fact's multiplicity (date keys of the month, dim_area rows of
+    the area).
     """
-    cal = dims["date"].select("year", "month", "date_id")
+    cal = dims["date"].groupBy("year", "month").agg(F.count(F.lit(1)).alias("_dm"))
     inc = join_small(incidents, cal, ["year", "month"], how="left")
-    labelled = (F.col("date_id").isNotNull() & F.col("reported_by").isNotNull()
+    labelled = (F.col("_dm").isNotNull() & F.col("reported_by").isNotNull()
                 & F.col("falls_within").isNotNull() & F.col("crime_type").isNotNull())
     first = inc.agg(
         F.count(F.lit(1)).alias("cleaned"),
-        F.count("date_id").alias("in_calendar"),
-        F.count(F.when(labelled, 1)).alias("labelled"),
+        F.count("_dm").alias("in_calendar_i"),
+        F.coalesce(F.sum("_dm"), F.lit(0)).alias("in_calendar_r"),
+        F.count(F.when(labelled, 1)).alias("labelled_i"),
+        F.coalesce(F.sum(F.when(labelled, F.col("_dm"))), F.lit(0)).alias("labelled_r"),
     )
     per_point = inc.where(labelled & F.col("longitude").isNotNull()).groupBy(
-        "longitude", "latitude", "date_id").agg(F.count(F.lit(1)).alias("_n"))
+        "longitude", "latitude", "year", "month").agg(F.count(F.lit(1)).alias("_n"))
     mult = dims["area"].groupBy("area_id").agg(F.count(F.lit(1)).alias("_mult"))
     pts = join_small(located_points(located), mult, "area_id")
     aw = dims["area_weather"].select("area_id", "date_id", F.lit(True).alias("_w"))
     j = join_small(per_point, pts, ["longitude", "latitude"])
+    j = join_small(j, dims["date"].select("year", "month", "date_id"), ["year", "month"])
     j = join_small(j, aw, ["area_id", "date_id"], how="left")
-    per = j.groupBy("longitude", "latitude", "date_id", "_n").agg(
+    per = j.groupBy("longitude", "latitude", "year", "month", "_n").agg(
         F.sum("_mult").alias("_rows_loc"),
         F.coalesce(F.sum(F.when(F.col("_w"), F.col("_mult"))), F.lit(0)).alias("_rows_w"))
     second = per.agg(
@@ -102,8 +107,8 @@ def fact_loss_report(incidents: DataFrame, located: DataFrame, dims: dict[str, D
 
     stages = F.array(
         stage("cleaned", "cleaned", "cleaned"),
-        stage("in_calendar", "in_calendar", "in_calendar"),
-        stage("labelled", "labelled", "labelled"),
+        stage("in_calendar", "in_calendar_i", "in_calendar_r"),
+        stage("labelled", "labelled_i", "labelled_r"),
         stage("located", "located_i", "located_r"),
         stage("with_weather", "weather_i", "weather_r"),
     )

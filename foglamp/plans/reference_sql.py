@@ -277,8 +277,10 @@ SELECT crime_type, crime_type_id, {SEVERITY_CASE.format(c='crime_type')} AS seve
 FROM d_ct"""
 DIM_AREA = _with(CLEAN_BOUNDARIES_CTE, DIM_AREA_CTE) + "SELECT * FROM da"
 FLOOD_EVENTS_TABLE = _with(DIM_DATE_CTE) + """
-SELECT f.event_id, f.location, f.year, f.month, dd.date_id, f.longitude, f.latitude
-FROM flood_events f JOIN dd ON dd.year = f.year AND dd.month = f.month"""
+SELECT f.event_id, f.location, f.year, f.month, d.date_id, f.longitude, f.latitude
+FROM flood_events f
+JOIN (SELECT year, month, min(date_id) AS date_id FROM dd GROUP BY year, month) d
+  ON d.year = f.year AND d.month = f.month"""
 CATEGORY_FOLD_AUDIT = _with(CLEAN_INCIDENTS_CTE) + f"""
 SELECT raw_label, folded_label, {SEVERITY_CASE.format(c='folded_label')} AS severity, rows FROM (
   SELECT trim(crime_type) AS raw_label,
@@ -423,23 +425,25 @@ bridge AS (
 )"""
 
 FACT_LOSS_REPORT = _with(*STAR, BRIDGE_CTE) + """
-, inc AS (
-  SELECT ci.*, dd.date_id,
-    dd.date_id IS NOT NULL AND reported_by IS NOT NULL AND falls_within IS NOT NULL AND crime_type IS NOT NULL
-      AS labelled
-  FROM ci LEFT JOIN dd ON dd.year = ci.year AND dd.month = ci.month
+, cal AS (SELECT year, month, count(*) AS dm FROM dd GROUP BY year, month),
+inc AS (
+  SELECT ci.*, cal.dm,
+    cal.dm IS NOT NULL AND reported_by IS NOT NULL AND falls_within IS NOT NULL AND crime_type IS NOT NULL AS labelled
+  FROM ci LEFT JOIN cal ON cal.year = ci.year AND cal.month = ci.month
 ),
 mult AS (SELECT area_id, count(*) AS m FROM da GROUP BY area_id),
 per AS (
   SELECT i.rid, sum(mult.m) AS rows_loc, sum(CASE WHEN daw.weather_id IS NOT NULL THEN mult.m ELSE 0 END) AS rows_w
   FROM inc i JOIN located l ON l.rid = i.rid JOIN mult ON mult.area_id = l.area_id
-  LEFT JOIN daw ON daw.area_id = l.area_id AND daw.date_id = i.date_id
+  JOIN dd ON dd.year = i.year AND dd.month = i.month
+  LEFT JOIN daw ON daw.area_id = l.area_id AND daw.date_id = dd.date_id
   WHERE i.labelled GROUP BY i.rid
 )
 SELECT * FROM (VALUES
   ('cleaned', (SELECT count(*) FROM inc), (SELECT count(*) FROM inc)),
-  ('in_calendar', (SELECT count(date_id) FROM inc), (SELECT count(date_id) FROM inc)),
-  ('labelled', (SELECT count(*) FROM inc WHERE labelled), (SELECT count(*) FROM inc WHERE labelled)),
+  ('in_calendar', (SELECT count(dm) FROM inc), (SELECT CAST(coalesce(sum(dm), 0) AS BIGINT) FROM inc)),
+  ('labelled', (SELECT count(*) FROM inc WHERE labelled),
+   (SELECT CAST(coalesce(sum(dm), 0) AS BIGINT) FROM inc WHERE labelled)),
   ('located', (SELECT count(*) FROM per), (SELECT CAST(coalesce(sum(rows_loc), 0) AS BIGINT) FROM per)),
   ('with_weather', (SELECT count(*) FROM per WHERE rows_w > 0),
    (SELECT CAST(coalesce(sum(rows_w), 0) AS BIGINT) FROM per))
@@ -580,13 +584,12 @@ GREAT_CIRCLE = ("2 * asin(least(1.0, sqrt(sin(radians({la2} - {la1}) / 2) ^ 2 +
 
 FLOOD_IMPACT_COMPARISON = _with(CLEAN_INCIDENTS_CTE, DIM_DATE_CTE) + f"""
 , ev AS (SELECT f.event_id, f.year, f.month, f.longitude, f.latitude
-         FROM flood_events f JOIN dd ON dd.year = f.year AND dd.month = f.month),
+         FROM flood_events f WHERE (f.year, f.month) IN (SELECT (year, month) FROM dd)),
 yrs AS (SELECT month, count(DISTINCT year) AS ny FROM dd GROUP BY month),
 near AS (
   SELECT e.event_id, e.year AS ey, ci.crime_type, ci.year, count(*) AS c
   FROM ev e JOIN ci ON ci.month = e.month AND ci.longitude IS NOT NULL
-  JOIN dd ON dd.year = ci.year AND dd.month = ci.month
-  WHERE {GREAT_CIRCLE.format(lo1='e.longitude', la1='e.latitude', lo2='ci.longitude', la2='ci.latitude')} <= 10000
+  WHERE (ci.year, ci.month) IN (SELECT (year, month) FROM dd) AND {GREAT_CIRCLE.format(lo1='e.longitude', la1='e.latitude', lo2='ci.longitude', la2='ci.latitude')} <= 10000
   GROUP BY ALL
 ),
 g AS (

@@ -221,8 +221,12 @@ def fact_pairs_by_lookup(incidents: DataFrame, bridge: DataFrame, dims: dict[str
 
 
 def flood_events_table(events: DataFrame, dates: DataFrame) -> DataFrame:
-    """Flood events in calendar months with the calendar's date key."""
-    j = join_calendar(events.drop("date_id"), dates)
+    """Flood events in calendar months with the calendar's date key (one row per event).
+
+    Should the calendar list a month twice, the event takes the month's first date key.
+    """
+    first_keys = dates.groupBy("year", "month").agg(F.min("date_id").alias("date_id"))
+    j = join_calendar(events.drop("date_id"), first_keys)
     return j.select("event_id", "location", "year", "month", "date_id", "longitude", "latitude")
 
 
