@@ -4,10 +4,13 @@ from foglamp.functions.cleansing import (
     blank_to_null,
     fold_category,
     lookup,
+    make_point,
     membership_flag,
     mutual_fill,
+    parse_measure,
     plain_number,
     point_parts,
+    recode,
     season,
     severity_score,
     split_period,
@@ -15,6 +18,7 @@ from foglamp.functions.cleansing import (
 )
 
 __all__ = [
-    "blank_to_null", "fold_category", "lookup", "membership_flag", "mutual_fill", "plain_number",
-    "point_parts", "season", "severity_score", "split_period", "trim_spaces",
+    "blank_to_null", "fold_category", "lookup", "make_point", "membership_flag", "mutual_fill",
+    "parse_measure", "plain_number", "point_parts", "recode", "season", "severity_score", "split_period",
+    "trim_spaces",
 ]

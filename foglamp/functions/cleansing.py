@@ -104,3 +104,24 @@ def membership_flag(c, members: Iterable[str]) -> Column:
 def season(month, seasons: Mapping[int, str] = rules.SEASONS) -> Column:
     """Season name of a month number; other numbers give NULL."""
     return lookup(month, seasons)
+
+
+def make_point(lon, lat) -> Column:
+    """A point struct (lon, lat) from coordinate text, NULL unless both parts are valid."""
+    x, y = point_parts(lon, lat)
+    return F.when(x.isNotNull(), F.struct(x.alias("lon"), y.alias("lat")))
+
+
+def recode(c, mapping: Mapping[str, str]) -> Column:
+    """Trim a label and map listed values to new ones; other values pass through."""
+    t = trim_spaces(c)
+    return lookup(t, mapping, default=t)
+
+
+def parse_measure(c, sentinel: str = rules.MISSING_MEASURE, strip: str = "") -> Column:
+    """A measure as a double: characters in ``strip`` removed, the sentinel and any
+    text that is not a plain number read as NULL."""
+    t = _col(c)
+    for ch in strip:
+        t = F.replace(t, F.lit(ch), F.lit(""))
+    return F.when(trim_spaces(t) != F.lit(sentinel), plain_number(t))

@@ -76,3 +76,14 @@ def content_keys(df: DataFrame, name: str, buckets: int = 1024) -> DataFrame:
     joined = numbered.join(F.broadcast(offsets), numbered["_bucket"] == offsets["_kb"])
     return joined.withColumn(name, (F.col("_off") + F.col("_rn")).cast("long")).drop(
         "_bucket", "_kb", "_off", "_rn")
+
+
+def surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column] | None = None,
+                  position: tuple[str, str] | None = None) -> DataFrame:
+    """Add keys 1..n: by file position for large file-backed tables, by ``order_by``
+    for small tables, else by content."""
+    if position is not None:
+        return position_keys(df, name, *position)
+    if order_by is not None:
+        return ordered_keys(df, name, order_by, dtype="long")
+    return content_keys(df, name)

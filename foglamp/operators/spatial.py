@@ -160,3 +160,8 @@ def area_km2(areas: DataFrame, id_col: str = "area_id", geom_col: str = "boundar
     sums = signed.groupBy("area_id").agg(F.sum("sr").alias("sr"))
     return ids.join(sums, "area_id", "left").select(
         "area_id", (F.coalesce(F.col("sr"), F.lit(0.0)) * F.lit(radius * radius / 1e6)).alias("area_km2"))
+
+
+def attach_geometry(df: DataFrame, areas: DataFrame, id_col: str = "area_id", geom_col: str = "boundary") -> DataFrame:
+    """Join each row's area polygon back after aggregating (areas are broadcast after a size check)."""
+    return join_small(df, areas.select(F.col(id_col).alias("area_id"), geom_col), "area_id", how="left")

@@ -27,7 +27,7 @@ def incident_columns(raw: DataFrame) -> list:
         reported_by.alias("reported_by"), falls_within.alias("falls_within"),
         lon.alias("longitude"), lat.alias("latitude"),
         C.trim_spaces("lsoa_code").alias("lsoa_code"),
-        C.fold_category("crime_type").alias("crime_type"),
+        C.recode("crime_type", rules.CATEGORY_FOLDS).alias("crime_type"),
         C.blank_to_null("last_outcome_category").alias("outcome"),
     ]
 
@@ -73,7 +73,7 @@ def clean_weather(readings: DataFrame, after_year: int = rules.WEATHER_AFTER_YEA
         C.trim_spaces("area").alias("area"),
         "longitude", "latitude",
         F.col("yyyy").alias("year"), F.col("mm").alias("month"),
-        *[C.plain_number(t).alias(m) for m, t in texts.items()],
+        *[C.parse_measure(t).alias(m) for m, t in texts.items()],
     )
     out = R.recent_complete(parsed, after_year, ["max_temp", "min_temp"])
     return out.select("station", "area", "longitude", "latitude", "year", "month",

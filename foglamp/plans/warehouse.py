@@ -14,7 +14,6 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from foglamp.plans import checks, cleanse, marts, star
 from foglamp.sources.landing import Landing
@@ -222,4 +221,4 @@ def warehouse_for(spark: SparkSession, landing_folder: str) -> Warehouse:
 
 def polygons_attached(df: DataFrame, areas: DataFrame) -> DataFrame:
     """``df`` with the area polygon column joined on area_id."""
-    return df.join(F.broadcast(areas.select("area_id", "boundary")), "area_id", "left")
+    return star.spatial.attach_geometry(df, areas)

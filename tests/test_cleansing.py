@@ -111,3 +111,13 @@ def test_orphan_and_duplicate_reports_find_planted_errors(spark):
     assert dup == {None: 1}
     dup_a = {r["value"]: r["occurrences"] for r in quality.duplicate_keys(child, "a").collect()}
     assert dup_a == {"9": 2}
+
+
+def test_point_recode_and_measure(spark):
+    df = spark.createDataFrame([("-0.5", "51.4", " Violent crime ", " 41.2$ "), ("", "1", "Drugs", "---")],
+                               "x string, y string, c string, m string")
+    out = df.select(C.make_point("x", "y").alias("p"), C.recode("c", {"Violent crime": "V"}).alias("r"),
+                    C.parse_measure("m", strip="$").alias("v")).collect()
+    assert out[0]["p"]["lon"] == -0.5 and out[0]["p"]["lat"] == 51.4 and out[1]["p"] is None
+    assert [r["r"] for r in out] == ["V", "Drugs"]
+    assert [r["v"] for r in out] == [41.2, None]
