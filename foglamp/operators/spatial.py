@@ -26,6 +26,8 @@ from foglamp.operators.joins import join_small
 
 STRIP_DEG = 0.05
 CELL_DEG = 0.05
+# Located distinct points up to this count are broadcast back to the records.
+MAX_BROADCAST_POINTS = 10_000_000
 
 
 def boundary_edges(areas: DataFrame, id_col: str = "area_id", geom_col: str = "boundary") -> DataFrame:
@@ -108,11 +110,14 @@ def locate_points(points: DataFrame, cells: DataFrame, strips: DataFrame,
 def point_in_area(df: DataFrame, areas: DataFrame, lon: str = "longitude", lat: str = "latitude",
                   id_col: str = "area_id", geom_col: str = "boundary",
                   strip_deg: float = STRIP_DEG, cell_deg: float = CELL_DEG,
-                  how: str = "inner", index: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+                  how: str = "inner", index: tuple[DataFrame, DataFrame] | None = None,
+                  max_broadcast_points: int = MAX_BROADCAST_POINTS) -> DataFrame:
     """Spatial join: each row of ``df`` with every area containing or touching its point.
 
     Only the distinct locations are tested; the located locations are joined
-    back to ``df`` (broadcast when their number is proven small). A point on a
+    back to ``df``: broadcast when there are at most ``max_broadcast_points``
+    (about 30 bytes each), so the records are never shuffled; beyond that a
+    shuffle join, where adaptive execution splits hot locations. A point on a
     shared border gives one row per touching area. ``how='left'`` keeps rows
     that lie in no area, with a NULL ``area_id``. ``index`` may pass a
     prebuilt ``polygon_index`` of ``areas`` with the same strip and cell sizes.
@@ -121,7 +126,7 @@ def point_in_area(df: DataFrame, areas: DataFrame, lon: str = "longitude", lat:
     distinct_points = df.select(lon, lat).where(F.col(lon).isNotNull() & F.col(lat).isNotNull()).distinct()
     # Written to the checkpoint folder once: its size check and the join read the same result.
     located = locate_points(distinct_points, cells, strips, lon, lat, strip_deg, cell_deg).checkpoint(eager=True)
-    return join_small(df, located, [lon, lat], how=how)
+    return join_small(df, located, [lon, lat], how=how, max_rows=max_broadcast_points)
 
 
 def area_point_distances(areas: DataFrame, points: DataFrame, lon: str = "longitude", lat: str = "latitude",
