@@ -49,12 +49,17 @@ def cleanse_batch(batch: DataFrame, batch_id: int) -> DataFrame:
     return keyed.select(key, *cleanse.incident_columns(keyed))
 
 
+def append_clean_batch(table: str, batch: DataFrame, batch_id: int) -> None:
+    """Cleanse one batch into the incident table under its batch id (a replay rewrites the same rows)."""
+    out = cleanse_batch(batch, batch_id).withColumn("batch_id", F.lit(batch_id))
+    _write_partitions(out, table, ["batch_id"])
+
+
 def stream_clean_incidents(spark: SparkSession, landing: str, table: str, checkpoint: str,
                            available_now: bool = True) -> DataFrame:
     """Cleanse arriving incident records and append them to the incident table."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = cleanse_batch(batch, batch_id).withColumn("batch_id", F.lit(batch_id))
-        _write_partitions(out, table, ["batch_id"])
+        append_clean_batch(table, batch, batch_id)
 
     _run(incident_stream(spark, landing).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint), available_now)
@@ -94,41 +99,53 @@ def _latest_version(versions: DataFrame) -> DataFrame:
     return versions.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def incremental_incident_upsert(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                                available_now: bool = True, buckets: int = UPSERT_BUCKETS) -> DataFrame:
-    """Merge arriving records into a current table where re-issued records replace older ones.
+def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int,
+                 buckets: int = UPSERT_BUCKETS) -> None:
+    """Merge one batch into the current table; applying the same batch again changes nothing.
 
-    Records with a crime id live in ``keyed``, hash-bucketed by id into
-    ``buckets`` partitions; a batch rewrites only the buckets it touches, so
-    size ``buckets`` so that a typical batch touches a small share of them.
-    Records without an id are appended under their batch id.
+    Records with a crime id live in ``keyed``, hash-bucketed by id; only the
+    buckets the batch touches are rewritten. Records without an id are stored
+    under the batch id in ``loose``.
     """
     cols = schemas.INCIDENT_REPORTS.fieldNames()
     keyed_path, loose_path = os.path.join(table, "keyed"), os.path.join(table, "loose")
     has_id = F.col("crime_id").isNotNull() & (F.col("crime_id") != "")
-    bucket = F.pmod(F.xxhash64("crime_id"), F.lit(buckets))
+    batch = batch.select(*cols)
+    loose = batch.where(~F.coalesce(has_id, F.lit(False))).withColumn("batch_id", F.lit(batch_id))
+    _write_partitions(loose, loose_path, ["batch_id"])
+    fresh = batch.where(has_id).withColumn("bucket", F.pmod(F.xxhash64("crime_id"), F.lit(buckets)))
+    merged = fresh
+    if _exists(spark, keyed_path):
+        current = spark.read.parquet(keyed_path)
+        touched = fresh.select("bucket").distinct()
+        merged = current.join(F.broadcast(touched), "bucket", "left_semi").select(*cols, "bucket").unionByName(fresh)
+    winners = _latest_version(merged).checkpoint(eager=True)
+    _write_partitions(winners, keyed_path, ["bucket"])
+
+
+def current_incidents(spark: SparkSession, table: str) -> DataFrame:
+    """The merged table: latest version per crime id plus every record without an id."""
+    cols = schemas.INCIDENT_REPORTS.fieldNames()
+    parts = [spark.read.parquet(os.path.join(table, p)).select(*cols)
+             for p in ("keyed", "loose") if _exists(spark, os.path.join(table, p))]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
+
+def incremental_incident_upsert(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                                available_now: bool = True, buckets: int = UPSERT_BUCKETS) -> DataFrame:
+    """Merge arriving records into a current table where re-issued records replace older ones.
+
+    Size ``buckets`` so that a typical batch touches a small share of them.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*cols)
-        loose = batch.where(~F.coalesce(has_id, F.lit(False))).withColumn("batch_id", F.lit(batch_id))
-        _write_partitions(loose, loose_path, ["batch_id"])
-        fresh = batch.where(has_id).withColumn("bucket", bucket)
-        merged = fresh
-        if _exists(spark, keyed_path):
-            current = spark.read.parquet(keyed_path)
-            touched = fresh.select("bucket").distinct()
-            merged = current.join(F.broadcast(touched), "bucket", "left_semi").select(*cols, "bucket").unionByName(
-                fresh)
-        winners = _latest_version(merged).checkpoint(eager=True)
-        _write_partitions(winners, keyed_path, ["bucket"])
+        upsert_batch(spark, table, batch, batch_id, buckets)
 
     _run(incident_stream(spark, landing).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint), available_now)
-    parts = [spark.read.parquet(p).select(*cols) for p in (keyed_path, loose_path) if _exists(spark, p)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return current_incidents(spark, table)
 
 
 def append_labels(spark: SparkSession, dims_path: str, cleaned: DataFrame, batch_id: int) -> None:
