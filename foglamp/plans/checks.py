@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foglamp import schemas
@@ -40,8 +40,7 @@ def fact_orphan_keys(fact: DataFrame, floods: DataFrame, dims: dict[str, DataFra
 
 def quality_parent(names: dict[str, str]):
     """Parent name of each checked fact column."""
-    from foglamp.functions.cleansing import lookup
-    return lookup(F.col("child_key"), names)
+    return C.lookup(F.col("child_key"), names)
 
 
 def duplicate_keys_report(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
