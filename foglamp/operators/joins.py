@@ -13,9 +13,22 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+_CHECKED: dict[tuple[int, int], tuple[DataFrame, bool]] = {}
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (checked by a limited count)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows (checked by a limited count).
+
+    The answer is remembered for the same DataFrame object, so a dimension
+    joined by many jobs of a session is counted once.
+    """
+    key = (id(df), max_rows)
+    hit = _CHECKED.get(key)
+    if hit is not None and hit[0] is df:
+        return hit[1]
+    ok = df.limit(max_rows + 1).count() <= max_rows
+    _CHECKED[key] = (df, ok)
+    return ok
 
 
 def join_small(left: DataFrame, right: DataFrame, on, how: str = "inner",

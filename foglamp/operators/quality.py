@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foglamp.operators.joins import join_small
+from foglamp.operators.joins import fits_broadcast
 
 
 def orphan_keys(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
@@ -29,7 +29,10 @@ def orphan_counts(child: DataFrame, parents: dict[str, tuple[DataFrame, str]]) -
     df = child.select(*parents)
     for i, (col, (parent, pkey)) in enumerate(parents.items()):
         p = parent.select(F.col(pkey).alias(f"_p{i}")).distinct().withColumn(f"_hit{i}", F.lit(True))
-        df = join_small(df, p, F.col(col) == F.col(f"_p{i}"), how="left")
+        # The key list is no larger than its parent, whose size check is remembered.
+        if fits_broadcast(parent):
+            p = F.broadcast(p)
+        df = df.join(p, F.col(col) == F.col(f"_p{i}"), "left")
     counts = df.agg(*[
         F.count(F.when(F.col(col).isNotNull() & F.col(f"_hit{i}").isNull(), 1)).alias(f"_o{i}")
         for i, col in enumerate(parents)
