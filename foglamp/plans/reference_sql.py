@@ -678,6 +678,48 @@ FROM (
   FROM normed GROUP BY area_id, crime_type
 ) s JOIN da ON da.area_id = s.area_id LEFT JOIN km2 ON km2.area_id = s.area_id"""
 
+def _dups(name: str, rel: str, col: str) -> str:
+    return (f"SELECT '{name}.{col}' AS key, CAST({col} AS VARCHAR) AS value, count(*) AS occurrences FROM {rel} "
+            f"GROUP BY {col} HAVING {col} IS NULL OR count(*) > 1")
+
+
+DUPLICATE_KEYS_REPORT = _with(*STAR) + """
+, fl AS (SELECT f.event_id FROM flood_events f JOIN (SELECT DISTINCT year, month FROM dd) d
+         ON d.year = f.year AND d.month = f.month)
+""" + "\nUNION ALL\n".join([
+    _dups("clean_incidents", "(SELECT rid AS crime_key FROM ci)", "crime_key"),
+    _dups("dim_outcome", "d_out", "outcome_id"), _dups("dim_reported_by", "d_rb", "reported_by_id"),
+    _dups("dim_falls_within", "d_fw", "falls_within_id"), _dups("dim_crime_type", "d_ct", "crime_type_id"),
+    _dups("dim_date", "dd", "date_id"), _dups("dim_area", "da", "area_id"),
+    _dups("dim_area_weather", "daw", "weather_id"), _dups("flood_events_table", "fl", "event_id"),
+])
+
+
+def _orphans(child: str, col: str, parent: str, rel: str, prel: str) -> str:
+    return (f"SELECT '{child}.{col}' AS child, '{parent}.{col}' AS parent, count(*) AS orphans FROM {rel} c "
+            f"WHERE c.{col} IS NOT NULL AND c.{col} NOT IN (SELECT {col} FROM {prel} WHERE {col} IS NOT NULL)")
+
+
+FACT_ORPHAN_KEYS = _with(*STAR) + """
+, fk AS (
+  SELECT f.area_id, f.date_id, f.crime_type_id, f.weather_id, d_rb.reported_by_id, d_fw.falls_within_id, d_out.outcome_id
+  FROM fact f JOIN located l ON l.rid = f.rid AND l.area_id = f.area_id
+  JOIN d_rb ON d_rb.reported_by = l.reported_by JOIN d_fw ON d_fw.falls_within = l.falls_within
+  LEFT JOIN d_out ON d_out.outcome = l.outcome
+),
+fl AS (SELECT d.date_id FROM flood_events f JOIN (SELECT year, month, min(date_id) AS date_id FROM dd GROUP BY ALL) d
+       ON d.year = f.year AND d.month = f.month)
+""" + "\nUNION ALL\n".join([
+    _orphans("build_fact", "outcome_id", "dim_outcome", "fk", "d_out"),
+    _orphans("build_fact", "area_id", "dim_area", "fk", "da"),
+    _orphans("build_fact", "crime_type_id", "dim_crime_type", "fk", "d_ct"),
+    _orphans("build_fact", "date_id", "dim_date", "fk", "dd"),
+    _orphans("build_fact", "falls_within_id", "dim_falls_within", "fk", "d_fw"),
+    _orphans("build_fact", "reported_by_id", "dim_reported_by", "fk", "d_rb"),
+    _orphans("build_fact", "weather_id", "dim_area_weather", "fk", "daw"),
+    _orphans("flood_events_table", "date_id", "dim_date", "fl", "dd"),
+])
+
 REFERENCE_SQL = {
     "clean_weather": CLEAN_WEATHER,
     "clean_boundaries": CLEAN_BOUNDARIES,
@@ -730,4 +772,6 @@ REFERENCE_SQL = {
     "force_area_reach": FORCE_AREA_REACH,
     "area_km2": AREA_KM2,
     "population_density": POPULATION_DENSITY,
+    "duplicate_keys_report": DUPLICATE_KEYS_REPORT,
+    "fact_orphan_keys": FACT_ORPHAN_KEYS,
 }
