@@ -56,26 +56,44 @@ def ordered_keys(df: DataFrame, name: str, order_by: Sequence[Column], dtype: st
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order_by)).cast(dtype))
 
 
-def content_keys(df: DataFrame, name: str, buckets: int = 1024) -> DataFrame:
+def content_keys(df: DataFrame, name: str, buckets: int | None = None, chunk_rows: int = 1 << 20) -> DataFrame:
     """Add ``name``: dense keys 1..n for a table without file positions.
 
-    Rows are spread over ``buckets`` by a hash of their content, numbered
-    within each bucket in content order, and shifted by the bucket's
-    cumulative offset. Identical rows get consecutive keys, so the result does
-    not depend on partitioning.
+    Identical rows are interchangeable, so copies are first collapsed into
+    (row, copies) by a partial aggregate; the distinct rows are numbered
+    within hash buckets in content order, and each distinct row receives a
+    range of ``copies`` keys. Ranges are emitted in chunks of at most
+    ``chunk_rows`` keys, and the chunks of large groups of copies are spread
+    over tasks, so a row repeated a billion times does not load one task.
+    The result does not depend on partitioning.
     """
+    spark = df.sparkSession
+    if buckets is None:
+        buckets = max(16, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     cols = df.columns
-    bucket = F.pmod(F.xxhash64(*cols), F.lit(buckets))
-    b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(F.col("_bucket").alias("_kb"), F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    b = distinct.withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(buckets)))
     order = [F.col(c).asc_nulls_first() for c in cols]
-    rn = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    numbered = b.withColumn("_rn", rn)
-    joined = numbered.join(F.broadcast(offsets), numbered["_bucket"] == offsets["_kb"])
-    return joined.withColumn(name, (F.col("_off") + F.col("_rn")).cast("long")).drop(
-        "_bucket", "_kb", "_off", "_rn")
+    before = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    b = b.withColumn("_within", F.coalesce(F.sum("_copies").over(before), F.lit(0)))
+    totals = b.groupBy("_bucket").agg(F.sum("_copies").alias("_n"))
+    w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(F.col("_bucket").alias("_kb"), F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    starts = b.join(F.broadcast(offsets), b["_bucket"] == offsets["_kb"]).select(
+        *cols, "_copies", (F.col("_off") + F.col("_within")).alias("_start"))
+    chunks = starts.select(
+        *cols, "_copies", "_start",
+        F.explode(F.sequence(F.lit(0), ((F.col("_copies") - 1) / F.lit(chunk_rows)).cast("long"))).alias("_c"))
+    chunks = chunks.select(
+        *cols, "_copies",
+        (F.col("_start") + F.col("_c") * chunk_rows).alias("_s"),
+        F.least(F.lit(chunk_rows).cast("long"), F.col("_copies") - F.col("_c") * chunk_rows).alias("_len"))
+    # Only descriptors of large groups move, so this shuffle is tiny.
+    hot = chunks.where(F.col("_copies") > chunk_rows).repartition("_s")
+    cold = chunks.where(F.col("_copies") <= chunk_rows)
+    ranges = cold.unionByName(hot)
+    rows = ranges.select(*cols, "_s", F.explode(F.sequence(F.lit(0), F.col("_len") - 1)).alias("_i"))
+    return rows.select(*cols, (F.col("_s") + F.col("_i") + 1).cast("long").alias(name))
 
 
 def surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column] | None = None,

@@ -121,3 +121,17 @@ def test_point_recode_and_measure(spark):
     assert out[0]["p"]["lon"] == -0.5 and out[0]["p"]["lat"] == 51.4 and out[1]["p"] is None
     assert [r["r"] for r in out] == ["V", "Drugs"]
     assert [r["v"] for r in out] == [41.2, None]
+
+
+def test_content_keys_split_hot_copies(spark):
+    from foglamp.operators import keys
+    hot = spark.range(0, 3000).select(F.lit("same").alias("v"), F.lit(None).cast("int").alias("n"))
+    rest = spark.range(0, 2000).select((F.col("id") % 97).cast("string").alias("v"), F.col("id").cast("int").alias("n"))
+    df = hot.unionByName(rest)
+    a = keys.content_keys(df.repartition(7), "k", buckets=8, chunk_rows=256)
+    b = keys.content_keys(df.repartition(2), "k", buckets=32, chunk_rows=100_000)
+    assert sorted(r["k"] for r in a.collect()) == list(range(1, 5001))
+    assert a.drop("k").exceptAll(df).count() == 0 and df.exceptAll(a.drop("k")).count() == 0
+    assert b.drop("k").exceptAll(df).count() == 0
+    ka = sorted((r["v"], r["n"], r["k"]) for r in a.where("v <> 'same'").collect())
+    assert len({k for _, _, k in ka}) == 2000
