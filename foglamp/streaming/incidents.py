@@ -91,12 +91,17 @@ UPSERT_BUCKETS = 64
 
 
 def _latest_version(versions: DataFrame) -> DataFrame:
-    """One row per crime id: latest published_at, then greatest outcome (NULL lowest)."""
-    cols = schemas.INCIDENT_REPORTS.fieldNames()
-    order = [F.col("published_at").desc_nulls_last(), F.col("last_outcome_category").desc_nulls_last()]
-    order += [F.col(c).asc_nulls_first() for c in cols if c not in ("published_at", "last_outcome_category")]
-    w = Window.partitionBy("crime_id").orderBy(*order)
-    return versions.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    """One row per crime id: latest published_at, then greatest outcome (NULL lowest).
+
+    A ``max_by`` aggregate with partial aggregation, so an id with very many
+    versions never gathers them in one task; the remaining columns break any
+    tie deterministically.
+    """
+    cols = [c for c in versions.columns if c != "crime_id"]
+    rest = [c for c in cols if c not in ("published_at", "last_outcome_category")]
+    rank = F.struct(F.col("published_at"), F.col("last_outcome_category"), *[F.col(c) for c in rest])
+    best = versions.groupBy("crime_id").agg(F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("_v"))
+    return best.select("crime_id", *[F.col("_v")[c].alias(c) for c in cols])
 
 
 def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int,
