@@ -52,6 +52,11 @@ def _edge_col() -> Column:
     return geo.edge_struct(F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"), F.col("part"))
 
 
+def _plain_edge_col() -> Column:
+    """The five fields the containment test reads; keeps the broadcast index small."""
+    return F.struct("part", "x1", "y1", "x2", "y2")
+
+
 def area_edge_arrays(areas: DataFrame, id_col: str = "area_id", geom_col: str = "boundary") -> DataFrame:
     """One row per area with all its edges as an array sorted by part."""
     edges = boundary_edges(areas, id_col, geom_col)
@@ -73,7 +78,7 @@ def polygon_index(areas: DataFrame, id_col: str = "area_id", geom_col: str = "bo
     strips = by_strip.groupBy("area_id", "strip").agg(
         F.min(F.least("x1", "x2")).alias("xmin"),
         F.max(F.greatest("x1", "x2")).alias("xmax"),
-        F.array_sort(F.collect_list(_edge_col())).alias("edges"),
+        F.array_sort(F.collect_list(_plain_edge_col())).alias("edges"),
     )
     cells = strips.select(
         "area_id", "strip",
