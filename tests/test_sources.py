@@ -22,3 +22,20 @@ def test_incident_csv_round_trip(spark, sf0001):
     rest = [c for c in a.columns if c != "crime_key"]
     assert a.select(rest).exceptAll(b.select(rest)).count() == 0
     assert sorted(r[0] for r in a.select("crime_key").collect()) == list(range(1, a.count() + 1))
+
+
+def test_position_keys_stable_across_files_and_splits(spark, sf001):
+    raw = read_incidents(spark, os.path.join(sf001, "incident_reports.parquet"), with_position=False)
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "landing")
+    raw.repartition(4).write.option("parquet.block.size", 64 * 1024).parquet(folder)
+    results = []
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for split in ("64k", "128m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+            df = cleanse.clean_incidents(read_incidents(spark, folder))
+            results.append(sorted(map(tuple, df.collect()), key=repr))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert results[0] == results[1]
+    assert sorted(r[0] for r in results[0]) == list(range(1, raw.count() + 1))
