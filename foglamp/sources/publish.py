@@ -29,6 +29,16 @@ def work_root(spark: SparkSession, name: str = "foglamp") -> str:
     return os.path.join(base, name, f"{app}-{uuid.uuid4().hex[:8]}")
 
 
+def written(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and read back from a new folder under the session's checkpoint folder.
+
+    Cuts the lineage: later steps read files that every executor can reach, so a lost executor repeats nothing.
+    """
+    path = os.path.join(work_root(df.sparkSession, "foglamp-steps"), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(root: str, layer: str, name: str) -> str:
     if layer not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
