@@ -41,17 +41,24 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
 
 
-def _encoded(rows: DataFrame, keys: list[str], ranks: bytes) -> DataFrame:
-    """keys and token_ids of every row, its text encoded in one piece."""
+def _bytes(encoding: tiktoken.Encoding, token_ids: bytes | None) -> bytes | None:
+    return None if token_ids is None else encoding.decode_bytes(np.frombuffer(token_ids, dtype="<u4").tolist())
+
+
+def _encoded(rows: DataFrame, keys: list[str], ranks: bytes, columns: list[str]) -> DataFrame:
+    """keys, token_ids and, if it is among columns, decoded of every row, its text encoded in one piece."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(ranks).encode_ordinary
+        encoding = _encoding(ranks)
         for batch in batches:
             for part in row_blocks(batch, "text"):
-                ids = [np.array(encode(x or ""), dtype="<u4").tobytes() for x in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*(part.column(k) for k in keys), pa.array(ids, pa.binary())], [*keys, "token_ids"])
+                ids = [np.array(encoding.encode_ordinary(x), dtype="<u4").tobytes() for x in part.column("text").to_pylist()]
+                made = [pa.array(ids, pa.binary())]
+                if "decoded" in columns:
+                    made.append(pa.array([_bytes(encoding, x) for x in ids], pa.binary()))
+                yield pa.RecordBatch.from_arrays([*map(part.column, keys), *made], [*keys, *columns])
 
     types = dict(rows.dtypes)
-    return rows.select(*keys, "text").mapInArrow(run, ", ".join(f"{k} {types[k]}" for k in keys) + ", token_ids binary")
+    return rows.select(*keys, "text").mapInArrow(run, ", ".join([*(f"{k} {types[k]}" for k in keys), *(f"{c} binary" for c in columns)]))
 
 
 def _boundaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,8 +75,8 @@ def _boundaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["key", "chunk", "text", "head", "tail"])
 
 
-def _encoded_long(texts: DataFrame, ranks: bytes) -> DataFrame:
-    """key and token_ids of long texts (key, text)."""
+def _encoded_long(texts: DataFrame, ranks: bytes, columns: list[str]) -> DataFrame:
+    """key and columns of long texts (key, text)."""
     last = F.floor((F.length("text") - 1) / CHUNK).cast("int")
     chunks = texts.select("key", "text", F.explode(F.sequence(F.lit(0), last)).alias("chunk")).select(
         "key", "chunk", F.substring("text", F.col("chunk") * CHUNK + 1, F.lit(CHUNK + OVERLAP)).alias("text"))
@@ -81,33 +88,34 @@ def _encoded_long(texts: DataFrame, ranks: bytes) -> DataFrame:
     cut = cut.withColumn("end", F.coalesce(F.lead("start").over(order) + CHUNK, F.length("text"))).withColumn(
         "lost", F.max(F.col("start").isNull()).over(Window.partitionBy("key")))
     pieces = cut.where("not lost").select("key", "chunk", F.expr("substring(text, start + 1, end - start)").alias("text"))
-    parts = _encoded(pieces, ["key", "chunk"], ranks).groupBy("key").agg(
-        F.array_sort(F.collect_list(F.struct("chunk", "token_ids"))).alias("parts"))
-    joined = F.unhex(F.array_join(F.transform("parts", lambda p: F.hex(p["token_ids"])), ""))
+    parts = _encoded(pieces, ["key", "chunk"], ranks, columns).groupBy("key").agg(
+        F.array_sort(F.collect_list(F.struct("chunk", *columns))).alias("parts"))
+    joined = [F.unhex(F.array_join(F.transform(F.col("parts")[c], F.hex), "")).alias(c) for c in columns]
     # A pre-token longer than the overlap leaves nowhere to stitch; such a text is encoded in one piece.
     whole = texts.join(cut.where("lost").select("key").distinct(), "key", "left_semi")
-    return parts.select("key", joined.alias("token_ids")).union(_encoded(whole, ["key"], ranks))
+    return parts.select("key", *joined).union(_encoded(whole, ["key"], ranks, columns))
 
 
-def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, round_trip: bool = False) -> DataFrame:
     """doc_id and token_ids of every whole text: its ids as little-endian unsigned 32-bit integers.
 
-    Special tokens are not recognised. Null and empty texts have no ids; repeated rows stay; other columns are ignored.
+    With ``round_trip`` also decoded, the bytes that the ids stand for, made where the ids are still in memory. Special tokens are not recognised. Null and empty texts have no ids; repeated rows stay; other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     is_long = F.length("text") > CHUNK + OVERLAP
+    columns = ["token_ids", "decoded"] if round_trip else ["token_ids"]
     long = rows.where(is_long).withColumn("key", F.sha2("text", 256))
-    encoded = _encoded_long(long.select("key", "text").dropDuplicates(["key"]), ranks)
-    return _encoded(rows.where(~is_long), ["doc_id"], ranks).union(
-        long.select("doc_id", "key").join(encoded, "key").select("doc_id", "token_ids"))
+    encoded = _encoded_long(long.select("key", "text").dropDuplicates(["key"]), ranks, columns)
+    return _encoded(rows.where(~is_long), ["doc_id"], ranks, columns).union(
+        long.select("doc_id", "key").join(encoded, "key").select("doc_id", *columns))
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """Adds decoded, the bytes that token_ids stand for, to every row. Null ids give null."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        back = _encoding(ranks).decode_bytes
+        encoding = _encoding(ranks)
         for batch in batches:
-            texts = [None if x is None else back(np.frombuffer(x, dtype="<u4").tolist()) for x in batch.column("token_ids").to_pylist()]
+            texts = [_bytes(encoding, x) for x in batch.column("token_ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in encoded.dtypes)
@@ -116,7 +124,7 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
 def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     """doc_id, number of tokens, and checksums of the ids and of the text that they decode to."""
-    return decode(encode(docs, ranks), ranks).select(
+    return encode(docs, ranks, round_trip=True).select(
         "doc_id", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

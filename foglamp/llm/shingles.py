@@ -90,7 +90,7 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
             yield np.zeros(0, dtype=np.uint64)
 
 
-def row_blocks(batch: pa.RecordBatch, column: str, most_bytes: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def row_blocks(batch: pa.RecordBatch, column: str, most_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of a batch whose texts have about most_bytes together, one row at least."""
     sizes = np.diff(text_buffer(batch.column(column))[1])
     block = np.cumsum(sizes) // most_bytes

@@ -33,6 +33,8 @@ def test_ids_and_round_trip(spark, ranks, documents, odd_documents, odd_rows, no
     got = sorted(map(tuple, byte_bpe.token_digests(odd_documents, ranks).collect()), key=str)
     assert got == sorted(((r[0], *digests(ranks, r[1])) for r in odd_rows), key=str)
     assert byte_bpe.token_digests(no_documents, ranks).count() == 0
+    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select("doc_id", F.col("decoded").cast("string"))
+    assert {tuple(r) for r in decoded.collect()} == set(documents)
 
 
 def test_stitching_of_short_chunks(spark, ranks, documents, monkeypatch):
