@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foglamp import rules
 
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c) -> Column:

@@ -41,10 +41,17 @@ def flood_events_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incident_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw incident rows failing validation, with reasons; written beside the clean table."""
+    """Raw incident rows failing validation, with reasons, written apart from the clean table.
+
+    Rows that pass and quarantined rows must add up to the input.
+    """
     wh = _wh(spark, folder)
-    return wh._layer("incident_quarantine", "core", lambda: cleanse.incident_quarantine(
-        wh.raw("incident_reports"), wh.raw("calendar_months")))
+    checked = cleanse.validated_incidents(wh.raw("incident_reports"), wh.raw("calendar_months"))
+    quarantined = wh._layer("incident_quarantine", "core", lambda: checked.where(F.size("reasons") > 0))
+    passed, landed = checked.where(F.size("reasons") == 0).count(), wh.raw("incident_reports").count()
+    if passed + quarantined.count() != landed:
+        raise RuntimeError(f"{landed} incident rows landed, but {passed} passed and {quarantined.count()} are quarantined")
+    return quarantined
 
 
 def reading_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +133,7 @@ def build_fact_by_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def bridge_vs_spatial_comparison(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     area_ids = wh.dim_area().select("area_id").distinct()
-    spatial_pairs = wh.located_incidents().join(F.broadcast(area_ids), "area_id", "left_semi")
+    spatial_pairs = wh.located_points().join(area_ids, "area_id", "left_semi")
     codes = star.bridge_codes(wh.raw("lsoa_areas"), wh.dim_area())
     return checks.bridge_vs_spatial_comparison(wh.clean_incidents(), spatial_pairs, codes)
 
@@ -138,23 +145,12 @@ def fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_keys_report(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
-    return checks.duplicate_keys_report({
-        "clean_incidents": (wh.clean_incidents(), "crime_key"),
-        "dim_outcome": (wh.dim_outcome(), "outcome_id"),
-        "dim_reported_by": (wh.dim_reported_by(), "reported_by_id"),
-        "dim_falls_within": (wh.dim_falls_within(), "falls_within_id"),
-        "dim_crime_type": (wh.dim_crime_type(), "crime_type_id"),
-        "dim_date": (wh.dim_date(), "date_id"),
-        "dim_area": (wh.dim_area(), "area_id"),
-        "dim_area_weather": (wh.dim_area_weather(), "weather_id"),
-        "flood_events_table": (wh.flood_events_table(), "event_id"),
-    })
+    return checks.duplicate_keys_report(_wh(spark, folder).primary_keys())
 
 
 def fact_loss_report(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
-    return checks.fact_loss_report(wh.clean_incidents(), wh.located_incidents(), wh.dims())
+    return checks.fact_loss_report(wh.clean_incidents(), wh.located_points(), wh.dims())
 
 
 def area_weather_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,12 +160,12 @@ def area_weather_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def border_incidents(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
-    return checks.border_incidents(wh.clean_incidents(), wh.located_incidents())
+    return checks.border_incidents(wh.clean_incidents(), wh.located_points())
 
 
 def unlocated_incidents_by_force(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
-    return checks.unlocated_incidents_by_force(wh.clean_incidents(), wh.located_incidents())
+    return checks.unlocated_incidents_by_force(wh.clean_incidents(), wh.located_points())
 
 
 def station_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,7 +340,7 @@ def monthly_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
-    return analysis.hotspot_clusters(wh.clean_incidents(), lambda df: df.checkpoint(eager=True))
+    return analysis.hotspot_clusters(wh.clean_incidents())
 
 
 def station_climate_trends(spark: SparkSession, folder: str) -> DataFrame:

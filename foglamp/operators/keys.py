@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foglamp.operators.joins import join_small
+from foglamp.sources.publish import written
+
 
 CHUNK_ROWS = 1 << 22
 
@@ -36,13 +37,8 @@ def position_keys(df: DataFrame, name: str, file_col: str, row_col: str,
     # One row per chunk of the input: small next to the data, ordered globally.
     w = Window.orderBy("_kf", "_kc").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_kf", "_kc", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    # One small write: the size check and the join then read the same offsets.
-    offsets = offsets.checkpoint(eager=True)
-    joined = join_small(
-        keyed, offsets,
-        (F.col(file_col) == F.col("_kf")) & (F.col("_chunk") == F.col("_kc")),
-        max_rows=1 << 20,
-    )
+    offsets = written(offsets)
+    joined = keyed.join(offsets, (F.col(file_col) == F.col("_kf")) & (F.col("_chunk") == F.col("_kc")))
     key = F.col("_off") + F.pmod(F.col(row_col), F.lit(chunk_rows)) + F.lit(1)
     return joined.withColumn(name, key.cast("long")).drop("_chunk", "_kf", "_kc", "_off")
 
@@ -79,7 +75,7 @@ def content_keys(df: DataFrame, name: str, buckets: int | None = None, chunk_row
     totals = b.groupBy("_bucket").agg(F.sum("_copies").alias("_n"))
     w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(F.col("_bucket").alias("_kb"), F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    starts = b.join(F.broadcast(offsets), b["_bucket"] == offsets["_kb"]).select(
+    starts = b.join(offsets, b["_bucket"] == offsets["_kb"]).select(
         *cols, "_copies", (F.col("_off") + F.col("_within")).alias("_start"))
     chunks = starts.select(
         *cols, "_copies", "_start",
@@ -94,14 +90,3 @@ def content_keys(df: DataFrame, name: str, buckets: int | None = None, chunk_row
     ranges = cold.unionByName(hot)
     rows = ranges.select(*cols, "_s", F.explode(F.sequence(F.lit(0), F.col("_len") - 1)).alias("_i"))
     return rows.select(*cols, (F.col("_s") + F.col("_i") + 1).cast("long").alias(name))
-
-
-def surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column] | None = None,
-                  position: tuple[str, str] | None = None) -> DataFrame:
-    """Add keys 1..n: by file position for large file-backed tables, by ``order_by``
-    for small tables, else by content."""
-    if position is not None:
-        return position_keys(df, name, *position)
-    if order_by is not None:
-        return ordered_keys(df, name, order_by, dtype="long")
-    return content_keys(df, name)

@@ -7,7 +7,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foglamp.operators.joins import fits_broadcast
 
 
 def orphan_keys(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
@@ -22,16 +21,13 @@ def orphan_counts(child: DataFrame, parents: dict[str, tuple[DataFrame, str]]) -
     """Orphan counts of several foreign keys of one child table in a single pass.
 
     ``parents`` maps a child key column to (parent table, parent key). Each
-    parent's distinct keys are joined (broadcast when proven small) as a
+    parent's distinct keys are joined as a
     flag, and one aggregate counts non-NULL child keys without a flag.
     Returns (child_key, orphans) rows.
     """
     df = child.select(*parents)
     for i, (col, (parent, pkey)) in enumerate(parents.items()):
         p = parent.select(F.col(pkey).alias(f"_p{i}")).distinct().withColumn(f"_hit{i}", F.lit(True))
-        # The key list is no larger than its parent, whose size check is remembered.
-        if fits_broadcast(parent):
-            p = F.broadcast(p)
         df = df.join(p, F.col(col) == F.col(f"_p{i}"), "left")
     counts = df.agg(*[
         F.count(F.when(F.col(col).isNotNull() & F.col(f"_hit{i}").isNull(), 1)).alias(f"_o{i}")

@@ -68,7 +68,7 @@ def join_population(areas: DataFrame, population: DataFrame, name: str = "la_nam
                     pop_name: str = "area_name", persons: str = "persons") -> DataFrame:
     """Inner join on the trimmed area name; unmatched areas vanish, repeated names repeat areas."""
     pop = population.select(C.trim_spaces(pop_name).alias("_pname"), F.col(persons).alias("population"))
-    return areas.join(F.broadcast(pop), F.col(name) == F.col("_pname")).drop("_pname")
+    return areas.join(pop, F.col(name) == F.col("_pname")).drop("_pname")
 
 
 def join_indicator(areas: DataFrame, indicators: DataFrame, measure: str, domain: str, out: str,
@@ -80,4 +80,4 @@ def join_indicator(areas: DataFrame, indicators: DataFrame, measure: str, domain
     ind = indicators.where(
         (C.trim_spaces("measurement") == F.lit(measure)) & (C.trim_spaces("indices_of_deprivation") == F.lit(domain))
     ).select(C.trim_spaces("feature_code").alias("_icode"), C.plain_number("value").alias(out))
-    return areas.join(F.broadcast(ind), F.col(code) == F.col("_icode"), "left").drop("_icode")
+    return areas.join(ind, F.col(code) == F.col("_icode"), "left").drop("_icode")

@@ -11,8 +11,7 @@ point with every polygon:
    tested exactly against only the edges of their strip.
 3. The located distinct points are joined back to the records.
 
-Both index tables are sized by the boundary data, not by the number of
-points, and are broadcast after a size check.
+Both index tables are sized by the boundary data, not by the number of points.
 """
 
 from __future__ import annotations
@@ -22,12 +21,9 @@ from pyspark.sql import functions as F
 
 from foglamp import rules
 from foglamp.functions import geo
-from foglamp.operators.joins import join_small
 
 STRIP_DEG = 0.05
 CELL_DEG = 0.05
-# Located distinct points up to this count are broadcast back to the records.
-MAX_BROADCAST_POINTS = 10_000_000
 
 
 def boundary_edges(areas: DataFrame, id_col: str = "area_id", geom_col: str = "boundary") -> DataFrame:
@@ -102,9 +98,9 @@ def locate_points(points: DataFrame, cells: DataFrame, strips: DataFrame,
         F.floor(F.col(lat) / F.lit(strip_deg)).alias("_strip"),
     )
     c = cells.select(F.col("cell_x").alias("_cell_x"), F.col("strip").alias("_strip"), "area_id")
-    cand = join_small(p, c, ["_cell_x", "_strip"])
+    cand = p.join(c, ["_cell_x", "_strip"])
     s = strips.select("area_id", F.col("strip").alias("_strip"), "xmin", "xmax", "edges")
-    tested = join_small(cand, s, ["area_id", "_strip"])
+    tested = cand.join(s, ["area_id", "_strip"])
     inside = tested.where(
         (F.col(lon) >= F.col("xmin")) & (F.col(lon) <= F.col("xmax"))
         & geo.contains(F.col("edges"), F.col(lon), F.col(lat))
@@ -115,40 +111,33 @@ def locate_points(points: DataFrame, cells: DataFrame, strips: DataFrame,
 def point_in_area(df: DataFrame, areas: DataFrame, lon: str = "longitude", lat: str = "latitude",
                   id_col: str = "area_id", geom_col: str = "boundary",
                   strip_deg: float = STRIP_DEG, cell_deg: float = CELL_DEG,
-                  how: str = "inner", index: tuple[DataFrame, DataFrame] | None = None,
-                  max_broadcast_points: int = MAX_BROADCAST_POINTS) -> DataFrame:
+                  how: str = "inner", index: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Spatial join: each row of ``df`` with every area containing or touching its point.
 
     Only the distinct locations are tested; the located locations are joined
-    back to ``df``: broadcast when there are at most ``max_broadcast_points``
-    (about 30 bytes each), so the records are never shuffled; beyond that a
-    shuffle join, where adaptive execution splits hot locations. A point on a
+    back to ``df``, where adaptive execution splits hot locations. A point on a
     shared border gives one row per touching area. ``how='left'`` keeps rows
     that lie in no area, with a NULL ``area_id``. ``index`` may pass a
     prebuilt ``polygon_index`` of ``areas`` with the same strip and cell sizes.
     """
     cells, strips = index or polygon_index(areas, id_col, geom_col, strip_deg, cell_deg)
     distinct_points = df.select(lon, lat).where(F.col(lon).isNotNull() & F.col(lat).isNotNull()).distinct()
-    # Written to the checkpoint folder once: its size check and the join read the same result.
-    located = locate_points(distinct_points, cells, strips, lon, lat, strip_deg, cell_deg).checkpoint(eager=True)
-    return join_small(df, located, [lon, lat], how=how, max_rows=max_broadcast_points)
+    located = locate_points(distinct_points, cells, strips, lon, lat, strip_deg, cell_deg)
+    return df.join(located, [lon, lat], how=how)
 
 
 def area_point_distances(areas: DataFrame, points: DataFrame, lon: str = "longitude", lat: str = "latitude",
                          id_col: str = "area_id", geom_col: str = "boundary",
-                         radius: float = rules.EARTH_RADIUS_M, max_points: int = 100_000) -> DataFrame:
+                         radius: float = rules.EARTH_RADIUS_M) -> DataFrame:
     """Distance in metres from every point to every area: 0 inside or on it.
 
-    The output is the full area x point product, so it is meant for
-    reference-sized point sets such as weather stations; the point side is
-    broadcast and its size is checked.
+    The output is the full area x point product, which suits point sets such as
+    weather stations.
     """
-    if points.limit(max_points + 1).count() > max_points:
-        raise ValueError(f"more than {max_points} points: use point_in_area for large point sets")
     edges = area_edge_arrays(areas, id_col, geom_col)
     vec = geo.unit_vector(F.col(lon), F.col(lat))
     pts = points.select("*", vec[0].alias("_ux"), vec[1].alias("_uy"), vec[2].alias("_uz"))
-    pairs = edges.crossJoin(F.broadcast(pts))
+    pairs = edges.crossJoin(pts)
     p = (F.col("_ux"), F.col("_uy"), F.col("_uz"))
     return pairs.select(
         "area_id", *points.columns,
@@ -173,5 +162,5 @@ def area_km2(areas: DataFrame, id_col: str = "area_id", geom_col: str = "boundar
 
 
 def attach_geometry(df: DataFrame, areas: DataFrame, id_col: str = "area_id", geom_col: str = "boundary") -> DataFrame:
-    """Join each row's area polygon back after aggregating (areas are broadcast after a size check)."""
-    return join_small(df, areas.select(F.col(id_col).alias("area_id"), geom_col), "area_id", how="left")
+    """Join each row's area polygon back after aggregating."""
+    return df.join(areas.select(F.col(id_col).alias("area_id"), geom_col), "area_id", how="left")

@@ -39,21 +39,3 @@ def correlation(a: Column, b: Column) -> Column:
     ok = (F.count(aa) >= 2) & varies(aa) & varies(bb)
     r = F.try_divide(F.covar_pop(aa, bb), F.stddev_pop(aa) * F.stddev_pop(bb))
     return F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
-
-
-def ols_moments(df: DataFrame, keys: Sequence[str], y: str, xs: Sequence[str]) -> DataFrame:
-    """Per group, the sums needed for least squares with an intercept.
-
-    Returns ``n``, ``s_<i>`` (sum of regressor i, with i=0 the constant) and
-    ``s_<i>_<j>`` plus ``sy_<i>``; the normal equations are solved from these
-    small per-group sums, so no group's rows are ever collected.
-    """
-    cols = ["_one"] + list(xs)
-    complete = df.where(F.col(y).isNotNull() & F.expr(" AND ".join(f"`{x}` IS NOT NULL" for x in xs)))
-    complete = complete.withColumn("_one", F.lit(1.0))
-    aggs = [F.count(F.lit(1)).alias("rows_used")]
-    for i, a in enumerate(cols):
-        aggs.append(F.sum(F.col(a) * F.col(y)).alias(f"sy_{i}"))
-        for j in range(i, len(cols)):
-            aggs.append(F.sum(F.col(a) * F.col(cols[j])).alias(f"s_{i}_{j}"))
-    return complete.groupBy(*keys).agg(*aggs)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from foglamp.functions import cleansing as C
 from foglamp.functions import geo
 from foglamp.operators import stats
-from foglamp.operators.joins import join_small
+from foglamp.operators.graph import components
+from foglamp.sources.publish import written
 from foglamp.plans import marts
 
 
@@ -83,10 +84,10 @@ def year_over_year_change(pairs: DataFrame, dims: dict[str, DataFrame]) -> DataF
 
 def incident_rate_per_1000(pairs: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Located incidents per 1,000 residents per dim_area row and year."""
-    rows = join_small(pairs, dims["date"].select("date_id", "year"), "date_id")
+    rows = pairs.join(dims["date"].select("date_id", "year"), "date_id")
     g = rows.groupBy("area_id", "year").agg(F.count(F.lit(1)).alias("incidents"))
     a = dims["area"].select("area_id", "la_name", "population")
-    j = join_small(g, a, "area_id")
+    j = g.join(a, "area_id")
     rate = F.when(F.col("population") > 0, F.col("incidents") * 1000 / F.col("population"))
     return j.select("area_id", "la_name", "population", "year", "incidents", rate.alias("rate_per_1000"))
 
@@ -100,7 +101,7 @@ def top_areas_by_rate(pairs: DataFrame, dims: dict[str, DataFrame], k: int = 10)
     rows = marts.star_rows(pairs, dims)
     g = rows.groupBy("area_id", "crime_type", "year").agg(F.count(F.lit(1)).alias("incidents"))
     a = dims["area"].where(F.col("population") > 0).select("area_id", "population")
-    j = join_small(g, a, "area_id").withColumn("rate", F.col("incidents") * 1000 / F.col("population"))
+    j = g.join(a, "area_id").withColumn("rate", F.col("incidents") * 1000 / F.col("population"))
     w = Window.partitionBy("crime_type", "year").orderBy(F.desc("rate"), "area_id", "population")
     ranked = j.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("crime_type", "year", "rank", "area_id", "population", "incidents", "rate")
@@ -227,7 +228,7 @@ def flood_radius_incidents(incidents: DataFrame, floods: DataFrame, radius_km: f
     ev = floods.select("event_id", F.col("year").alias("_ey"), F.col("month").alias("_em"),
                        F.col("longitude").alias("_elon"), F.col("latitude").alias("_elat"))
     pts = incidents.where(F.col("longitude").isNotNull())
-    j = join_small(pts, ev, (F.col("year") == F.col("_ey")) & (F.col("month") == F.col("_em")))
+    j = pts.join(ev, (F.col("year") == F.col("_ey")) & (F.col("month") == F.col("_em")))
     d = geo.great_circle_m(F.col("_elon"), F.col("_elat"), F.col("longitude"), F.col("latitude"))
     j = j.withColumn("distance_m", d).where(F.col("distance_m") <= F.lit(radius_km * 1000.0))
     return j.select("event_id", "crime_key", "crime_type", "distance_m")
@@ -239,18 +240,18 @@ def flood_impact_comparison(incidents: DataFrame, floods: DataFrame, dates: Data
     ev = floods.select("event_id", F.col("year").alias("_ey"), F.col("month").alias("_em"),
                        F.col("longitude").alias("_elon"), F.col("latitude").alias("_elat"))
     pts = incidents.where(F.col("longitude").isNotNull()).join(
-        F.broadcast(dates.select("year", "month")), ["year", "month"], "left_semi")
-    j = join_small(pts, ev, F.col("month") == F.col("_em"))
+        dates.select("year", "month"), ["year", "month"], "left_semi")
+    j = pts.join(ev, F.col("month") == F.col("_em"))
     d = geo.great_circle_m(F.col("_elon"), F.col("_elat"), F.col("longitude"), F.col("latitude"))
     near = j.where(d <= F.lit(radius_km * 1000.0))
     per_year = near.groupBy("event_id", "_ey", "crime_type", "year").agg(F.count(F.lit(1)).alias("_c"))
     years_with_month = dates.groupBy(F.col("month").alias("_em")).agg(F.countDistinct("year").alias("_years"))
-    ev_years = ev.join(F.broadcast(years_with_month), "_em").select("event_id", "_years")
+    ev_years = ev.join(years_with_month, "_em").select("event_id", "_years")
     g = per_year.groupBy("event_id", "_ey", "crime_type").agg(
         F.sum(F.when(F.col("year") == F.col("_ey"), F.col("_c")).otherwise(0)).alias("event_count"),
         F.sum(F.when(F.col("year") != F.col("_ey"), F.col("_c")).otherwise(0)).alias("_other_sum"),
     )
-    g = g.join(F.broadcast(ev_years), "event_id")
+    g = g.join(ev_years, "event_id")
     other_years = (F.col("_years") - 1).cast("int")
     other_mean = F.when(other_years > 0, F.col("_other_sum") / other_years).otherwise(F.lit(0.0))
     g = g.withColumn("other_years", other_years).withColumn("other_mean", other_mean)
@@ -265,7 +266,7 @@ def active_station_area_weather(distances: DataFrame, weather: DataFrame, dates:
     Stations, areas and months are reference data, so the (area, active
     station, month) table is bounded by their product, not by incident volume.
     """
-    months = weather.join(F.broadcast(dates.select("year", "month")), ["year", "month"], "left_semi")
+    months = weather.join(dates.select("year", "month"), ["year", "month"], "left_semi")
     active = months.select("station", "longitude", "latitude", "year", "month").distinct()
     cand = distances.join(active, ["station", "longitude", "latitude"])
     w = Window.partitionBy("area_id", "year", "month")
@@ -282,81 +283,74 @@ def active_station_area_weather(distances: DataFrame, weather: DataFrame, dates:
 
 
 def monthly_count_forecast(monthly: DataFrame, area_weather: DataFrame, dates: DataFrame,
-                           train_until_year: int | None = None) -> DataFrame:
+                           train_until_year: int | None = None, prior_months: float = 24.0) -> DataFrame:
     """Forecast each calendar month of the next year per (area, category).
 
-    The level is the (area, category)'s mean monthly count. The weather enters
-    through a temperature response pooled over all areas of the category: the
-    least-squares slope of count / level on the month's temperature anomaly
-    (temperature minus the area-category mean). The forecast for a calendar
-    month is level x (1 + slope x expected anomaly), where the expected
-    temperature is the area's mean for that calendar month over past years;
-    negative forecasts are raised to 0. With ``train_until_year`` only months
-    up to that year are used and the forecast is for the year after it, so the
-    forecast can be scored on a held-out year.
+    The level is the mean count over all past calendar months, empty ones
+    included. Most areas have few incidents of a category, so the level is
+    drawn towards what the area's and the category's totals suggest, with the
+    weight of ``prior_months`` months. It then follows the category's latest
+    year and its response to temperature: the slope, pooled over all areas, of
+    a month's count relative to the level on its temperature anomaly. Expected
+    temperatures are the area's means by calendar month. Every area and
+    category of the past gets a row per month. With ``train_until_year`` only
+    months up to that year are used, so the year after it can be scored.
     """
-    if train_until_year is not None:
-        monthly = monthly.where(F.col("year") <= train_until_year)
-        area_weather = area_weather.join(
-            F.broadcast(dates.where(F.col("year") <= train_until_year).select("date_id")), "date_id", "left_semi")
-    next_year = (train_until_year if train_until_year is not None else monthly.agg(F.max("year")).first()[0]) + 1
-    w = Window.partitionBy("area_id", "crime_type")
-    rows = monthly.select(
-        "area_id", "crime_type", "n", "average_temp",
-        F.avg("n").over(w).alias("_level"), F.avg("average_temp").over(w).alias("_mean_t"))
-    rows = rows.withColumn("_ratio", F.col("n") / F.col("_level")).withColumn(
-        "_anom", F.col("average_temp") - F.col("_mean_t"))
-    response = rows.groupBy("crime_type").agg(stats.slope_pairwise(F.col("_ratio"), F.col("_anom")).alias("_b"))
-    levels = rows.groupBy("area_id", "crime_type").agg(F.first("_level").alias("_level"),
-                                                       F.first("_mean_t").alias("_mean_t"))
-    clim = join_small(area_weather, dates.select("date_id", "month"), "date_id").groupBy("area_id", "month").agg(
-        F.avg("average_temp").alias("expected_temp"))
-    j = levels.join(F.broadcast(response), "crime_type").join(clim, "area_id")
-    adj = F.coalesce(F.col("_b") * (F.col("expected_temp") - F.col("_mean_t")), F.lit(0.0))
-    pred = F.col("_level") * (F.lit(1.0) + adj)
-    return j.select("area_id", "crime_type", F.lit(next_year).alias("year"), "month",
-                    "expected_temp", F.greatest(pred, F.lit(0.0)).alias("forecast_n"))
-
-
-def hotspot_clusters(incidents: DataFrame, checkpoint: callable, cell_deg: float = 0.01,
-                     min_incidents: int = 5, max_rounds: int = 200) -> DataFrame:
+    last = train_until_year if train_until_year is not None else monthly.agg(F.max("year")).first()[0]
+    past = dates.where(F.col("year") <= last).select("date_id", "year", "month").dropDuplicates(["year", "month"])
+    monthly = monthly.where(F.col("year") <= last)
+    months = past.agg(F.count(F.lit(1)).alias("_months"), F.count_if(F.col("year") == last).alias("_latest"))
+    groups = monthly.groupBy("area_id", "crime_type").agg(F.sum("n").alias("_n"))
+    areas = groups.groupBy("area_id").agg(F.sum("_n").alias("_area_n"))
+    kinds = monthly.groupBy("crime_type").agg(
+        F.sum("n").alias("_kind_n"), F.sum(F.when(F.col("year") == last, F.col("n")).otherwise(0.0)).alias("_latest_n"))
+    total = kinds.agg(F.sum("_kind_n").alias("_all_n"))
+    grid = areas.join(kinds).join(total).join(months).join(groups, ["area_id", "crime_type"], "left")
+    usual = F.col("_area_n") * F.col("_kind_n") / F.col("_all_n") / F.col("_months")
+    level = (F.coalesce("_n", F.lit(0.0)) + prior_months * usual) / (F.col("_months") + prior_months)
+    growth = F.try_divide(F.col("_latest_n") / F.col("_latest"), F.col("_kind_n") / F.col("_months"))
+    levels = grid.select("area_id", "crime_type", level.alias("_level"), F.coalesce(growth, F.lit(1.0)).alias("_growth"))
+    weather = area_weather.join(past, "date_id").select("area_id", "year", "month", "average_temp")
+    normal = weather.groupBy("area_id").agg(F.avg("average_temp").alias("_mean_t"))
+    expected = weather.groupBy("area_id", "month").agg(F.avg("average_temp").alias("expected_temp"))
+    # Counts and anomalies by category and month of the calendar: the response needs no row per area.
+    warmth = weather.join(normal, "area_id").groupBy("year", "month").agg(
+        F.avg(F.col("average_temp") - F.col("_mean_t")).alias("_anomaly"))
+    by_month = kinds.join(warmth).join(monthly.groupBy("crime_type", "year", "month").agg(F.sum("n").alias("_month_n")),
+                                       ["crime_type", "year", "month"], "left")
+    count = F.coalesce("_month_n", F.lit(0.0))
+    share = F.try_divide(count, F.avg(count).over(Window.partitionBy("crime_type", "year")))
+    response = by_month.select("crime_type", "_anomaly", share.alias("_share")).groupBy("crime_type").agg(
+        stats.slope_pairwise(F.col("_share"), F.col("_anomaly")).alias("_slope"))
+    j = levels.join(response, "crime_type").join(normal, "area_id").join(expected, "area_id")
+    warm = F.coalesce(F.col("_slope") * (F.col("expected_temp") - F.col("_mean_t")), F.lit(0.0))
+    return j.select("area_id", "crime_type", F.lit(last + 1).alias("year"), "month", "expected_temp",
+                    F.greatest(F.col("_level") * F.col("_growth") * (1 + warm), F.lit(0.0)).alias("forecast_n"))
+
+
+def hotspot_clusters(incidents: DataFrame, cell_deg: float = 0.01, min_incidents: int = 5) -> DataFrame:
     """Spatial hotspot clusters per force: connected groups of dense grid cells.
 
     Incidents are counted per (force, grid cell); cells with at least
-    ``min_incidents`` are dense. Dense cells that touch (8-neighbourhood) form
-    one cluster, found by iterative minimum-label propagation: each round,
-    every cell takes the smallest label among itself and its dense
-    neighbours, until no label changes. ``checkpoint`` cuts each round's
-    lineage. Returns one row per cluster with its size, centre and extent.
+    ``min_incidents`` are dense. Dense cells that touch, also at a corner, form
+    one cluster. Returns one row per cluster with its size, centre and extent.
     """
-    pts = incidents.where(F.col("longitude").isNotNull()).select(
-        F.coalesce(F.col("falls_within"), F.lit("\u0000")).alias("_force"), F.col("falls_within"),
-        F.floor(F.col("longitude") / cell_deg).alias("cx"), F.floor(F.col("latitude") / cell_deg).alias("cy"),
-        "longitude", "latitude")
-    cells = pts.groupBy("_force", "cx", "cy").agg(
+    force = F.coalesce(F.col("falls_within"), F.lit("\u0000"))
+    cell = F.struct(force.alias("force"), F.floor(F.col("longitude") / cell_deg).alias("cx"),
+                    F.floor(F.col("latitude") / cell_deg).alias("cy"))
+    cells = incidents.where(F.col("longitude").isNotNull()).groupBy(cell.alias("cell")).agg(
         F.first("falls_within", ignorenulls=True).alias("falls_within"),
         F.count(F.lit(1)).alias("incidents"), F.sum("longitude").alias("_slon"), F.sum("latitude").alias("_slat"),
         F.min("longitude").alias("min_lon"), F.max("longitude").alias("max_lon"),
         F.min("latitude").alias("min_lat"), F.max("latitude").alias("max_lat"))
-    dense = cells.where(F.col("incidents") >= min_incidents)
-    dense = checkpoint(dense.withColumn("label", F.struct("cx", "cy")))
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    labels = dense.select("_force", "cx", "cy", "label")
-    for _ in range(max_rounds):
-        spread = labels.select("_force", F.explode(offsets).alias("o"), "cx", "cy", "label").select(
-            "_force", (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy"), "label")
-        best = spread.groupBy("_force", "cx", "cy").agg(F.min("label").alias("_new"))
-        nxt = labels.join(best, ["_force", "cx", "cy"], "left").select(
-            "_force", "cx", "cy", F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label"),
-            (F.col("_new") < F.col("label")).alias("_changed"))
-        nxt = checkpoint(nxt)
-        changed = nxt.where("_changed").limit(1).count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
-            break
-    j = dense.drop("label").join(labels, ["_force", "cx", "cy"])
-    g = j.groupBy("_force", "label").agg(
+    dense = written(cells.where(F.col("incidents") >= min_incidents))
+    # Half of the eight neighbours: the others see the same pair from their side.
+    beside = F.array(*[F.struct(F.col("cell.force").alias("force"), (F.col("cell.cx") + dx).alias("cx"),
+                                (F.col("cell.cy") + dy).alias("cy")) for dx, dy in ((0, 1), (1, -1), (1, 0), (1, 1))])
+    pairs = dense.select(F.col("cell").alias("a"), F.explode(beside).alias("b")).join(
+        dense.select(F.col("cell").alias("b")), "b", "left_semi")
+    clusters = components(pairs).withColumnRenamed("node", "cell")
+    g = dense.join(clusters, "cell", "left").groupBy(F.coalesce("component", "cell").alias("label")).agg(
         F.first("falls_within", ignorenulls=True).alias("falls_within"),
         F.count(F.lit(1)).alias("cells"), F.sum("incidents").alias("incidents"),
         (F.sum("_slon") / F.sum("incidents")).alias("centre_lon"),
@@ -373,21 +367,25 @@ FLOOD_RADIUS_KM = 10.0
 def station_climate_trends(readings: DataFrame) -> DataFrame:
     """Per station, the long-run trend of yearly mean temperature and rainfall.
 
-    Uses every reading with both temperatures over the station's whole record
-    (not only recent years): yearly means of (tmax + tmin) / 2 and yearly
-    rainfall totals over months with a reading, then least-squares slopes per
-    decade over the years.
+    Uses the whole record, not only recent years. Repeated readings count once.
+    A year counts for a measure only when all twelve months have it, so gaps
+    shift no yearly value; temperature and rainfall are judged apart. Slopes
+    are least squares per decade over those years.
     """
-    tmax, tmin = C.plain_number("tmax"), C.plain_number("tmin")
-    r = readings.select("station", F.col("yyyy").alias("year"), ((tmax + tmin) / 2).alias("t"),
+    r = readings.select("station", F.col("yyyy").alias("year"), F.col("mm").alias("month"),
+                        ((C.plain_number("tmax") + C.plain_number("tmin")) / 2).alias("t"),
                         C.plain_number("rain").alias("rain"))
-    yearly = r.where(F.col("t").isNotNull()).groupBy("station", "year").agg(
-        F.avg("t").alias("mean_temp"), F.sum("rain").alias("rainfall"), F.count(F.lit(1)).alias("months"))
-    return yearly.groupBy("station").agg(
+    months = r.groupBy("station", "year", "month").agg(F.max("t").alias("t"), F.max("rain").alias("rain"))
+    full = lambda c, value: F.when(F.count(c) == 12, value)
+    yearly = months.groupBy("station", "year").agg(
+        full("t", F.avg("t")).alias("mean_temp"), full("rain", F.sum("rain")).alias("rainfall"))
+    year = F.col("year").cast("double")
+    known = yearly.where(F.col("mean_temp").isNotNull() | F.col("rainfall").isNotNull())
+    return known.groupBy("station").agg(
         F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count(F.lit(1)).alias("years"),
         F.avg("mean_temp").alias("mean_temp"),
-        (stats.slope_pairwise(F.col("mean_temp"), F.col("year").cast("double")) * 10).alias("temp_trend_per_decade"),
-        (stats.slope_pairwise(F.col("rainfall"), F.col("year").cast("double")) * 10).alias("rain_trend_per_decade"),
+        (stats.slope_pairwise(F.col("mean_temp"), year) * 10).alias("temp_trend_per_decade"),
+        (stats.slope_pairwise(F.col("rainfall"), year) * 10).alias("rain_trend_per_decade"),
     )
 
 

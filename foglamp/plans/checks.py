@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from foglamp import schemas
 from foglamp.functions import cleansing as C
 from foglamp.operators import quality
-from foglamp.operators.joins import join_small
 
 
 FACT_PARENTS = (
@@ -71,7 +70,7 @@ def fact_loss_report(incidents: DataFrame, located: DataFrame, dims: dict[str, D
     the area).
     """
     cal = dims["date"].groupBy("year", "month").agg(F.count(F.lit(1)).alias("_dm"))
-    inc = join_small(incidents, cal, ["year", "month"], how="left")
+    inc = incidents.join(cal, ["year", "month"], how="left")
     labelled = (F.col("_dm").isNotNull() & F.col("reported_by").isNotNull()
                 & F.col("falls_within").isNotNull() & F.col("crime_type").isNotNull())
     first = inc.agg(
@@ -84,11 +83,11 @@ def fact_loss_report(incidents: DataFrame, located: DataFrame, dims: dict[str, D
     per_point = inc.where(labelled & F.col("longitude").isNotNull()).groupBy(
         "longitude", "latitude", "year", "month").agg(F.count(F.lit(1)).alias("_n"))
     mult = dims["area"].groupBy("area_id").agg(F.count(F.lit(1)).alias("_mult"))
-    pts = join_small(located_points(located), mult, "area_id")
+    pts = located_points(located).join(mult, "area_id")
     aw = dims["area_weather"].select("area_id", "date_id", F.lit(True).alias("_w"))
-    j = join_small(per_point, pts, ["longitude", "latitude"])
-    j = join_small(j, dims["date"].select("year", "month", "date_id"), ["year", "month"])
-    j = join_small(j, aw, ["area_id", "date_id"], how="left")
+    j = per_point.join(pts, ["longitude", "latitude"])
+    j = j.join(dims["date"].select("year", "month", "date_id"), ["year", "month"])
+    j = j.join(aw, ["area_id", "date_id"], how="left")
     per = j.groupBy("longitude", "latitude", "year", "month", "_n").agg(
         F.sum("_mult").alias("_rows_loc"),
         F.coalesce(F.sum(F.when(F.col("_w"), F.col("_mult"))), F.lit(0)).alias("_rows_w"))
@@ -122,7 +121,7 @@ def area_weather_gaps(incidents_located: DataFrame, dims: dict[str, DataFrame])
     months = dims["date"].count()
     areas = dims["area"].select("area_id").distinct()
     grid = areas.select("area_id", F.explode(F.sequence(F.lit(1), F.lit(months))).alias("date_id"))
-    grid = grid.join(F.broadcast(dims["date"].select("date_id", "year", "month")), "date_id")
+    grid = grid.join(dims["date"].select("date_id", "year", "month"), "date_id")
     gaps = grid.join(dims["area_weather"].select("area_id", "date_id"), ["area_id", "date_id"], "left_anti")
     counts = incidents_located.groupBy("area_id", "year", "month").agg(
         F.count(F.lit(1)).alias("located_incidents"))
@@ -140,8 +139,7 @@ def border_points(located: DataFrame) -> DataFrame:
 
 def border_incidents(incidents: DataFrame, located: DataFrame) -> DataFrame:
     """Incidents whose point is in two or more areas, with the sorted area ids."""
-    j = join_small(incidents.select("crime_key", "longitude", "latitude"), border_points(located),
-                   ["longitude", "latitude"])
+    j = incidents.select("crime_key", "longitude", "latitude").join(border_points(located), ["longitude", "latitude"])
     return j.select("crime_key", "longitude", "latitude", "area_ids", F.size("area_ids").alias("area_count"))
 
 
@@ -149,7 +147,7 @@ def unlocated_incidents_by_force(incidents: DataFrame, located: DataFrame) -> Da
     """Per force: incidents, without a point, with a point in no area, and located."""
     hit = located_points(located).select("longitude", "latitude").distinct().withColumn("_hit", F.lit(True))
     per = incidents.groupBy("falls_within", "longitude", "latitude").agg(F.count(F.lit(1)).alias("_n"))
-    j = join_small(per, hit, ["longitude", "latitude"], how="left")
+    j = per.join(hit, ["longitude", "latitude"], how="left")
     return j.groupBy("falls_within").agg(
         F.sum("_n").alias("incidents"),
         F.coalesce(F.sum(F.when(F.col("longitude").isNull(), F.col("_n"))), F.lit(0)).alias("no_point"),
@@ -171,8 +169,8 @@ def bridge_vs_spatial_comparison(incidents: DataFrame, located: DataFrame, bridg
     b = bridge_codes.groupBy(F.col("_code").alias("lsoa_code")).agg(F.collect_set("area_id").alias("_b"))
     per = incidents.groupBy("falls_within", "longitude", "latitude", "lsoa_code").agg(
         F.count(F.lit(1)).alias("_n"))
-    j = join_small(per, s, ["longitude", "latitude"], how="left")
-    j = join_small(j, b, "lsoa_code", how="left")
+    j = per.join(s, ["longitude", "latitude"], how="left")
+    j = j.join(b, "lsoa_code", how="left")
     has_s, has_b = F.col("_s").isNotNull(), F.col("_b").isNotNull()
     agree = has_s & has_b & F.arrays_overlap(F.col("_s"), F.col("_b"))
 
@@ -192,7 +190,7 @@ def station_coverage_report(readings: DataFrame, weather: DataFrame, dates: Data
     ym = F.col("year") * 100 + F.col("month")
     span = weather.groupBy("station").agg(F.min(ym).alias("_first"), F.max(ym).alias("_last"))
     months = weather.select("station", "year", "month").distinct().join(
-        F.broadcast(dates.select("year", "month")), ["year", "month"])
+        dates.select("year", "month"), ["year", "month"])
     covered = months.groupBy("station").agg(F.count(F.lit(1)).alias("calendar_months_covered"))
     total = dates.count()
     j = stations.join(span, "station", "left").join(covered, "station", "left")

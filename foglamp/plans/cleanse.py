@@ -111,14 +111,13 @@ def reading_quarantine(readings: DataFrame) -> DataFrame:
         F.size("bad_measures") > 0)
 
 
-def incident_quarantine(raw: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Raw incident rows failing a validation rule, with the sorted reasons.
+def validated_incidents(raw: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every raw incident row with the sorted reasons why it fails validation, if any.
 
     Checks: bad_month, outside_calendar, no_point, no_force, unknown_category.
-    The calendar is a bounded table of months and is broadcast.
     """
-    cal = F.broadcast(calendar.select(F.col("year").alias("_cy"), F.col("month").alias("_cm"),
-                                      F.lit(True).alias("_in_cal")).distinct())
+    cal = calendar.select(F.col("year").alias("_cy"), F.col("month").alias("_cm"),
+                                      F.lit(True).alias("_in_cal")).distinct()
     cleaned = raw.select(*[F.col(c) for c in schemas.INCIDENT_REPORTS.fieldNames()],
                          *[c.alias("_" + n) for c, n in zip(incident_columns(raw),
                                                           ["year", "month", "rb", "fw", "lon", "lat",
@@ -134,8 +133,7 @@ def incident_quarantine(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     ]
     reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
                        lambda x: x.isNotNull())
-    return j.select(*schemas.INCIDENT_REPORTS.fieldNames(), reasons.alias("reasons")).where(
-        F.size("reasons") > 0)
+    return j.select(*schemas.INCIDENT_REPORTS.fieldNames(), reasons.alias("reasons"))
 
 
 def category_fold_audit(raw: DataFrame) -> DataFrame:

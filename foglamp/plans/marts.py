@@ -13,26 +13,20 @@ from pyspark.sql import functions as F
 from foglamp import rules
 from foglamp.operators import spatial, stats
 from foglamp.operators.relational import period_slice
-from foglamp.operators.joins import join_small
 
 WEATHER = ("average_temp", "air_frost_days", "hours_of_sun", "rainfall")
 SLOPES = {"slope_temp": "average_temp", "slope_frost": "air_frost_days",
           "slope_sun": "hours_of_sun", "slope_rain": "rainfall"}
 
 
-def star_join(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The fact joined to the date, category and area-weather dimensions (broadcast)."""
-    return star_rows(fact, dims)
-
-
 def star_rows(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Fact rows with year, month, season, category label and the area weather values."""
     d = dims["date"].select("date_id", "year", "month", "season")
     c = dims["crime_type"].select("crime_type_id", "crime_type", "severity", "is_stealing")
     w = dims["area_weather"].select("weather_id", *WEATHER)
-    df = join_small(fact, d, "date_id")
-    df = join_small(df, c, "crime_type_id")
-    return join_small(df, w, "weather_id")
+    df = fact.join(d, "date_id")
+    df = df.join(c, "crime_type_id")
+    return df.join(w, "weather_id")
 
 
 def exploration_summary(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -110,7 +104,7 @@ def grouped_slopes(normalised: DataFrame, pairwise: bool = False) -> DataFrame:
 def attach_area(df: DataFrame, area_dim: DataFrame) -> DataFrame:
     """Join the area attributes last, after aggregating, one row per dim_area row."""
     a = area_dim.select("area_id", "la_name", "population", "deprivation_rating")
-    return join_small(df, a, "area_id")
+    return df.join(a, "area_id")
 
 
 MAP_COLUMNS = ("area_id", "la_name", "population", "deprivation_rating", "crime_type",
@@ -126,14 +120,14 @@ def gradient_map(monthly: DataFrame, area_dim: DataFrame, pairwise: bool = False
 def population_density(gradients: DataFrame, areas: DataFrame) -> DataFrame:
     """Every map row plus people per square kilometre of its area."""
     km2 = spatial.area_km2(areas.select("area_id", "boundary"))
-    j = join_small(gradients, km2, "area_id", how="left")
+    j = gradients.join(km2, "area_id", how="left")
     return j.select(*MAP_COLUMNS, F.try_divide(F.col("population"), F.col("area_km2")).alias("pop_density"))
 
 
 def gradient_series(monthly: DataFrame, area_dim: DataFrame, dates: DataFrame) -> DataFrame:
     """Normalised monthly counts with weather, season and area facts, for trend graphs."""
     n = normalise_counts(monthly)
-    n = join_small(n, dates.select("year", "month", "season"), ["year", "month"], how="left")
+    n = n.join(dates.select("year", "month", "season"), ["year", "month"], how="left")
     return attach_area(n, area_dim).select(
         "area_id", "la_name", "population", "deprivation_rating", "crime_type", "year", "month",
         "season", "normalised", *WEATHER)
@@ -143,6 +137,6 @@ def event_month_incidents(fact: DataFrame, dims: dict[str, DataFrame],
                           year: int = rules.FLOOD_MAP_MONTH[0], month: int = rules.FLOOD_MAP_MONTH[1]) -> DataFrame:
     """All fact rows of one month as points with their category."""
     d = period_slice(dims["date"], year, month).select("date_id")
-    f = fact.join(F.broadcast(d), "date_id")
+    f = fact.join(d, "date_id")
     c = dims["crime_type"].select("crime_type_id", "crime_type")
-    return join_small(f, c, "crime_type_id").select("latitude", "longitude", "crime_type")
+    return f.join(c, "crime_type_id").select("latitude", "longitude", "crime_type")

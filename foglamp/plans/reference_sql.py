@@ -620,10 +620,15 @@ GROUP BY ch.area_id, ch.year, ch.month"""
 
 STATION_CLIMATE_TRENDS = f"""
 WITH r AS (
-  SELECT station, yyyy AS year, ({_num('tmax')} + {_num('tmin')}) / 2 AS t, {_num('rain')} AS rain
-  FROM station_readings
+  SELECT station, yyyy AS year, mm, max(({_num('tmax')} + {_num('tmin')}) / 2) AS t, max({_num('rain')}) AS rain
+  FROM station_readings GROUP BY ALL
 ),
-y AS (SELECT station, year, avg(t) AS mean_temp, sum(rain) AS rainfall FROM r WHERE t IS NOT NULL GROUP BY ALL)
+a AS (
+  SELECT station, year, CASE WHEN count(t) = 12 THEN avg(t) END AS mean_temp,
+    CASE WHEN count(rain) = 12 THEN sum(rain) END AS rainfall
+  FROM r GROUP BY ALL
+),
+y AS (SELECT * FROM a WHERE mean_temp IS NOT NULL OR rainfall IS NOT NULL)
 SELECT station, min(year) AS first_year, max(year) AS last_year, count(*) AS years, avg(mean_temp) AS mean_temp,
   CASE WHEN min(CASE WHEN mean_temp IS NOT NULL THEN year END) < max(CASE WHEN mean_temp IS NOT NULL THEN year END)
     THEN regr_slope(mean_temp, year) * 10 END AS temp_trend_per_decade,

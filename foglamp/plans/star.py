@@ -15,7 +15,6 @@ from foglamp import rules
 from foglamp.functions import cleansing as C
 from foglamp.operators import keys, spatial
 from foglamp.operators import relational as R
-from foglamp.operators.joins import join_small
 
 LABEL_DIMENSIONS = {
     "outcome": "outcome_id",
@@ -107,14 +106,14 @@ def station_area_assignment(distances: DataFrame) -> DataFrame:
 def join_calendar(df: DataFrame, dates: DataFrame, year: str = "year", month: str = "month") -> DataFrame:
     """Inner join with the month dimension: adds date_id, drops rows outside the calendar."""
     d = dates.select(F.col("year").alias("_dy"), F.col("month").alias("_dm"), "date_id")
-    return join_small(df, d, (F.col(year) == F.col("_dy")) & (F.col(month) == F.col("_dm"))).drop("_dy", "_dm")
+    return df.join(d, (F.col(year) == F.col("_dy")) & (F.col(month) == F.col("_dm"))).drop("_dy", "_dm")
 
 
 def area_month_means(weather: DataFrame, assignment: DataFrame) -> DataFrame:
     """NULL-skipping means of the five measures per area and month over assigned stations."""
     st = assignment.select("area_id", "station", F.col("longitude").alias("_lon"), F.col("latitude").alias("_lat"))
     joined = weather.join(
-        F.broadcast(st),
+        st,
         (weather["station"] == st["station"]) & (F.col("longitude") == F.col("_lon"))
         & (F.col("latitude") == F.col("_lat")),
     )
@@ -144,14 +143,14 @@ def lookup_keys(df: DataFrame, dims: dict[str, DataFrame],
     for label in labels:
         key = LABEL_DIMENSIONS[label]
         d = dims[label].select(F.col(label).alias("_l"), key)
-        df = join_small(df, d, F.col(label) == F.col("_l")).drop("_l")
+        df = df.join(d, F.col(label) == F.col("_l")).drop("_l")
     return df
 
 
 def lookup_optional(df: DataFrame, dim: DataFrame, on: str, key: str) -> DataFrame:
     """Left join from label to key with ``==`` (not NULL-safe): a NULL label gets a NULL key."""
     d = dim.select(F.col(on).alias("_l"), key)
-    return join_small(df, d, F.col(on) == F.col("_l"), how="left").drop("_l")
+    return df.join(d, F.col(on) == F.col("_l"), how="left").drop("_l")
 
 
 def resolve_labels(incidents: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -163,7 +162,7 @@ def resolve_labels(incidents: DataFrame, dims: dict[str, DataFrame]) -> DataFram
 def attach_area_weather(df: DataFrame, area_weather: DataFrame) -> DataFrame:
     """Inner join on (area, month) with the area weather; rows without weather drop."""
     w = area_weather.select(F.col("area_id").alias("_wa"), F.col("date_id").alias("_wd"), "weather_id")
-    return join_small(df, w, (F.col("area_id") == F.col("_wa")) & (F.col("date_id") == F.col("_wd"))).drop(
+    return df.join(w, (F.col("area_id") == F.col("_wa")) & (F.col("date_id") == F.col("_wd"))).drop(
         "_wa", "_wd")
 
 
@@ -184,7 +183,7 @@ def fact_pairs(incidents: DataFrame, areas: DataFrame, dims: dict[str, DataFrame
 def fact_pairs_from_located(located: DataFrame, dims: dict[str, DataFrame], labelled: bool = False) -> DataFrame:
     """The fact at (crime_key, area_id) grain from incidents already paired with areas."""
     area_ids = dims["area"].select("area_id").distinct()
-    df = join_small(located, area_ids, "area_id", how="left_semi")
+    df = located.join(area_ids, "area_id", how="left_semi")
     if not labelled:
         df = resolve_labels(df, dims)
     return attach_area_weather(df, dims["area_weather"]).select(*FACT_COLUMNS)
@@ -193,24 +192,24 @@ def fact_pairs_from_located(located: DataFrame, dims: dict[str, DataFrame], labe
 def build_fact(pairs: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """The incident fact: each pair once per dim_area row of its area."""
     ids = dims["area"].select(F.col("area_id").alias("_a"))
-    return join_small(pairs, ids, F.col("area_id") == F.col("_a")).select(*FACT_COLUMNS)
+    return pairs.join(ids, F.col("area_id") == F.col("_a")).select(*FACT_COLUMNS)
 
 
 def bridge_codes(bridge: DataFrame, area_dim: DataFrame) -> DataFrame:
     """Small-area code to area id: one row per lookup row and dim_area row of its name."""
     names = bridge.select(F.col("lsoacode").alias("_code"), C.trim_spaces("name").alias("_name"))
-    codes = names.join(F.broadcast(area_dim.select("area_id", "la_name")), F.col("_name") == F.col("la_name"))
+    codes = names.join(area_dim.select("area_id", "la_name"), F.col("_name") == F.col("la_name"))
     return codes.select("_code", "area_id")
 
 
 def lsoa_bridge_assignment(incidents: DataFrame, bridge: DataFrame, area_dim: DataFrame) -> DataFrame:
     """Areas of incidents through the small-area lookup: exact code, trimmed name.
 
-    The lookup is reference data (one row per small area); it is broadcast
+    The lookup is reference data (one row per small area)
     after a size check, else joined by a planner-chosen equi-join.
     """
     codes = bridge_codes(bridge, area_dim)
-    return join_small(incidents, codes, F.col("lsoa_code") == F.col("_code")).drop("_code")
+    return incidents.join(codes, F.col("lsoa_code") == F.col("_code")).drop("_code")
 
 
 def fact_pairs_by_lookup(incidents: DataFrame, bridge: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -234,4 +233,4 @@ def events_outside_calendar(events: DataFrame, dates: DataFrame) -> DataFrame:
     """Flood events whose month has no date key in the calendar."""
     d = dates.select(F.col("year").alias("_dy"), F.col("month").alias("_dm"))
     cond = (F.col("year") == F.col("_dy")) & (F.col("month") == F.col("_dm"))
-    return events.join(F.broadcast(d), cond, "left_anti")
+    return events.join(d, cond, "left_anti")

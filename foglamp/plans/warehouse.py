@@ -153,11 +153,28 @@ class Warehouse:
                 raise RuntimeError(f"foreign keys with orphans: {[(r['child'], r['orphans']) for r in bad]}")
         return self._tables["build_fact"]
 
+    def located_points(self) -> DataFrame:
+        """Every distinct incident point with each clean_boundaries area that contains it."""
+        return self._layer("located_points", "core", lambda: star.spatial.locate_points(
+            self.clean_incidents().select("longitude", "latitude").distinct(), *self.area_index()))
+
     def located_incidents(self) -> DataFrame:
         """Every cleaned incident with each clean_boundaries area containing its point."""
-        return self._layer("located_incidents", "core", lambda: star.spatial.point_in_area(
-            self.clean_incidents(), self.clean_boundaries().select("area_id", "boundary"),
-            index=self.area_index()))
+        return self.clean_incidents().join(self.located_points(), ["longitude", "latitude"])
+
+    def primary_keys(self) -> dict[str, tuple[DataFrame, str]]:
+        """The built tables with their key columns."""
+        return {
+            "clean_incidents": (self.clean_incidents(), "crime_key"),
+            "dim_outcome": (self.dim_outcome(), "outcome_id"),
+            "dim_reported_by": (self.dim_reported_by(), "reported_by_id"),
+            "dim_falls_within": (self.dim_falls_within(), "falls_within_id"),
+            "dim_crime_type": (self.dim_crime_type(), "crime_type_id"),
+            "dim_date": (self.dim_date(), "date_id"),
+            "dim_area": (self.dim_area(), "area_id"),
+            "dim_area_weather": (self.dim_area_weather(), "weather_id"),
+            "flood_events_table": (self.flood_events_table(), "event_id"),
+        }
 
     # -- marts ------------------------------------------------------------
     def monthly_area_counts(self) -> DataFrame:
@@ -198,13 +215,21 @@ class Warehouse:
         self.landing = Landing(self.spark, os.path.join(self.root, "staging"), "parquet")
 
     def full_refresh(self) -> DataFrame:
-        """Stage the inputs, rebuild every layer in dependency order and report row counts per table."""
-        self._tables.clear()
-        self.stage_inputs()
-        counts = []
-        for name, _layer in REFRESH_ORDER:
-            df = getattr(self, name)()
-            counts.append((name, df.count()))
+        """Stage the inputs, rebuild every layer in dependency order and report row counts per table.
+
+        The new tables go to a folder of their own and replace the current ones
+        only when all are built and their keys hold. Tables handed out before
+        stay readable, and a failed refresh changes nothing.
+        """
+        fresh = Warehouse(self.spark, self.source.folder, fmt=self.source.fmt)
+        fresh.stage_inputs()
+        counts = [(name, getattr(fresh, name)().count()) for name, _layer in REFRESH_ORDER]
+        # An area listed twice in the population table has two dimension rows by design.
+        keys = {name: key for name, key in fresh.primary_keys().items() if name != "dim_area"}
+        bad = checks.duplicate_keys_report(keys).take(10)
+        if bad:
+            raise RuntimeError(f"primary keys that are missing or repeated: {[tuple(r) for r in bad]}")
+        self.root, self.landing, self._tables = fresh.root, fresh.landing, fresh._tables
         return self.spark.createDataFrame(counts, "table_name string, row_count long")
 
 

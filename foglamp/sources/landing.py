@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from foglamp import schemas
 
 SOURCE_FILE = "_source_file"
 SOURCE_ROW = "_source_row"
+FILE_NAME = "_file_name"
 
 # CSV text marking a missing value; a quoted empty field ("") stays the empty string and
 # surrounding spaces are kept, since the cleansing rules decide what they mean. Files with
@@ -27,11 +29,40 @@ CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "nullValue": CSV_NUL
                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def _reader(spark: SparkSession, schema: T.StructType, fmt: str):
-    r = spark.read.schema(schema)
-    if fmt == "csv":
-        r = r.options(**CSV_OPTIONS)
-    return r.format(fmt)
+def _headers(spark: SparkSession, paths: str | Sequence[str]) -> dict[str, list[str]]:
+    """The delimited files under ``paths``, grouped by their header line."""
+    jvm = spark.sparkContext._jvm
+    files = spark.read.format("binaryFile").load(paths).select("path").collect()
+    out: dict[str, list[str]] = {}
+    for (path,) in sorted(files):
+        location = jvm.org.apache.hadoop.fs.Path(path)
+        stream = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(location)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        header = reader.readLine()
+        reader.close()
+        if header is not None:
+            out.setdefault(header, []).append(path)
+    return out
+
+
+def _read_csv(spark: SparkSession, schema: T.StructType, paths: str | Sequence[str]) -> DataFrame:
+    """Delimited files matched to ``schema`` by column name.
+
+    Files may order their columns differently, lack some, which are then NULL,
+    or have others, which are ignored. Files with the same header are one scan.
+    """
+    frames = []
+    for header, files in _headers(spark, paths).items():
+        names = [h.strip().strip('"') for h in header.split(",")]
+        rows = spark.read.schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).options(**CSV_OPTIONS).csv(files)
+        frames.append(rows.select(*[
+            (F.col(f"`{f.name}`") if f.name in names else F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema],
+            F.col("_metadata.file_name").alias(FILE_NAME)))
+    return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], schema).withColumn(FILE_NAME, F.lit(""))
+
+
+def _read(spark: SparkSession, schema: T.StructType, path: str | Sequence[str], fmt: str) -> DataFrame:
+    return _read_csv(spark, schema, path) if fmt == "csv" else spark.read.schema(schema).format(fmt).load(path)
 
 
 def read_incidents(spark: SparkSession, path: str | Sequence[str], fmt: str = "parquet",
@@ -41,7 +72,7 @@ def read_incidents(spark: SparkSession, path: str | Sequence[str], fmt: str = "p
     The position (file path and row number, Parquet only) gives every record a
     stable identity, so surrogate keys can be assigned without a sort.
     """
-    df = _reader(spark, schemas.INCIDENT_REPORTS, fmt).load(path)
+    df = _read(spark, schemas.INCIDENT_REPORTS, path, fmt)
     cols = [F.col(c) for c in schemas.INCIDENT_REPORTS.fieldNames()]
     if with_position and fmt == "parquet":
         cols += [F.col("_metadata.file_path").alias(SOURCE_FILE),
@@ -55,8 +86,8 @@ def read_stations(spark: SparkSession, paths: str | Sequence[str], fmt: str = "p
     When a file lacks a ``station`` value, the file name (without extension)
     names the station, as it does for per-station deliveries.
     """
-    df = _reader(spark, schemas.STATION_READINGS, fmt).load(paths)
-    file_station = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1)
+    df = _read(spark, schemas.STATION_READINGS, paths, fmt)
+    file_station = F.regexp_extract(F.col(FILE_NAME if fmt == "csv" else "_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1)
     return df.select(
         F.coalesce(F.col("station"), file_station).alias("station"),
         *[F.col(c) for c in schemas.STATION_READINGS.fieldNames() if c != "station"],
@@ -65,13 +96,13 @@ def read_stations(spark: SparkSession, paths: str | Sequence[str], fmt: str = "p
 
 def read_boundaries(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Area boundary records with their nested polygon column (Parquet or JSON)."""
-    df = _reader(spark, schemas.AREA_BOUNDARIES, fmt).load(path)
+    df = _read(spark, schemas.AREA_BOUNDARIES, path, fmt)
     return df.select(*schemas.AREA_BOUNDARIES.fieldNames())
 
 
 def read_lookup(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """A lookup table (population, deprivation, calendar, small-area bridge)."""
-    return _reader(spark, schema, fmt).load(path).select(*schema.fieldNames())
+    return _read(spark, schema, path, fmt).select(*schema.fieldNames())
 
 
 def seed_events(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
@@ -101,7 +132,9 @@ class Landing:
         return read_stations(self.spark, self.path("station_readings"), self.fmt)
 
     def boundaries(self) -> DataFrame:
-        return read_boundaries(self.spark, self.path("area_boundaries"), self.fmt)
+        """Polygons are nested, so beside delimited files they land as Parquet."""
+        fmt = "parquet" if self.fmt == "csv" else self.fmt
+        return read_boundaries(self.spark, os.path.join(self.folder, f"area_boundaries.{fmt}"), fmt)
 
     def table(self, name: str) -> DataFrame:
         return read_lookup(self.spark, self.path(name), schemas.LANDING[name], self.fmt)

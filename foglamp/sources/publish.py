@@ -51,7 +51,8 @@ def publish_table(df: DataFrame, root: str, layer: str, name: str,
     path = table_path(root, layer, name)
     w = df.write.mode("overwrite")
     if partition_by:
-        w = w.partitionBy(*partition_by)
+        # One task writes a small partition, several share a large one.
+        w = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
     w.parquet(path)
     return df.sparkSession.read.parquet(path)
 

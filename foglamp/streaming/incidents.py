@@ -9,18 +9,23 @@ from pyspark.sql import functions as F
 
 from foglamp import schemas
 from foglamp.functions import cleansing as C
-from foglamp.operators import keys
 from foglamp.plans import cleanse, star
+from foglamp.sources.landing import SOURCE_FILE, SOURCE_ROW
+from foglamp.sources.publish import written
 
 BATCH_KEY_SHIFT = 1 << 36
 
 
-def incident_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Incident records arriving as files in ``landing``, oldest file first."""
+FILES_PER_BATCH = 1000
+
+
+def incident_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Incident records arriving as files in ``landing``, oldest file first, with their position in the files."""
     return (spark.readStream.schema(schemas.INCIDENT_REPORTS)
             .option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", "true")
-            .parquet(landing))
+            .parquet(landing)
+            .select("*", F.col("_metadata.file_path").alias(SOURCE_FILE), F.col("_metadata.row_index").alias(SOURCE_ROW)))
 
 
 def _run(writer, available_now: bool = True) -> None:
@@ -44,9 +49,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def cleanse_batch(batch: DataFrame, batch_id: int) -> DataFrame:
     """Cleanse one batch; keys are unique across batches: batch id in the high bits."""
-    keyed = keys.content_keys(batch.select(*schemas.INCIDENT_REPORTS.fieldNames()), "_local")
-    key = (F.lit(batch_id).cast("long") * F.lit(BATCH_KEY_SHIFT) + F.col("_local")).alias("crime_key")
-    return keyed.select(key, *cleanse.incident_columns(keyed))
+    first = F.lit(batch_id).cast("long") * F.lit(BATCH_KEY_SHIFT)
+    return cleanse.clean_incidents(batch).withColumn("crime_key", first + F.col("crime_key"))
 
 
 def append_clean_batch(table: str, batch: DataFrame, batch_id: int) -> None:
@@ -56,24 +60,24 @@ def append_clean_batch(table: str, batch: DataFrame, batch_id: int) -> None:
 
 
 def stream_clean_incidents(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                           available_now: bool = True) -> DataFrame:
+                           available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Cleanse arriving incident records and append them to the incident table."""
     def write(batch: DataFrame, batch_id: int) -> None:
         append_clean_batch(table, batch, batch_id)
 
-    _run(incident_stream(spark, landing).writeStream.foreachBatch(write)
+    _run(incident_stream(spark, landing, files_per_batch).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint), available_now)
     return spark.read.parquet(table).select(*cleanse.CLEAN_INCIDENT_COLUMNS)
 
 
 def stream_force_month_counts(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                              available_now: bool = True) -> DataFrame:
+                              available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running incident counts per (force, year, month), kept as streaming state.
 
     The number of groups is bounded by forces times months, so each batch
     rewrites the whole small result table; no record is dropped for lateness.
     """
-    raw = incident_stream(spark, landing)
+    raw = incident_stream(spark, landing, files_per_batch)
     year, month = C.split_period("month")
     _, fw = C.mutual_fill("reported_by", "falls_within")
     counts = raw.select(fw.alias("falls_within"), year.alias("year"), month.alias("month")).groupBy(
@@ -87,9 +91,6 @@ def stream_force_month_counts(spark: SparkSession, landing: str, table: str, che
     return spark.read.parquet(table)
 
 
-UPSERT_BUCKETS = 64
-
-
 def _latest_version(versions: DataFrame) -> DataFrame:
     """One row per crime id: latest published_at, then greatest outcome (NULL lowest).
 
@@ -104,51 +105,40 @@ def _latest_version(versions: DataFrame) -> DataFrame:
     return best.select("crime_id", *[F.col("_v")[c].alias(c) for c in cols])
 
 
-def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int,
-                 buckets: int = UPSERT_BUCKETS) -> None:
-    """Merge one batch into the current table; applying the same batch again changes nothing.
+def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int) -> None:
+    """Add one batch to the table under its id; applying the same batch again changes nothing.
 
-    Records with a crime id live in ``keyed``, hash-bucketed by id; only the
-    buckets the batch touches are rewritten. Records without an id are stored
-    under the batch id in ``loose``.
+    Of each crime id the batch's latest version goes to ``keyed``, and records
+    without an id to ``loose``. Files of other batches are never touched;
+    ``current_incidents`` picks the latest version when it reads.
     """
-    cols = schemas.INCIDENT_REPORTS.fieldNames()
-    keyed_path, loose_path = os.path.join(table, "keyed"), os.path.join(table, "loose")
-    has_id = F.col("crime_id").isNotNull() & (F.col("crime_id") != "")
-    batch = batch.select(*cols)
-    loose = batch.where(~F.coalesce(has_id, F.lit(False))).withColumn("batch_id", F.lit(batch_id))
-    _write_partitions(loose, loose_path, ["batch_id"])
-    fresh = batch.where(has_id).withColumn("bucket", F.pmod(F.xxhash64("crime_id"), F.lit(buckets)))
-    merged = fresh
-    if _exists(spark, keyed_path):
-        current = spark.read.parquet(keyed_path)
-        touched = fresh.select("bucket").distinct()
-        merged = current.join(F.broadcast(touched), "bucket", "left_semi").select(*cols, "bucket").unionByName(fresh)
-    winners = _latest_version(merged).checkpoint(eager=True)
-    _write_partitions(winners, keyed_path, ["bucket"])
+    has_id = F.coalesce(F.col("crime_id") != "", F.lit(False))
+    batch = batch.select(*schemas.INCIDENT_REPORTS.fieldNames())
+    for name, rows in (("loose", batch.where(~has_id)), ("keyed", _latest_version(batch.where(has_id)))):
+        _write_partitions(rows.withColumn("batch_id", F.lit(batch_id)), os.path.join(table, name), ["batch_id"])
 
 
 def current_incidents(spark: SparkSession, table: str) -> DataFrame:
     """The merged table: latest version per crime id plus every record without an id."""
     cols = schemas.INCIDENT_REPORTS.fieldNames()
-    parts = [spark.read.parquet(os.path.join(table, p)).select(*cols)
-             for p in ("keyed", "loose") if _exists(spark, os.path.join(table, p))]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    loose, keyed = (spark.read.parquet(os.path.join(table, p)).select(*cols)
+                    if _exists(spark, os.path.join(table, p)) else spark.createDataFrame([], schemas.INCIDENT_REPORTS)
+                    for p in ("loose", "keyed"))
+    return loose.unionByName(_latest_version(keyed).select(*cols))
 
 
-def incremental_incident_upsert(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                                available_now: bool = True, buckets: int = UPSERT_BUCKETS) -> DataFrame:
-    """Merge arriving records into a current table where re-issued records replace older ones.
+def compact_incidents(spark: SparkSession, table: str, target: str) -> None:
+    """Write the merged table as the first batch of a new table, from which later batches can go on."""
+    upsert_batch(spark, target, current_incidents(spark, table), -1)
 
-    Size ``buckets`` so that a typical batch touches a small share of them.
-    """
+
+def incremental_incident_upsert(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                                available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Merge arriving records into a current table where re-issued records replace older ones."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, table, batch, batch_id, buckets)
+        upsert_batch(spark, table, batch, batch_id)
 
-    _run(incident_stream(spark, landing).writeStream.foreachBatch(write)
+    _run(incident_stream(spark, landing, files_per_batch).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint), available_now)
     return current_incidents(spark, table)
 
@@ -156,12 +146,12 @@ def incremental_incident_upsert(spark: SparkSession, landing: str, table: str, c
 def append_labels(spark: SparkSession, dims_path: str, cleaned: DataFrame, batch_id: int) -> None:
     """Give labels not yet in their dimension new ids above the existing ones.
 
-    Existing ids never change; rows added by a batch are stored under its id,
-    so replaying the batch recomputes the same rows.
+    Existing ids never change, whichever batch issued them: a batch that runs
+    again finds its labels present and adds nothing.
     """
     existing = None
     if _exists(spark, dims_path):
-        existing = spark.read.parquet(dims_path).where(F.col("batch_id") != batch_id)
+        existing = spark.read.parquet(dims_path)
     frames = []
     for dim in star.LABEL_DIMENSIONS:
         values = cleaned.select(F.col(dim).alias("value")).distinct()
@@ -176,16 +166,17 @@ def append_labels(spark: SparkSession, dims_path: str, cleaned: DataFrame, batch
     new = frames[0]
     for f in frames[1:]:
         new = new.unionByName(f)
-    _write_partitions(new.withColumn("batch_id", F.lit(batch_id)).checkpoint(eager=True), dims_path, ["batch_id"])
+    # Appended in one commit, so a batch that was cut off has left no labels behind.
+    written(new.withColumn("batch_id", F.lit(batch_id))).write.mode("append").partitionBy("batch_id").parquet(dims_path)
 
 
 def incremental_dimension_append(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                                 available_now: bool = True) -> DataFrame:
+                                 available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Label dimensions grown batch by batch with stable ids."""
     def write(batch: DataFrame, batch_id: int) -> None:
         append_labels(spark, table, batch.select(*cleanse.incident_columns(batch)), batch_id)
 
-    _run(incident_stream(spark, landing).writeStream.foreachBatch(write)
+    _run(incident_stream(spark, landing, files_per_batch).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint), available_now)
     return spark.read.parquet(table).select("dimension", "value", "id")
 
@@ -199,7 +190,7 @@ def label_dims_from(spark: SparkSession, dims_path: str) -> dict[str, DataFrame]
 
 def incremental_fact_refresh(spark: SparkSession, landing: str, root: str, checkpoint: str,
                              reference: dict[str, DataFrame], areas: DataFrame,
-                             available_now: bool = True) -> DataFrame:
+                             available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the incident fact current, recomputing only the months a batch touches.
 
     ``reference`` holds the dimensions that do not depend on incidents (date,
@@ -208,6 +199,7 @@ def incremental_fact_refresh(spark: SparkSession, landing: str, root: str, check
     dimensions, then rebuilds the fact partitions of the months it touched
     from all incidents of those months.
     """
+    index = tuple(written(t) for t in star.spatial.polygon_index(areas.select("area_id", "boundary")))
     inc_path, dims_path, fact_path = (os.path.join(root, n) for n in ("incidents", "labels", "fact"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -225,14 +217,14 @@ def incremental_fact_refresh(spark: SparkSession, landing: str, root: str, check
             in_touched = cond if in_touched is None else in_touched | cond
         incidents = spark.read.parquet(inc_path).where(in_touched)
         dims = {**reference, **label_dims_from(spark, dims_path)}
-        pairs = star.fact_pairs(incidents.select(*cleanse.CLEAN_INCIDENT_COLUMNS), areas, dims)
+        pairs = star.fact_pairs(incidents.select(*cleanse.CLEAN_INCIDENT_COLUMNS), areas, dims, index)
         fact = star.build_fact(pairs, dims).checkpoint(eager=True)
         _write_partitions(fact, fact_path, ["date_id"])
 
-    _run(incident_stream(spark, landing).writeStream.foreachBatch(write)
+    _run(incident_stream(spark, landing, files_per_batch).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint), available_now)
     fact = spark.read.parquet(fact_path)
     labels = label_dims_from(spark, dims_path)
     for dim, key in star.LABEL_DIMENSIONS.items():
-        fact = fact.join(F.broadcast(labels[dim]), key, "left")
+        fact = fact.join(labels[dim], key, "left")
     return fact.select("date_id", "area_id", "longitude", "latitude", "crime_type", "falls_within", "outcome")

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from foglamp import jobs
+from foglamp.plans import analysis
+from foglamp.plans.warehouse import Warehouse, warehouse_for
 from foglamp.plans import reference_sql as R
 from tests.compare import duckdb_over, rows_of, same_rows, spark_rows, diff
 
@@ -233,17 +235,50 @@ def test_hotspot_clusters_match_connected_components(spark, sf001):
     assert len(got) == len(want)
 
 
-def test_forecast_beats_overall_mean_on_held_out_year(spark, sf001):
-    from foglamp.plans import analysis
-    from foglamp.plans.warehouse import warehouse_for
-    wh = warehouse_for(spark, sf001)
-    monthly = wh.monthly_area_counts()
+def test_long_chain_of_cells_is_one_cluster(spark):
+    rows = [("Force A", k / 100 + 0.005, 0.005) for k in range(1000) for _ in range(5)] + [("Force B", 0.005, 0.005)] * 5
+    incidents = spark.createDataFrame(rows, "falls_within string, longitude double, latitude double")
+    got = analysis.hotspot_clusters(incidents).collect()
+    assert sorted((r["falls_within"], r["cells"], r["incidents"]) for r in got) == [("Force A", 1000, 5000), ("Force B", 1, 5)]
+
+
+def test_forecast_of_a_held_out_year(spark, sf001):
+    """Over the full grid of areas, categories and months, empty ones included."""
+    wh = warehouse_for(spark, sf001.replace("sf0.01", "sf0.1"))
+    monthly, dates = wh.monthly_area_counts(), wh.dim_date()
     last = monthly.agg(F.max("year")).first()[0]
-    fc = analysis.monthly_count_forecast(monthly, wh.dim_area_weather(), wh.dim_date(), train_until_year=last - 1)
+    fc = analysis.monthly_count_forecast(monthly, wh.dim_area_weather(), dates, train_until_year=last - 1)
     assert fc.where(F.col("year") != last).count() == 0
     actual = monthly.where(F.col("year") == last).select("area_id", "crime_type", "month", "n")
-    naive = monthly.where(F.col("year") < last).groupBy("area_id", "crime_type").agg(F.avg("n").alias("naive"))
-    j = actual.join(fc, ["area_id", "crime_type", "month"]).join(naive, ["area_id", "crime_type"])
-    err = j.agg(F.avg(F.abs(F.col("forecast_n") - F.col("n"))).alias("f"),
-                F.avg(F.abs(F.col("naive") - F.col("n"))).alias("b")).first()
-    assert j.count() > 0 and err["f"] <= err["b"] * 1.05
+    months = dates.where(F.col("year") < last).count()
+    mean = monthly.where(F.col("year") < last).groupBy("area_id", "crime_type").agg((F.sum("n") / months).alias("mean"))
+    rows = fc.join(actual, ["area_id", "crime_type", "month"], "left").join(mean, ["area_id", "crime_type"], "left").fillna(0.0, ["n", "mean"])
+    error = lambda c: F.sum(F.pow(F.col("n") - c, 2))
+    r = rows.agg(F.sum("n").alias("n"), F.sum("forecast_n").alias("f"), error(F.col("forecast_n")).alias("error"),
+                 error(F.lit(0.0)).alias("zero"), error(F.col("mean")).alias("mean")).first()
+    assert abs(r["f"] - r["n"]) < 0.15 * r["n"]
+    assert r["error"] < r["mean"] and r["error"] < r["zero"]
+
+
+def test_full_refresh_twice(spark, sf0001):
+    wh = Warehouse(spark, sf0001)
+    wh.full_refresh()
+    before = {name: getattr(wh, name)() for name in ("clean_incidents", "build_fact", "gradient_map")}
+    first = {name: df.count() for name, df in before.items()}
+    counts = wh.full_refresh().collect()
+    assert len(counts) == 17 and len({r["table_name"] for r in counts}) == 17
+    for name, old in before.items():
+        new = getattr(wh, name)()
+        assert old.count() == first[name] == new.count()  # tables handed out before the refresh stay readable
+        if name != "gradient_map":
+            assert old.exceptAll(new).count() == 0
+
+
+def test_station_trends_use_complete_years_once(spark):
+    rows = [("s", y, m, str(y - 2000.0), str(y - 2000.0), "1.0") for y in range(2001, 2011) for m in range(1, 13)]
+    rows += rows[:30] + [("s", 2011, 1, "99.0", "99.0", "99.0")]
+    rows = [r if (r[1], r[2]) != (2005, 3) else (*r[:3], "---", *r[4:]) for r in rows]
+    got = analysis.station_climate_trends(spark.createDataFrame(
+        rows, "station string, yyyy int, mm int, tmax string, tmin string, rain string")).first()
+    assert (got["first_year"], got["last_year"], got["years"]) == (2001, 2010, 10)
+    assert abs(got["temp_trend_per_decade"] - 10) < 1e-9 and abs(got["rain_trend_per_decade"]) < 1e-9

@@ -1,6 +1,7 @@
 """Plan checks: the fact build stays distributed and JVM-side."""
 
-from foglamp.plans import cleanse, star
+from foglamp.plans import star
+from foglamp.plans.warehouse import Warehouse
 from foglamp.sources.landing import Landing
 
 
@@ -11,23 +12,11 @@ def _plan(df, capsys) -> str:
 
 
 def test_fact_build_plan(spark, sf001, capsys):
-    land = Landing(spark, sf001)
-    incidents = cleanse.clean_incidents(land.incidents())
-    areas = cleanse.clean_boundaries(land.boundaries())
-    weather = cleanse.clean_weather(land.stations())
-    dates = star.dim_date(land.table("calendar_months"))
-    dims = {
-        "date": dates, "outcome": star.dim_outcome(incidents), "reported_by": star.dim_reported_by(incidents),
-        "falls_within": star.dim_falls_within(incidents), "crime_type": star.dim_crime_type(incidents),
-        "area": star.dim_area(areas, land.table("area_population"), land.table("area_deprivation")),
-    }
-    dims["area_weather"] = star.dim_area_weather(
-        weather, star.station_area_assignment(star.area_station_distances(areas, weather)), dates)
-    fact = star.fact_pairs(incidents, areas, dims)
-    plan = _plan(fact, capsys)
+    tables = Warehouse(spark, sf001)
+    plan = _plan(star.fact_pairs_from_located(tables.located_incidents(), tables.dims()), capsys)
     assert "CartesianProduct" not in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    assert "SortMergeJoin" not in plan  # every join of the incident rows is a broadcast hash join
+    assert "SortMergeJoin" not in plan  # written tables are small enough here for Spark to broadcast them
     assert "BroadcastHashJoin" in plan
 
 

@@ -5,8 +5,9 @@ import tempfile
 
 from foglamp import schemas
 from foglamp.plans import cleanse
-from foglamp.sources import read_incidents
-from foglamp.sources.landing import CSV_OPTIONS
+from foglamp.functions.cleansing import plain_number
+from foglamp.sources import read_incidents, read_stations
+from foglamp.sources.landing import CSV_OPTIONS, Landing
 
 
 def test_incident_csv_round_trip(spark, sf0001):
@@ -39,3 +40,35 @@ def test_position_keys_stable_across_files_and_splits(spark, sf001):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert results[0] == results[1]
     assert sorted(r[0] for r in results[0]) == list(range(1, raw.count() + 1))
+
+
+def test_station_files_with_different_layouts(spark):
+    """Columns go by name; a file without station takes its own name; the damaged layout has f10 for sun."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = {
+        "first.csv": "mm,yyyy,station,tmax,tmin,longitude,latitude,sun\n2,2014,given,7.5,1.5,-1.5,54.7,30.1\n",
+        "seconddata.csv": "yyyy,mm,longitude,latitude,tmax,tmin,f10,unknown\n2015,3,-2.5,51.0,9.0,2.0,44.0$,x\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w") as file:
+            file.write(text)
+    rows = {r["station"]: r for r in cleanse.clean_weather(read_stations(spark, folder, fmt="csv")).collect()}
+    assert set(rows) == {"given", "seconddata"}
+    assert (rows["given"]["year"], rows["given"]["month"], rows["given"]["latitude"]) == (2014, 2, 54.7)
+    assert (rows["seconddata"]["longitude"], rows["seconddata"]["hours_of_sun"]) == (-2.5, 44.0)
+
+
+def test_landing_of_delimited_files(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    parquet, text = Landing(spark, sf0001), Landing(spark, folder, "csv")
+    parquet.boundaries().write.parquet(os.path.join(folder, "area_boundaries.parquet"))
+    for name in ("calendar_months", "area_population"):
+        table = parquet.table(name)
+        table.select(*reversed(table.columns)).write.options(**CSV_OPTIONS).csv(text.path(name))
+        assert text.table(name).exceptAll(table).count() == 0 and text.table(name).count() == table.count()
+    assert text.boundaries().count() == parquet.boundaries().count()
+
+
+def test_a_number_ends_with_its_text(spark):
+    rows = spark.createDataFrame([("7.5",), ("7.5\n",), (" -3 ",)], "c string")
+    assert [r[0] for r in rows.select(plain_number("c")).collect()] == [7.5, None, -3.0]

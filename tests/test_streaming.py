@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from foglamp import schemas
+from foglamp.plans import cleanse
 from foglamp.streaming import incidents as S
 
 
@@ -52,7 +53,6 @@ def test_clean_batch_replay(spark):
 
 def test_label_append_keeps_ids(spark):
     table = _root(spark)
-    from foglamp.plans import cleanse
     b0 = _rows(spark, [_rec("a", "X", 10, force="Force B")])
     b1 = _rows(spark, [_rec("b", "A", 11, force="Force A")])
     S.append_labels(spark, table, b0.select(*cleanse.incident_columns(b0)), 0)
@@ -63,3 +63,27 @@ def test_label_append_keeps_ids(spark):
     assert all(ids1[k] == v for k, v in ids0.items())
     assert ids1[("falls_within", "Force A")] == 2 and ids1[("outcome", "A")] == 2
     assert len(ids1) == len(set(ids1))
+
+
+def test_rerun_of_an_earlier_batch_keeps_all_ids(spark):
+    table = _root(spark)
+    batches = [_rows(spark, [_rec("a", "X", 10, force="Force B")]), _rows(spark, [_rec("b", "A", 11, force="Force A")])]
+    labels = [b.select(*cleanse.incident_columns(b)) for b in batches]
+    read = lambda: sorted(map(tuple, spark.read.parquet(table).select("dimension", "value", "id").collect()), key=repr)
+    S.append_labels(spark, table, labels[0], 0)
+    S.append_labels(spark, table, labels[1], 1)
+    before = read()
+    S.append_labels(spark, table, labels[0], 0)
+    assert read() == before
+
+
+def test_upsert_leaves_other_batches_alone_and_compacts(spark):
+    table = _root(spark)
+    S.upsert_batch(spark, table, _rows(spark, [_rec("a", "X", 10), _rec(None, None, 10)]), 0)
+    files = lambda: {r[0] for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table).select("path").collect()}
+    first = files()
+    S.upsert_batch(spark, table, _rows(spark, [_rec("a", "Y", 12)]), 1)
+    assert first < files()
+    S.compact_incidents(spark, table, table + "-compacted")
+    rows = [sorted(map(tuple, S.current_incidents(spark, t).collect()), key=repr) for t in (table, table + "-compacted")]
+    assert rows[0] == rows[1] and len(rows[0]) == 2
