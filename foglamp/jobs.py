@@ -351,3 +351,17 @@ def station_climate_trends(spark: SparkSession, folder: str) -> DataFrame:
 def force_area_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Areas reached by each responsible force and the share of its busiest area."""
     return analysis.force_area_reach(_wh(spark, folder).located_incidents())
+
+
+def area_density_by_force(spark: SparkSession, folder: str) -> DataFrame:
+    """Population density of the areas in which each force's incidents happen."""
+    wh = _wh(spark, folder)
+    km2 = star.spatial.area_km2(wh.clean_boundaries())
+    return analysis.area_density_by_force(wh.clean_incidents(), wh.located_points(), wh.dim_area(), km2)
+
+
+def incident_outcome_history(spark: SparkSession, folder: str) -> DataFrame:
+    """History of every incident's outcome, written as a table."""
+    wh = _wh(spark, folder)
+    return wh._layer("incident_outcome_history", "core",
+                     lambda: analysis.incident_outcome_history(wh.raw("incident_reports")))

@@ -404,3 +404,38 @@ def force_area_reach(located: DataFrame) -> DataFrame:
         F.max(F.when(F.col("_r") == 1, F.col("_n"))).alias("_top"))
     return g.select("falls_within", "areas", "pairs", "top_area_id",
                     (F.col("_top") / F.col("pairs")).alias("top_area_share"))
+
+
+def area_density_by_force(incidents: DataFrame, located_points: DataFrame, area_dim: DataFrame, km2: DataFrame) -> DataFrame:
+    """People per square kilometre where each force's incidents happen.
+
+    Every incident counts once for each area that contains its point and has a
+    known density, so busy areas weigh more. Forces without such an incident
+    have no mean. Incidents are summed up by point before they meet the areas.
+    """
+    density = area_dim.groupBy("area_id").agg(F.avg("population").alias("_people")).join(km2, "area_id").select(
+        "area_id", F.try_divide("_people", "area_km2").alias("_density")).where("_density IS NOT NULL")
+    points = incidents.groupBy("falls_within", "longitude", "latitude").agg(F.count(F.lit(1)).alias("_n"))
+    areas = located_points.join(density, "area_id")
+    return points.join(areas, ["longitude", "latitude"], "left").groupBy("falls_within").agg(
+        F.coalesce(F.sum(F.when(F.col("area_id").isNotNull(), F.col("_n"))), F.lit(0)).alias("pairs"),
+        F.count_distinct("area_id").alias("areas"),
+        F.least(F.max("_density"), F.greatest(F.min("_density"), F.try_divide(
+            F.sum(F.col("_n") * F.col("_density")), F.sum(F.when(F.col("area_id").isNotNull(), F.col("_n")))))).alias("people_per_km2"))
+
+
+def incident_outcome_history(records: DataFrame) -> DataFrame:
+    """Every outcome that each incident has had, with the time span in which it was current.
+
+    Records without an id have no history. Of records published at the same
+    time the greatest outcome counts. Neighbouring times with the same outcome
+    form one version; an outcome that returns later starts a new one.
+    """
+    at = records.where(F.col("crime_id") != "").groupBy("crime_id", "published_at").agg(
+        C.blank_to_null(F.max("last_outcome_category")).alias("outcome"))
+    order = Window.partitionBy("crime_id").orderBy("published_at")
+    before = at.withColumn("_first", F.row_number().over(order) == 1).withColumn("_before", F.lag("outcome").over(order))
+    starts = before.where(F.col("_first") | ~F.col("outcome").eqNullSafe(F.col("_before")))
+    until = F.lead("published_at").over(order)
+    return starts.select("crime_id", F.row_number().over(order).alias("version"), "outcome",
+                         F.col("published_at").alias("valid_from"), until.alias("valid_to"), until.isNull().alias("is_current"))

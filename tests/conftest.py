@@ -26,7 +26,6 @@ def spark():
     )
     session = builder.getOrCreate()
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.conf.set("spark.checkpoint.dir", checkpoints)
         session.sparkContext.setCheckpointDir(checkpoints)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -1,7 +1,10 @@
 """Normalisation and slope rules on the hand-computed monthly table."""
 
+import datetime as dt
+
 import pytest
 
+from foglamp.plans import analysis
 from foglamp.plans import marts
 
 ROWS = [  # area, category, year, month, n, temperature, frost, sun, rain
@@ -30,3 +33,23 @@ def test_slopes_as_written_and_pairwise(spark):
     assert s["slope_sun"] == pytest.approx(0.6)
     p = marts.grouped_slopes(marts.normalise_counts(m), pairwise=True).first()
     assert p["slope_sun"] == pytest.approx(0.24) and p["slope_temp"] == pytest.approx(1.2)
+
+
+def test_outcome_history_of_reissued_records(spark):
+    day = lambda d: dt.datetime(2014, 3, d)
+    rows = [("a", "X", day(1)), ("a", "X ", day(2)), ("a", "Y", day(3)), ("a", "B", day(3)), ("a", "", day(5)), ("a", None, day(6)),
+            ("a", "X", day(7)), ("a", "X", day(7)), ("", "X", day(1)), (None, "X", day(1)), ("b", None, day(4))]
+    records = spark.createDataFrame(rows, "crime_id string, last_outcome_category string, published_at timestamp")
+    got = sorted(map(tuple, analysis.incident_outcome_history(records).collect()), key=lambda r: r[:2])
+    assert got == [("a", 1, "X", day(1), day(3), False), ("a", 2, "Y", day(3), day(5), False),
+                   ("a", 3, None, day(5), day(7), False), ("a", 4, "X", day(7), None, True), ("b", 1, None, day(4), None, True)]
+
+
+def test_density_by_force_weighs_incidents(spark):
+    incidents = spark.createDataFrame([("F", 1.0, 1.0)] * 3 + [("F", 2.0, 2.0), (None, 2.0, 2.0), ("G", None, None)],
+                                      "falls_within string, longitude double, latitude double")
+    points = spark.createDataFrame([(1.0, 1.0, 1), (2.0, 2.0, 2), (2.0, 2.0, 3)], "longitude double, latitude double, area_id int")
+    areas = spark.createDataFrame([(1, 100), (1, 300), (2, 50), (3, None)], "area_id int, population long")
+    km2 = spark.createDataFrame([(1, 2.0), (2, 1.0), (3, 1.0)], "area_id int, area_km2 double")
+    got = {r["falls_within"]: tuple(r)[1:] for r in analysis.area_density_by_force(incidents, points, areas, km2).collect()}
+    assert got == {"F": (4, 2, 87.5), None: (1, 1, 50.0), "G": (0, 0, None)}
