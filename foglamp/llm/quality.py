@@ -117,7 +117,7 @@ def quality_scores(docs: DataFrame, weights: np.ndarray, host: str, path: str) -
     hosts = paths.groupBy("host").agg((F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mean"), F.sum("n").alias("n"))
     overall = paths.agg(F.sum(F.col("n") * F.col("mean")) / F.sum("n")).first()[0] or 0.5
     host_rates = _shrunk(hosts, ["host"], F.lit(overall)).select("host", F.col("rate").alias("parent"))
-    sites = _shrunk(paths.join(host_rates, "host").withColumn("mean", F.col("mean")), ["host", "path", "parent"], F.col("parent"))
+    sites = _shrunk(paths.join(host_rates, "host"), ["host", "path", "parent"], F.col("parent"))
     odds = _log_odds(F.col("text_quality")) + _log_odds(F.col("rate")) - F.lit(float(np.log(overall / max(1 - overall, 1e-4))))
     return texts.join(sites, ["host", "path"]).select(
         "doc_id", "text_quality", F.col("rate").alias("site_quality"), (1 / (1 + F.exp(-odds))).alias("quality"))

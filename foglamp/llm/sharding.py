@@ -18,8 +18,9 @@ CELLS = 32
 MOST_BITS = 63
 
 
-def _prefix(bits: Column, length: int | Column) -> Column:
-    return F.call_function("shiftright", F.col("hash") if bits is None else bits, (MOST_BITS - F.lit(length)).cast("int"))
+def _prefix(bits: int) -> Column:
+    """The first bits of the hash, as a number."""
+    return F.shiftright("hash", MOST_BITS - bits)
 
 
 def _split(cells: DataFrame, bits: int, limit: int) -> DataFrame:
@@ -46,14 +47,14 @@ def shards(rows: DataFrame, key: str, size: Column, limit: int) -> DataFrame:
     light = written(hashed.groupBy("hash").agg(F.sum("n_bytes").alias("n_bytes")))
     total = light.agg(F.sum("n_bytes")).first()[0] or 0
     bits = min(MOST_BITS, (total * CELLS // limit).bit_length())
-    cells = light.groupBy(_prefix(None, bits).alias("cell")).agg(F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("keys"))
+    cells = light.groupBy(_prefix(bits).alias("cell")).agg(F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("keys"))
     planned = written(_split(cells, bits, limit).join(cells, "cell"))
     # A cell that is still too large holds a very large row or many: plan it again on whole hashes.
     large = (F.col("depth") > bits) & (F.col("keys") > 1)
-    deep = light.withColumn("cell", _prefix(None, bits)).join(planned.where(large).select("cell"), "cell", "left_semi")
+    deep = light.withColumn("cell", _prefix(bits)).join(planned.where(large).select("cell"), "cell", "left_semi")
     deeper = _split(deep.select(F.col("hash").alias("cell"), "n_bytes"), MOST_BITS, limit).select(
         F.col("cell").alias("hash"), F.least("depth", F.lit(MOST_BITS)).alias("deeper"))
-    depths = light.withColumn("cell", _prefix(None, bits)).join(planned.select("cell", "depth"), "cell").join(
+    depths = light.withColumn("cell", _prefix(bits)).join(planned.select("cell", "depth"), "cell").join(
         deeper, "hash", "left").select("hash", F.coalesce("deeper", F.least("depth", F.lit(bits))).alias("depth"))
     name = F.substring(F.lpad(F.bin("hash"), MOST_BITS, "0"), F.lit(1), F.col("depth"))
     return hashed.join(depths, "hash").withColumn("shard", name).drop("hash")

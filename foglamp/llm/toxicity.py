@@ -57,23 +57,20 @@ def _subsequences(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray,
     """For each choice of places: the feature that starts at each character, whether it lies in one word, and its weight.
 
     The white space before a word counts as its first character, so beginnings of words are features as well.
-    Punctuation is skipped like any gap, never part of a feature.
     """
     n = len(symbols)
     padded = np.concatenate([symbols, np.zeros(4, np.int32)])
-    solid = padded != PUNCTUATION
     inside, within = np.ones(n, dtype=bool), {}
     for k in range(1, 5):
         inside = inside & (padded[k:n + k] > 0)
         within[k] = inside
     for places in PLACES:
-        code, whole = padded[:n].astype(np.int64), within[places[-1]] & solid[:n]
+        code = padded[:n].astype(np.int64)
         for k in places:
             code = code * SYMBOLS + padded[k:n + k]
-            whole = whole & solid[k:n + k]
         if len(places) == 3:
             code = SYMBOLS ** 3 + code * 2654435761 % (FEATURES - SYMBOLS ** 3)
-        yield code, whole, DECAY ** (places[-1] - len(places))
+        yield code, within[places[-1]], DECAY ** (places[-1] - len(places))
 
 
 def _word_scores(column: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
@@ -81,10 +78,13 @@ def _word_scores(column: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, np
     empty, line = (pa.scalar(x, pa.large_string()) for x in ("", "\n"))
     data, offsets = text_buffer(pc.binary_join_element_wise(empty, column.cast(pa.large_string()).fill_null(""), line))
     symbols = _SYMBOLS[data]
+    # Punctuation goes, so a word that it interrupts is read as one.
+    solid = symbols != PUNCTUATION
+    symbols, offsets = symbols[solid], np.concatenate(([0], np.cumsum(solid)))[offsets]
     starts = np.flatnonzero((symbols[:-1] == 0) & (symbols[1:] > 0))
     if not len(starts):
         return np.zeros(0), np.zeros(len(offsets), dtype=np.int64)
-    value, norm = np.zeros(len(data), np.float32), np.zeros(len(data), np.float32)
+    value, norm = np.zeros(len(symbols), np.float32), np.zeros(len(symbols), np.float32)
     for code, within, weight in _subsequences(symbols):
         value += np.where(within, model.features[code], np.float32(0)) * np.float32(weight)
         norm += within * np.float32(weight * weight)
