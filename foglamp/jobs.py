@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foglamp.plans import analysis, checks, cleanse, marts, star
+from foglamp.plans import analysis, checks, cleanse, marts, patterns, star
 from foglamp.plans.warehouse import warehouse_for
+from foglamp.streaming.incidents import latest_records
 
 
 def _wh(spark: SparkSession, folder: str):
@@ -365,3 +366,22 @@ def incident_outcome_history(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     return wh._layer("incident_outcome_history", "core",
                      lambda: analysis.incident_outcome_history(wh.raw("incident_reports")))
+
+
+def unusual_weather_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Extra incidents per category in months with unusual weather for their area and season."""
+    wh = _wh(spark, folder)
+    return patterns.unusual_weather_effect(wh.monthly_area_counts(), wh.dim_area_weather(), wh.dim_area(), wh.dim_date())
+
+
+def adjoining_area_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Areas that together with their neighbours have unusually high or low incident rates."""
+    wh = _wh(spark, folder)
+    return patterns.adjoining_area_hotspots(wh.clean_incidents(), wh.located_points(), wh.clean_boundaries(),
+                                            wh.dim_area(), wh.dim_crime_type(), wh.dim_date())
+
+
+def near_repeat_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether incidents of a category are followed by others close by in the next month."""
+    latest = latest_records(_wh(spark, folder).raw("incident_reports"))
+    return patterns.near_repeat_incidents(cleanse.clean_incidents_unkeyed(latest))

@@ -127,6 +127,13 @@ def current_incidents(spark: SparkSession, table: str) -> DataFrame:
     return loose.unionByName(_latest_version(keyed).select(*cols))
 
 
+def latest_records(records: DataFrame) -> DataFrame:
+    """The merged table of records that have all arrived: what the upsert leaves, computed at once."""
+    has_id = F.coalesce(F.col("crime_id") != "", F.lit(False))
+    records = records.select(*schemas.INCIDENT_REPORTS.fieldNames())
+    return records.where(~has_id).unionByName(_latest_version(records.where(has_id)))
+
+
 def compact_incidents(spark: SparkSession, table: str, target: str) -> None:
     """Write the merged table as the first batch of a new table, from which later batches can go on."""
     upsert_batch(spark, target, current_incidents(spark, table), -1)
