@@ -80,6 +80,19 @@ def clean_weather(readings: DataFrame, after_year: int = rules.WEATHER_AFTER_YEA
                       "max_temp", "min_temp", "air_frost_days", "rainfall", "hours_of_sun")
 
 
+def named_stations(weather: DataFrame) -> DataFrame:
+    """Give every station a usable ``area`` name.
+
+    A missing or empty name and a placeholder like ``Site 12`` become the
+    station's own name without a final ``data``, its first letter in upper case.
+    """
+    short = F.regexp_replace("station", r"data\z", "")
+    default = F.concat(F.upper(F.substring(short, 1, 1)), F.substring(short, 2, 2**31 - 1))
+    given = C.trim_spaces("area")
+    usable = given.isNotNull() & (given != "") & ~given.rlike(r"^Site [0-9]+\z")
+    return weather.withColumn("area", F.when(usable, given).otherwise(default))
+
+
 def clean_boundaries(raw: DataFrame, name_fix: tuple[str, str] = rules.AREA_NAME_PREFIX_FIX) -> DataFrame:
     """Trim area code and name, align one name's spelling, keep the polygon."""
     prefix, article = name_fix

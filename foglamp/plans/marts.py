@@ -29,6 +29,18 @@ def star_rows(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return df.join(w, "weather_id")
 
 
+def resolved_fact(pairs: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The fact with labels, area facts and weather values in place of keys, one row per fact row.
+
+    ``pairs`` is the fact at (crime_key, area_id) grain; an area listed twice
+    in the area dimension gives a row for each of its entries.
+    """
+    df = star_rows(pairs, dims).join(dims["area"], "area_id").join(dims["reported_by"], "reported_by_id").join(
+        dims["falls_within"], "falls_within_id").join(dims["outcome"], "outcome_id", "left")
+    return df.select("year", "month", "season", "reported_by", "falls_within", "crime_type", "outcome", "area_id",
+                     "la_name", "population", "deprivation_rating", "longitude", "latitude", *WEATHER)
+
+
 def exploration_summary(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Fact rows per (year, month, category) with the mean weather they occurred in."""
     g = star_rows(fact, dims).groupBy("year", "month", "crime_type").agg(

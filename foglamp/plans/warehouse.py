@@ -37,9 +37,9 @@ class Warehouse:
     """Lazily built, written-once tables over one landing folder."""
 
     def __init__(self, spark: SparkSession, landing_folder: str, root: str | None = None,
-                 fmt: str = "parquet"):
+                 fmt: str = "parquet", polygon_fmt: str = "parquet"):
         self.spark = spark
-        self.source = Landing(spark, landing_folder, fmt)
+        self.source = Landing(spark, landing_folder, fmt, polygon_fmt)
         self.landing = self.source
         self.root = root or work_root(spark)
         self._tables: dict[str, DataFrame] = {}
@@ -185,6 +185,15 @@ class Warehouse:
         view = marts.exploration_summary(self.build_fact(), self.dims())
         return publish_view(view, "exploration_summary")
 
+    def resolved_fact(self) -> DataFrame:
+        """The fact as one flat table, every key replaced by what it stands for."""
+        return self._layer("resolved_fact", "mart", lambda: marts.resolved_fact(self.fact_pairs(), self.dims()))
+
+    def named_weather(self) -> DataFrame:
+        """The cleaned readings with a usable name for every station."""
+        return self._layer("named_weather", "core", lambda: cleanse.named_stations(
+            cleanse.clean_weather(self.raw("station_readings"))))
+
     def gradient_map(self) -> DataFrame:
         return self._layer("gradient_map", "mart",
                            lambda: marts.gradient_map(self.monthly_area_counts(), self.dim_area()),
@@ -221,7 +230,7 @@ class Warehouse:
         only when all are built and their keys hold. Tables handed out before
         stay readable, and a failed refresh changes nothing.
         """
-        fresh = Warehouse(self.spark, self.source.folder, fmt=self.source.fmt)
+        fresh = Warehouse(self.spark, self.source.folder, fmt=self.source.fmt, polygon_fmt=self.source.polygon_fmt)
         fresh.stage_inputs()
         counts = [(name, getattr(fresh, name)().count()) for name, _layer in REFRESH_ORDER]
         # An area listed twice in the population table has two dimension rows by design.

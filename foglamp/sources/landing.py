@@ -21,11 +21,11 @@ SOURCE_FILE = "_source_file"
 SOURCE_ROW = "_source_row"
 FILE_NAME = "_file_name"
 
-# CSV text marking a missing value; a quoted empty field ("") stays the empty string and
-# surrounding spaces are kept, since the cleansing rules decide what they mean. Files with
-# line breaks inside quoted fields need ``multiLine``, which reads each file in one task.
+# CSV text marking a missing value, beside an unquoted empty field; a quoted empty field ("") stays
+# the empty string and surrounding spaces are kept, since the cleansing rules decide what they mean.
+# Quoted fields may hold line breaks, so one task reads each file: land large tables as many files.
 CSV_NULL = "\\N"
-CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "nullValue": CSV_NULL,
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "nullValue": CSV_NULL, "multiLine": True,
                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -111,12 +111,16 @@ def seed_events(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 class Landing:
-    """The raw landing folder: one ``<table>.parquet`` (file or folder) per input."""
+    """The raw landing folder: one ``<table>.<fmt>`` (file or folder) per input.
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
+    Polygons are nested, so beside delimited files they land in ``polygon_fmt`` (Parquet or JSON).
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet", polygon_fmt: str = "parquet"):
         self.spark = spark
         self.folder = folder
         self.fmt = fmt
+        self.polygon_fmt = polygon_fmt if fmt == "csv" else fmt
 
     def path(self, name: str) -> str:
         return os.path.join(self.folder, f"{name}.{self.fmt}")
@@ -132,9 +136,8 @@ class Landing:
         return read_stations(self.spark, self.path("station_readings"), self.fmt)
 
     def boundaries(self) -> DataFrame:
-        """Polygons are nested, so beside delimited files they land as Parquet."""
-        fmt = "parquet" if self.fmt == "csv" else self.fmt
-        return read_boundaries(self.spark, os.path.join(self.folder, f"area_boundaries.{fmt}"), fmt)
+        path = os.path.join(self.folder, f"area_boundaries.{self.polygon_fmt}")
+        return read_boundaries(self.spark, path, self.polygon_fmt)
 
     def table(self, name: str) -> DataFrame:
         return read_lookup(self.spark, self.path(name), schemas.LANDING[name], self.fmt)
