@@ -79,18 +79,31 @@ def _apart(a: Column, b: Column) -> Column:
     return (a["end"] <= b["start"]) | (b["end"] <= a["start"])
 
 
+def _secret_parts(text: Column, kind: str) -> Column:
+    """The rule's spans without what only announces the secret, such as the name that it is assigned to."""
+    pattern, group, least = RULES[kind]
+
+    def part(span: Column) -> Column:
+        secret = F.regexp_extract(span["found"], pattern, group)
+        return F.struct((span["end"] - F.length(secret)).alias("start"), span["end"].alias("end"), span["kind"].alias("kind"), secret.alias("found"))
+
+    return F.transform(spans(text, pattern, kind, group, least), part)
+
+
 def labelled_strings(docs: DataFrame) -> DataFrame:
     """Strings (string, is_random) from up to about TRAIN_TEXTS documents, labelled by the rules.
 
-    What a rule finds is random; other runs of key characters are not.
+    The secrets that a rule finds are random, of an assignment only its value; other runs of key characters are not.
+    Values are split at dots, which the models don't know.
     """
     share = max(1, docs.count() // TRAIN_TEXTS)
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
-    ruled = F.concat(*(spans(F.col("text"), RULES[k][0], k, *RULES[k][1:]) for k in ("access", "hex")))
+    ruled = F.concat(*(_secret_parts(F.col("text"), kind) for kind in RULES))
     both = sample.select(ruled.alias("ruled"), spans(F.col("text"), CANDIDATE.replace("16", "8"), "random").alias("runs"))
     usual = F.filter("runs", lambda s: F.forall("ruled", lambda r: _apart(r, s)))
-    return both.select(F.explode("ruled.found").alias("string"), F.lit(True).alias("is_random")).union(
-        both.select(F.explode(usual["found"]), F.lit(False)))
+    secrets = F.flatten(F.transform("ruled.found", lambda s: F.split(s, r"\.")))
+    labelled = lambda strings, is_random: F.transform(strings, lambda s: F.struct(s.alias("string"), F.lit(is_random).alias("is_random")))
+    return both.select(F.explode(F.concat(labelled(secrets, True), labelled(usual["found"], False))).alias("s")).select("s.*")
 
 
 def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:

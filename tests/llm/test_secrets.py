@@ -52,3 +52,22 @@ def test_models_tell_random_strings_from_words(spark):
     right = sum((len(r["added"]) == 1) == (r["doc_id"] % 2 == 1) for r in found)
     assert right >= 196
     assert all((s["start"], s["end"]) == (4, 36) for r in found if r["doc_id"] % 2 for s in r["added"])
+
+
+def test_assigned_values_are_labelled_random(spark):
+    rows = [(1, "my_api_key: Ab3dEfGh.iJkL9mNo and usual_name"), (2, "token=QwErTy12UiOp"), (3, "see ZxCvBn34MmKk here"), (4, None),
+            (5, "other_secret = " + "AKIA" + "Q7" * 8)]
+    got = secrets.labelled_strings(spark.createDataFrame(rows, "doc_id long, text string")).distinct().collect()
+    assert {r["string"] for r in got if r["is_random"]} == {"Ab3dEfGh", "iJkL9mNo", "QwErTy12UiOp", "AKIA" + "Q7" * 8}
+    assert {r["string"] for r in got if not r["is_random"]} == {"my_api_key", "usual_name", "ZxCvBn34MmKk", "other_secret"}
+
+
+def test_assigned_keys_teach_what_free_standing_keys_look_like(spark):
+    draw = random.Random(5)
+    key = lambda: "".join(draw.choice(secrets.SYMBOLS[:62]) for _ in range(40))
+    usual = lambda: "_".join(draw.choice(["value", "number", "maximum", "container", "setting"]) for _ in range(4))
+    rows = [(k, f"{usual()} {usual()} api_key: {key()}") for k in range(300)]
+    ratios = secrets.fit(secrets.labelled_strings(spark.createDataFrame(rows, "doc_id long, text string")))
+    free = spark.createDataFrame([(k, f"see {key() if k % 2 else usual()} here") for k in range(200)], "doc_id long, text string")
+    found = secrets.find_secrets(free, ratios).collect()
+    assert sum(len(r["added"]) == r["doc_id"] % 2 for r in found) >= 196
