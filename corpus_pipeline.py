@@ -7,6 +7,7 @@ the last returns their tokens. ``folder`` holds the corpus tables, of which ``la
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,25 +19,29 @@ from foglamp.sources.publish import written
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the text classifier and their site's record call good."""
     weights = quality.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    scores = quality.quality_scores(docs, weights, "source", "lang")
-    return _without(docs, scores.where(F.col("quality") < quality.LEAST_QUALITY))
+    return _without(docs, lambda rows: quality.quality_scores(rows, weights, "source", "lang").where(
+        F.col("quality") < quality.LEAST_QUALITY))
 
 
 def one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The best copy of each group of equal texts."""
-    return _without(docs, exact_dedup.exact_duplicates(docs, exact_dedup.earlier_half(docs)).where(~F.col("kept")))
+    return _without(docs, lambda rows: exact_dedup.exact_duplicates(rows, exact_dedup.earlier_half(rows)).where(~F.col("kept")))
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return _without(docs, near_dedup.near_duplicates(docs).where(~F.col("kept")))
+    return _without(docs, lambda rows: near_dedup.near_duplicates(rows).where(~F.col("kept")))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix takes them: a document taken twice occurs twice."""
-    counts = mixing.mix(docs, F.array("source"), mixing.words(F.col("text")), mixing.cycled_weights)
-    return docs.join(counts.select("doc_id", "repeats"), "doc_id").where("repeats > 0").withColumn(
-        "repeats", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select(docs.columns)
+    size = mixing.words(F.col("text"))
+    # The mix treats rows alike that have the same id, source and size, so these three find a row's count.
+    counts = mixing.mix(docs, F.array("source"), size, mixing.cycled_weights).select(
+        F.col("doc_id").alias("_id"), F.col("sources")[0].alias("_source"), F.col("size").alias("_words"), F.col("repeats").alias("_repeats")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("_size") == F.col("_words"))
+    return docs.withColumn("_size", size).join(counts, same).where("_repeats > 0").withColumn(
+        "_repeat", F.explode(F.sequence(F.lit(1), F.col("_repeats")))).select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,8 +50,22 @@ def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return byte_bpe.token_digests(docs, ranks)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """Adds _row, which differs in every row and sorts like doc_id, nulls last.
+
+    It is doc_id itself unless that is null or repeated somewhere; then the rows are numbered, and written so that the
+    numbers stay the same for all who read them.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    return written(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")).withColumn("_row", F.monotonically_increasing_id()))
+
+
+def _without(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows of docs but those that ``dropped`` returns; it sees each row under a doc_id of its own."""
+    rows = _with_keys(docs)
+    gone = dropped(rows.withColumn("doc_id", F.col("_row")).drop("_row")).select(F.col("doc_id").alias("_row"))
+    return rows.join(gone, "_row", "left_anti").select(docs.columns)
 
 
 STAGES = [
