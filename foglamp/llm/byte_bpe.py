@@ -61,32 +61,29 @@ def _encoded(rows: DataFrame, keys: list[str], ranks: bytes, columns: list[str])
     return rows.select(*keys, "text").mapInArrow(run, ", ".join([*(f"{k} {types[k]}" for k in keys), *(f"{c} binary" for c in columns)]))
 
 
-def _boundaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Where pre-tokens start in each chunk's first OVERLAP characters, and beyond its first CHUNK characters."""
-    pattern = regex.compile(PATTERN)
-    for batch in batches:
-        heads, tails = [], []
-        for text in batch.column("text").to_pylist():
-            starts = np.array([m.start() for m in pattern.finditer(text)], dtype=np.int32)
-            heads.append(starts[starts < OVERLAP])
-            tails.append(starts[(starts >= CHUNK) & (starts <= len(text) - LOOK_AHEAD)] - CHUNK)
-        arrays = [pa.array(x, pa.list_(pa.int32())) for x in (heads, tails)]
-        yield pa.RecordBatch.from_arrays([*map(batch.column, ("key", "chunk", "text")), *arrays],
-                                         ["key", "chunk", "text", "head", "tail"])
-
-
-def _encoded_long(texts: DataFrame, ranks: bytes, columns: list[str]) -> DataFrame:
+def _boundaries(chunk: int, overlap: int):
+    """Where a chunk can be cut: starts of pre-tokens in its first ``overlap`` characters, and beyond its first ``chunk``.
+
+    White space before a cut would end its piece, where the pattern reads it differently, so there is no cut after any.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pattern = regex.compile(PATTERN)
+        for batch in batches:
+            heads, tails = [], []
+            for text in batch.column("text").to_pylist():
+                starts = np.array([m.start() for m in pattern.finditer(text) if m.start() == 0 or not text[m.start() - 1].isspace()],
+                                  dtype=np.int32)
+                heads.append(starts[starts < overlap])
+                tails.append(starts[(starts >= chunk) & (starts <= len(text) - LOOK_AHEAD)] - chunk)
+            arrays = [pa.array(x, pa.list_(pa.int32())) for x in (heads, tails)]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, ("key", "chunk", "text")), *arrays],
+                                             ["key", "chunk", "text", "head", "tail"])
+    return run
+
+
+def _encoded_long(texts: DataFrame, ranks: bytes, columns: list[str], chunk: int, overlap: int) -> DataFrame:
     """key and columns of long texts (key, text)."""
-    last = F.floor((F.length("text") - 1) / CHUNK).cast("int")
-    chunks = texts.select("key", "text", F.explode(F.sequence(F.lit(0), last)).alias("chunk")).select(
-        "key", "chunk", F.substring("text", F.col("chunk") * CHUNK + 1, F.lit(CHUNK + OVERLAP)).alias("text"))
-    seen = chunks.repartition("key", "chunk").mapInArrow(
-        _boundaries, "key string, chunk int, text string, head array<int>, tail array<int>")
-    order = Window.partitionBy("key").orderBy("chunk")
-    meeting = F.array_min(F.array_intersect("head", F.lag("tail").over(order)))
-    cut = seen.withColumn("start", F.when(F.col("chunk") == 0, 0).otherwise(meeting))
-    cut = cut.withColumn("end", F.coalesce(F.lead("start").over(order) + CHUNK, F.length("text"))).withColumn(
-        "lost", F.max(F.col("start").isNull()).over(Window.partitionBy("key")))
+    cut = stitched(texts, chunk, overlap)
     pieces = cut.where("not lost").select("key", "chunk", F.expr("substring(text, start + 1, end - start)").alias("text"))
     parts = _encoded(pieces, ["key", "chunk"], ranks, columns).groupBy("key").agg(
         F.array_sort(F.collect_list(F.struct("chunk", *columns))).alias("parts"))
@@ -96,16 +93,35 @@ def _encoded_long(texts: DataFrame, ranks: bytes, columns: list[str]) -> DataFra
     return parts.select("key", *joined).union(_encoded(whole, ["key"], ranks, columns))
 
 
-def encode(docs: DataFrame, ranks: bytes, round_trip: bool = False) -> DataFrame:
+def stitched(texts: DataFrame, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
+    """Overlapping chunks of long texts (key, text) with start and end of the piece that each contributes.
+
+    ``lost`` marks the texts in which some neighbours never fall into step.
+    """
+    last = F.floor((F.length("text") - 1) / chunk).cast("int")
+    chunks = texts.select("key", "text", F.explode(F.sequence(F.lit(0), last)).alias("chunk")).select(
+        "key", "chunk", F.substring("text", F.col("chunk") * chunk + 1, F.lit(chunk + overlap)).alias("text"))
+    seen = chunks.repartition("key", "chunk").mapInArrow(
+        _boundaries(chunk, overlap), "key string, chunk int, text string, head array<int>, tail array<int>")
+    order = Window.partitionBy("key").orderBy("chunk")
+    meeting = F.array_min(F.array_intersect("head", F.lag("tail").over(order)))
+    cut = seen.withColumn("start", F.when(F.col("chunk") == 0, 0).otherwise(meeting))
+    return cut.withColumn("end", F.coalesce(F.lead("start").over(order) + chunk, F.length("text"))).withColumn(
+        "lost", F.max(F.col("start").isNull()).over(Window.partitionBy("key")))
+
+
+def encode(docs: DataFrame, ranks: bytes, round_trip: bool = False, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """doc_id and token_ids of every whole text: its ids as little-endian unsigned 32-bit integers.
 
-    With ``round_trip`` also decoded, the bytes that the ids stand for, made where the ids are still in memory. Special tokens are not recognised. Null and empty texts have no ids; repeated rows stay; other columns are ignored.
+    With ``round_trip`` also decoded, the bytes that the ids stand for, made where the ids are still in memory. Special
+    tokens are not recognised. Null and empty texts have no ids; repeated rows stay; other columns are ignored. Texts of
+    more than ``chunk + overlap`` characters are encoded in chunks; the ids are the same for any sizes.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    is_long = F.length("text") > CHUNK + OVERLAP
+    is_long = F.length("text") > chunk + overlap
     columns = ["token_ids", "decoded"] if round_trip else ["token_ids"]
     long = rows.where(is_long).withColumn("key", F.sha2("text", 256))
-    encoded = _encoded_long(long.select("key", "text").dropDuplicates(["key"]), ranks, columns)
+    encoded = _encoded_long(long.select("key", "text").dropDuplicates(["key"]), ranks, columns, chunk, overlap)
     return _encoded(rows.where(~is_long), ["doc_id"], ranks, columns).union(
         long.select("doc_id", "key").join(encoded, "key").select("doc_id", *columns))
 
@@ -122,9 +138,9 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     return encoded.mapInArrow(run, f"{schema}, decoded binary")
 
 
-def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
+def token_digests(docs: DataFrame, ranks: bytes, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """doc_id, number of tokens, and checksums of the ids and of the text that they decode to."""
-    return encode(docs, ranks, round_trip=True).select(
+    return encode(docs, ranks, True, chunk, overlap).select(
         "doc_id", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 
 import numpy as np
 import pytest
@@ -37,12 +38,16 @@ def test_ids_and_round_trip(spark, ranks, documents, odd_documents, odd_rows, no
     assert {tuple(r) for r in decoded.collect()} == set(documents)
 
 
-def test_stitching_of_short_chunks(spark, ranks, documents, monkeypatch):
-    monkeypatch.setattr(byte_bpe, "CHUNK", 200)
-    monkeypatch.setattr(byte_bpe, "OVERLAP", 40)
-    rows = [*documents, (1000, "it're  \n  " * 200), (1001, "z" * 500), (1002, " " * 700 + "end"), (1003, "a'll b've" * 100)]
-    got = byte_bpe.token_digests(spark.createDataFrame(rows, "doc_id long, text string"), ranks).collect()
+def test_stitching_of_short_chunks(spark, ranks, documents):
+    draw = random.Random(6)
+    parts = ["one", " two", "\n\n", "\t", "  ", " \n ", "it're", "'ll", "42", "?!", " é", "\u00a0", "\r\n", "x" * 30]
+    mixed = ["".join(draw.choice(parts) for _ in range(draw.randrange(60, 400))) for _ in range(400)]
+    rows = [*documents, *enumerate(mixed, 10_000), (1000, "it're  \n  " * 200), (1001, "z" * 500), (1002, " " * 700 + "end"), (1003, "a'll b've" * 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = byte_bpe.token_digests(docs, ranks, chunk=50, overlap=40).collect()
     assert {tuple(r) for r in got} == {(i, *digests(ranks, t)) for i, t in rows}
+    pieces = byte_bpe.stitched(docs.where("doc_id >= 10000").select(F.col("doc_id").cast("string").alias("key"), "text"), 50, 40)
+    assert pieces.where("not lost and chunk > 0").count() > 1000
 
 
 def test_counts_of_whole_texts_and_prefixes(spark, tokenizer, documents, odd_documents, odd_rows, no_documents):
