@@ -75,7 +75,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
         F.xxhash64("doc_id"), "doc_id")
     sample = ranked.where("quality = 1").limit(TRAIN_TEXTS).union(ranked.where("quality = 0").limit(TRAIN_TEXTS))
     names = [f"f{k}" for k in range(text_features(pa.array([""])).shape[1])]
-    rows = _with_features(docs.join(F.broadcast(sample), "doc_id"), ["quality"], lambda x: x.T,
+    rows = _with_features(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), ["quality"], lambda x: x.T,
                           "quality double, " + ", ".join(f"{n} double" for n in names)).toPandas().to_numpy()
     if not len(rows):
         return np.zeros(len(names) + 1)

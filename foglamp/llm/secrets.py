@@ -7,6 +7,7 @@ is well above that under the second is reported as ``random``. Everything is a c
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -26,10 +27,41 @@ SYMBOLS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 LEAST_RATIO = 12.0
 #: How many pairs the prior expectation of a character's successors counts for.
 SMOOTHING = 20.0
+#: Values that gather in one array before they join the others, and pairs of characters read from one piece of a string.
+BLOCK, PIECE = 256, 48
 #: Texts that labelled strings are taken from.
 TRAIN_TEXTS = 20_000
 
 
+def _given(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of a value that is computed once, however often the result names it."""
+    return F.transform(F.array(value), result)[0]
+
+
+def _running(rows: Column, zero: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """An array with one value of type ``kind`` for each row, made while a state runs along the array.
+
+    ``step`` turns state and row into the next state and the value. Values gather in blocks first, because appending to an
+    array copies it: so a million rows cost little more than a million steps.
+    """
+    def state(at: Column, values: Column) -> Column:
+        return F.struct(at.alias("at"), values.alias("values"))
+
+    def one(held: Column, row: Column) -> Column:
+        at, value = step(held["at"], row)
+        return state(at, F.concat(held["values"], F.array(value)))
+
+    def every(rows: Column) -> Column:
+        def block(held: Column, start: Column) -> Column:
+            inner = F.aggregate(F.slice(rows, start, BLOCK), state(held["at"], F.array().cast(f"array<{kind}>")), one)
+            return _given(inner, lambda part: state(part["at"], F.concat(held["values"], F.array(part["values"]))))
+
+        starts = F.when(F.size(rows) > 0, F.sequence(F.lit(1), F.size(rows), F.lit(BLOCK))).otherwise(F.array().cast("array<int>"))
+        return F.flatten(F.aggregate(starts, state(zero, F.array().cast(f"array<array<{kind}>>")), block, lambda held: held["values"]))
+
+    return _given(rows, every)
+
+
 def spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0) -> Column:
     """Array of (start, end, kind, found) of the pattern's matches, leftmost first and without overlap.
 
@@ -37,23 +69,50 @@ def spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0)
     """
     found, inner = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, group))
     between = F.when(F.size(found) > 0, F.split(text, pattern, -1)).otherwise(F.array().cast("array<string>"))
-    rows = F.arrays_zip(found.alias("found"), inner.alias("inner"), F.slice(between, 1, F.greatest(F.size(found), F.lit(0))).alias("gap"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,kind:string,found:string>>").alias("spans"))
+    rows = F.arrays_zip(found.alias("found"), F.transform(inner, F.length).alias("inner"),
+                        F.slice(F.transform(between, F.length), 1, F.greatest(F.size(found), F.lit(0))).alias("gap"))
 
-    def step(state: Column, row: Column) -> Column:
-        begin = state["at"] + F.length(row["gap"])
-        end = begin + F.length(row["found"])
-        span = F.struct(begin.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), row["found"].alias("found"))
-        return F.struct(end.alias("at"), F.when(F.length(row["inner"]) >= least, F.concat(state["spans"], F.array(span))).otherwise(
-            state["spans"]).alias("spans"))
+    def step(at: Column, row: Column) -> tuple[Column, Column]:
+        end = at + row["gap"] + F.length(row["found"])
+        return end, F.struct((at + row["gap"]).alias("start"), end.alias("end"), F.lit(kind).alias("kind"), row["found"].alias("found"),
+                             row["inner"].alias("inner"))
 
-    return F.aggregate(rows, start, step, lambda state: state["spans"])
+    every = _running(rows, F.lit(0), step, "struct<start:int,end:int,kind:string,found:string,inner:int>")
+    return F.transform(F.filter(every, lambda s: s["inner"] >= least),
+                       lambda s: F.struct(*(s[c].alias(c) for c in ("start", "end", "kind", "found"))))
+
+
+def _clear(runs: Column, others: Column) -> Column:
+    """The runs that overlap none of the others; both are arrays of spans.
+
+    Read in order of their starts, a run is clear if all others before it have ended, and the next one starts behind it.
+    """
+    listed = lambda spans_, own: F.transform(spans_, lambda s: F.struct(
+        s["start"].alias("start"), F.lit(own).alias("own"), s["end"].alias("end"), s["kind"].alias("kind"), s["found"].alias("found")))
+
+    def marked(both: Column) -> Column:
+        ended = _running(both, F.lit(-1), lambda at, s: (
+            F.when(s["own"], at).otherwise(F.greatest(at, s["end"])), s["start"] >= at), "boolean")
+        free = _running(F.reverse(both), F.lit((1 << 31) - 1), lambda at, s: (
+            F.when(s["own"], at).otherwise(s["start"]), s["end"] <= at), "boolean")
+        kept = F.filter(F.arrays_zip(both.alias("span"), ended.alias("ended"), F.reverse(free).alias("free")),
+                        lambda s: s["span"]["own"] & s["ended"] & s["free"])
+        return F.transform(kept, lambda s: F.struct(*(s["span"][c].alias(c) for c in ("start", "end", "kind", "found"))))
+
+    both = F.array_sort(F.concat(listed(runs, True), listed(others, False)))
+    return F.when((F.size(runs) == 0) | (F.size(others) == 0), runs).otherwise(_given(both, marked))
 
 
 def _pairs(word: Column) -> Column:
-    """Numbers of the pairs of neighbouring characters in a string of SYMBOLS."""
-    place = lambda i: F.instr(F.lit(SYMBOLS), F.substring(word, i, F.lit(1)))
-    return F.transform(F.sequence(F.lit(1), F.length(word) - 1), lambda i: (place(i) - 1) * len(SYMBOLS) + place(i + 1))
+    """Numbers of the pairs of neighbouring characters in a string of SYMBOLS, in arrays of up to PIECE pairs.
+
+    Counting to a character takes as many steps as there are before it, so the string is first cut into short pieces,
+    each with the character that follows it.
+    """
+    pieces = F.regexp_extract_all(word, F.lit("(?=(.{2,%d})).{1,%d}" % (PIECE + 1, PIECE)), F.lit(1))
+    place = lambda piece, i: F.instr(F.lit(SYMBOLS), F.substring(piece, i, F.lit(1)))
+    return F.transform(pieces, lambda piece: F.transform(F.sequence(F.lit(1), F.length(piece) - 1), lambda i: (
+        place(piece, i) - 1) * len(SYMBOLS) + place(piece, i + 1)))
 
 
 def fit(strings: DataFrame) -> list[float]:
@@ -63,7 +122,7 @@ def fit(strings: DataFrame) -> list[float]:
     being equally common, so without samples nothing is told apart. Strings of one character and nulls are ignored.
     """
     known = strings.where("length(string) > 1 and is_random is not null").distinct()
-    seen = known.select("is_random", F.explode(_pairs(F.col("string"))).alias("pair")).groupBy("is_random", "pair").count()
+    seen = known.select("is_random", F.explode(F.flatten(_pairs(F.col("string")))).alias("pair")).groupBy("is_random", "pair").count()
     n = len(SYMBOLS)
     counts = {True: np.zeros((n, n)), False: np.zeros((n, n))}
     for row in seen.collect():
@@ -75,10 +134,6 @@ def fit(strings: DataFrame) -> list[float]:
     return (np.log(chance[True]) - np.log(chance[False])).ravel().tolist()
 
 
-def _apart(a: Column, b: Column) -> Column:
-    return (a["end"] <= b["start"]) | (b["end"] <= a["start"])
-
-
 def _secret_parts(text: Column, kind: str) -> Column:
     """The rule's spans without what only announces the secret, such as the name that it is assigned to."""
     pattern, group, least = RULES[kind]
@@ -100,7 +155,7 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
     ruled = F.concat(*(_secret_parts(F.col("text"), kind) for kind in RULES))
     both = sample.select(ruled.alias("ruled"), spans(F.col("text"), CANDIDATE.replace("16", "8"), "random").alias("runs"))
-    usual = F.filter("runs", lambda s: F.forall("ruled", lambda r: _apart(r, s)))
+    usual = _clear(F.col("runs"), F.col("ruled"))
     secrets = F.flatten(F.transform("ruled.found", lambda s: F.split(s, r"\.")))
     labelled = lambda strings, is_random: F.transform(strings, lambda s: F.struct(s.alias("string"), F.lit(is_random).alias("is_random")))
     return both.select(F.explode(F.concat(labelled(secrets, True), labelled(usual["found"], False))).alias("s")).select("s.*")
@@ -117,10 +172,11 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
         spans(text, pattern, kind, group, least).alias(kind) for kind, (pattern, group, least) in RULES.items()),
         spans(text, CANDIDATE, "random").alias("runs"))
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
-    ratio = lambda s: F.aggregate(_pairs(s["found"]), F.lit(0.0), lambda total, pair: total + F.element_at(table, pair))
+    ratio = lambda s: F.aggregate(_pairs(s["found"]), F.lit(0.0), lambda total, piece: F.aggregate(
+        piece, total, lambda sum_, pair: sum_ + F.element_at(table, pair)))
     base = F.array_sort(F.concat(*RULES), _in_order)
-    return found.select("doc_id", base.alias("base"), "runs").select("doc_id", "base", F.filter(
-        "runs", lambda s: F.forall("base", lambda b: _apart(b, s)) & (ratio(s) >= LEAST_RATIO)).alias("added"))
+    return found.select("doc_id", base.alias("base"), F.filter("runs", lambda s: ratio(s) >= LEAST_RATIO).alias("runs")).select(
+        "doc_id", "base", _clear(F.col("runs"), F.col("base")).alias("added"))
 
 
 def _in_order(a: Column, b: Column) -> Column:

@@ -40,10 +40,11 @@ def shards(rows: DataFrame, key: str, size: Column, limit: int) -> DataFrame:
 
     ``shard`` is the bucket's hash prefix as a string of ``depth`` bits. Every shard's sizes add up to ``limit`` at most,
     unless it holds a single key: rows with the same key stay together, and a row over the limit has a shard of its own.
-    A null key is a key like any other; a null size counts as 0.
+    A null key is a key like any other; a null size counts as 0. Columns of these three names are replaced, all others stay.
     """
-    hashed = rows.withColumn("n_bytes", F.coalesce(size, F.lit(0)).cast("long")).withColumn(
-        "hash", F.shiftrightunsigned(F.xxhash64(F.col(key)), 1))
+    kept = [F.col(f"`{c}`") for c in rows.columns if c not in ("shard", "depth", "n_bytes")]
+    hashed = rows.select(F.struct(*kept, F.lit(None).alias("_")).alias("row"), F.coalesce(size, F.lit(0)).cast("long").alias("n_bytes"),
+                         F.shiftrightunsigned(F.xxhash64(F.col(key)), 1).alias("hash"))
     light = written(hashed.groupBy("hash").agg(F.sum("n_bytes").alias("n_bytes")))
     total = light.agg(F.sum("n_bytes")).first()[0] or 0
     bits = min(MOST_BITS, (total * CELLS // limit).bit_length())
@@ -57,7 +58,8 @@ def shards(rows: DataFrame, key: str, size: Column, limit: int) -> DataFrame:
     depths = light.withColumn("cell", _prefix(bits)).join(planned.select("cell", "depth"), "cell").join(
         deeper, "hash", "left").select("hash", F.coalesce("deeper", F.least("depth", F.lit(bits))).alias("depth"))
     name = F.substring(F.lpad(F.bin("hash"), MOST_BITS, "0"), F.lit(1), F.col("depth"))
-    return hashed.join(depths, "hash").withColumn("shard", name).drop("hash")
+    fields = [F.col("row")[c].alias(c) for c in rows.columns if c not in ("shard", "depth", "n_bytes")]
+    return hashed.join(depths, "hash").select(*fields, name.alias("shard"), "depth", "n_bytes")
 
 
 def corpus_shards(spark: SparkSession, folder: str, limit: int = 64 << 20) -> DataFrame:

@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, hash string, size string, shard int"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, hash string, size string, shard int, " + \
+    ", ".join(f"{name} string" for name in ("quality", "depth", "_id", "_size", "_row", "label", "kept", "key", "row", "repeats", "n_bytes"))
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +27,7 @@ def odd_rows():
 @pytest.fixture(scope="session")
 def odd_documents(spark, odd_rows):
     """The odd rows as a table with extra columns, some named like those that operators use themselves."""
-    return spark.createDataFrame([(*r, "h", "s", 1) for r in odd_rows], SCHEMA)
+    return spark.createDataFrame([(*r, "h", "s", 1, *"qdirwlkeopb") for r in odd_rows], SCHEMA)
 
 
 @pytest.fixture(scope="session")

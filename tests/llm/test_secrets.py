@@ -39,6 +39,16 @@ def test_rules_match_python(spark, texts, odd_documents, odd_rows, no_documents)
     assert secrets.find_secrets(no_documents, none).count() == 0
 
 
+def test_very_long_strings_and_very_many_matches(spark):
+    ratios = [1.0] * len(secrets.SYMBOLS) ** 2
+    run, pair = "Ab3+" * 250_000, "token=abcdefg1 " + "Qx7" * 9 + " "
+    docs = spark.createDataFrame([(1, f"see {run} here"), (2, pair * 40_000)], "doc_id long, text string")
+    one, many = secrets.find_secrets(docs, ratios).orderBy("doc_id").collect()
+    assert (one["base"], [(s["start"], s["end"]) for s in one["added"]]) == ([], [(4, 4 + len(run))])
+    assert [s["start"] for s in many["base"]] == [len(pair) * k for k in range(40_000)]
+    assert [s["start"] for s in many["added"]] == [len(pair) * k + 15 for k in range(40_000)]
+
+
 def test_models_tell_random_strings_from_words(spark):
     draw = random.Random(8)
     letters = secrets.SYMBOLS[:62]
