@@ -35,13 +35,13 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix takes them: a document taken twice occurs twice."""
-    size = mixing.words(F.col("text"))
     # The mix treats rows alike that have the same id, source and size, so these three find a row's count.
-    counts = mixing.mix(docs, F.array("source"), size, mixing.cycled_weights).select(
-        F.col("doc_id").alias("_id"), F.col("sources")[0].alias("_source"), F.col("size").alias("_words"), F.col("repeats").alias("_repeats")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("_size") == F.col("_words"))
-    return docs.withColumn("_size", size).join(counts, same).where("_repeats > 0").withColumn(
-        "_repeat", F.explode(F.sequence(F.lit(1), F.col("_repeats")))).select(docs.columns)
+    counts = mixing.mix(docs, F.array("source"), mixing.words(F.col("text")), mixing.cycled_weights).select(
+        "doc_id", F.col("sources")[0].alias("source"), "size", "repeats").distinct()
+    rows = docs.select(F.struct("*").alias("row"), mixing.words(F.col("text")).alias("words"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & F.col("row.source").eqNullSafe(F.col("source")) & (F.col("words") == F.col("size"))
+    return rows.join(counts, same).where("repeats > 0").withColumn(
+        "repeat", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select("row.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,21 +51,23 @@ def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def _with_keys(docs: DataFrame) -> DataFrame:
-    """Adds _row, which differs in every row and sorts like doc_id, nulls last.
+    """(key, row) of every document; the key differs in every row and sorts like doc_id, nulls last.
 
     It is doc_id itself unless that is null or repeated somewhere; then the rows are numbered, and written so that the
     numbers stay the same for all who read them.
     """
+    rows = docs.select(F.struct("*").alias("row"))
     if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
-        return docs.withColumn("_row", F.col("doc_id"))
-    return written(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")).withColumn("_row", F.monotonically_increasing_id()))
+        return rows.select(F.col("row.doc_id").alias("key"), "row")
+    return written(rows.orderBy(F.col("row.doc_id").asc_nulls_last(), F.xxhash64("row.text")).select(
+        F.monotonically_increasing_id().alias("key"), "row"))
 
 
 def _without(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Rows of docs but those that ``dropped`` returns; it sees each row under a doc_id of its own."""
     rows = _with_keys(docs)
-    gone = dropped(rows.withColumn("doc_id", F.col("_row")).drop("_row")).select(F.col("doc_id").alias("_row"))
-    return rows.join(gone, "_row", "left_anti").select(docs.columns)
+    columns = [F.col("key" if c == "doc_id" else f"row.`{c}`").alias(c) for c in docs.columns]
+    return rows.join(dropped(rows.select(*columns)).select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")
 
 
 STAGES = [
