@@ -37,9 +37,9 @@ class Warehouse:
     """Lazily built, written-once tables over one landing folder."""
 
     def __init__(self, spark: SparkSession, landing_folder: str, root: str | None = None,
-                 fmt: str = "parquet", polygon_fmt: str = "parquet"):
+                 fmt: str = "parquet", polygon_fmt: str = "parquet", set_aside: bool = False):
         self.spark = spark
-        self.source = Landing(spark, landing_folder, fmt, polygon_fmt)
+        self.source = Landing(spark, landing_folder, fmt, polygon_fmt, set_aside)
         self.landing = self.source
         self.root = root or work_root(spark)
         self._tables: dict[str, DataFrame] = {}
@@ -71,6 +71,10 @@ class Warehouse:
         return self._layer("clean_incidents", "core",
                            lambda: cleanse.clean_incidents(self.raw("incident_reports")))
 
+    def incident_files_set_aside(self) -> DataFrame:
+        """Delimited incident files that were not loaded, with the columns they lack."""
+        return self._layer("incident_files_set_aside", "staging", self.source.incident_files_set_aside)
+
     def clean_weather(self) -> DataFrame:
         return self._layer("clean_weather", "core",
                            lambda: cleanse.clean_weather(self.raw("station_readings")))
@@ -230,7 +234,8 @@ class Warehouse:
         only when all are built and their keys hold. Tables handed out before
         stay readable, and a failed refresh changes nothing.
         """
-        fresh = Warehouse(self.spark, self.source.folder, fmt=self.source.fmt, polygon_fmt=self.source.polygon_fmt)
+        fresh = Warehouse(self.spark, self.source.folder, fmt=self.source.fmt, polygon_fmt=self.source.polygon_fmt,
+                          set_aside=self.source.set_aside)
         fresh.stage_inputs()
         counts = [(name, getattr(fresh, name)().count()) for name, _layer in REFRESH_ORDER]
         # An area listed twice in the population table has two dimension rows by design.

@@ -84,3 +84,19 @@ LANDING = {
     "calendar_months": CALENDAR_MONTHS,
     "flood_events": FLOOD_EVENTS,
 }
+
+# Columns that delimited landing files must have; the others are NULL where a file lacks them.
+REQUIRED = {
+    "incident_reports": ("month", "reported_by", "falls_within", "longitude", "latitude", "lsoa_code", "crime_type",
+                         "last_outcome_category"),
+    "station_readings": ("longitude", "latitude", "yyyy", "mm", "tmax", "tmin"),
+    "area_boundaries": tuple(AREA_BOUNDARIES.fieldNames()),
+    "lsoa_areas": tuple(LSOA_AREAS.fieldNames()),
+    "area_population": tuple(AREA_POPULATION.fieldNames()),
+    "area_deprivation": tuple(AREA_DEPRIVATION.fieldNames()),
+    "calendar_months": tuple(CALENDAR_MONTHS.fieldNames()),
+    "flood_events": ("event_id", "location", "month", "year", "longitude", "latitude"),
+}
+
+# Headings that differ from their column by more than case, spaces and punctuation.
+HEADINGS = {"context_if_any": "context"}

@@ -3,10 +3,12 @@
 import os
 import tempfile
 
+import pytest
+
 from foglamp import schemas
 from foglamp.plans import cleanse
 from foglamp.functions.cleansing import plain_number
-from foglamp.sources import read_incidents, read_stations
+from foglamp.sources import read_incidents, read_stations, seed_events
 from foglamp.sources.landing import CSV_OPTIONS, Landing
 
 
@@ -58,6 +60,45 @@ def test_station_files_with_different_layouts(spark):
     assert (rows["seconddata"]["longitude"], rows["seconddata"]["hours_of_sun"]) == (-2.5, 44.0)
 
 
+def _incident_file(folder, name, headings, *values):
+    with open(os.path.join(folder, name), "w", encoding="utf-8") as file:
+        file.write("\n".join([headings, *values]) + "\n")
+
+
+def test_headings_as_the_source_writes_them(spark):
+    """All records are made up for the test."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(os.path.join(folder, "incident_reports.csv"))
+    files = os.path.join(folder, "incident_reports.csv")
+    headings = 'Month,Reported by,Falls within,Longitude,Latitude,LSOA code,Crime type,Last outcome category,"Context, if any"'
+    _incident_file(files, "a.csv", headings, '2014-01,North,,-1.5,53.5,E1,Drugs,None,"x, y"', "2014-02,,South,,,E2,Robbery,,")
+    _incident_file(files, "b.csv", "\ufeff" + ",".join(f'"{h}"' for h in [
+        "CRIME TYPE", "latitude", "longitude", "lsoa_code", "Falls Within", "Reported By", "last outcome category", "month"]),
+        "Burglary,51.5,0.5,E3,West,East,Charged,2014-03")
+    landing = Landing(spark, folder, "csv")
+    rows = {r["month"]: r for r in landing.incidents().collect()}
+    assert (rows["2014-01"]["context"], rows["2014-01"]["reported_by"], rows["2014-03"]["crime_type"]) == ("x, y", "North", "Burglary")
+    keyed = {(r["month"], r["crime_type"]): r["crime_key"] for r in cleanse.clean_incidents(landing.incidents()).collect()}
+    assert keyed == {(1, "Drugs"): 1, (2, "Robbery"): 2, (3, "Burglary"): 3}
+    assert landing.incident_files_set_aside().count() == 0
+
+    _incident_file(files, "c.csv", "Month,Longitude,Latitude,LSOA code,Reported by,Falls within,Last outcome category", "2014-04,1,2,E,N,N,")
+    with pytest.raises(ValueError, match="c.csv lacks crime_type"):
+        Landing(spark, folder, "csv").incidents()
+    careful = Landing(spark, folder, "csv", set_aside=True)
+    assert careful.incidents().count() == 3
+    (aside,) = careful.incident_files_set_aside().collect()
+    assert aside["file"].endswith("c.csv") and aside["missing"] == ["crime_type"]
+
+
+def test_declared_events_need_ids_of_their_own(spark):
+    (row,) = seed_events(spark, [(1, "Here", 2, 2014, -0.5, 51.5)]).collect()
+    assert (row["event_id"], row["year"], row["date_id"], row["latitude"]) == (1, 2014, None, 51.5)
+    for ids in ((1, 1), (None, 2)):
+        with pytest.raises(ValueError):
+            seed_events(spark, [(i, "Here", 2, 2014, -0.5, 51.5) for i in ids])
+
+
 def test_landing_of_delimited_files(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     parquet, text = Landing(spark, sf0001), Landing(spark, folder, "csv")
