@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foglamp.plans import analysis, checks, cleanse, marts, patterns, star
+from foglamp import rules
+from foglamp.plans import analysis, checks, cleanse, floods, maps, marts, names, nearby, outbreaks, patterns, shifts, star
 from foglamp.plans.warehouse import warehouse_for
+from foglamp.sources.landing import seed_events
 from foglamp.streaming.incidents import latest_records
 
 
@@ -385,3 +387,49 @@ def near_repeat_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Whether incidents of a category are followed by others close by in the next month."""
     latest = latest_records(_wh(spark, folder).raw("incident_reports"))
     return patterns.near_repeat_incidents(cleanse.clean_incidents_unkeyed(latest))
+
+
+def incident_local_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Every located incident with the weather of its month from the nearest stations active then."""
+    wh = _wh(spark, folder)
+    return nearby.incident_local_weather(wh.clean_incidents(), wh.clean_weather())
+
+
+def incident_map_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents counted on the map tiles of every zoom level, published as a table."""
+    wh = _wh(spark, folder)
+    return wh._layer("incident_map_tiles", "mart", lambda: maps.incident_map_tiles(wh.clean_incidents()), partition_by=("zoom",)).select(
+        "zoom", "tile_x", "tile_y", "year", "crime_type", "incidents")
+
+
+def incident_outbreaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category and centre area, the areas and months with most incidents beyond what is to be expected there."""
+    wh = _wh(spark, folder)
+    latest = cleanse.clean_incidents_unkeyed(latest_records(wh.raw("incident_reports"))).join(
+        wh.dim_date().select("year", "month").distinct(), ["year", "month"], "left_semi")
+    counts = latest.groupBy("longitude", "latitude", "crime_type", "year", "month").agg(F.count("*").alias("n")).join(
+        wh.located_points(), ["longitude", "latitude"]).groupBy("crime_type", "area_id", "year", "month").agg(F.sum("n").alias("n"))
+    areas = wh.clean_boundaries().join(wh.dim_area().select("area_id"), "area_id", "left_semi")
+    return outbreaks.incident_outbreaks(counts, areas, wh.dim_date())
+
+
+def area_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of months in which an area's incidents of a category kept their level."""
+    wh = _wh(spark, folder)
+    return shifts.area_level_shifts(wh.monthly_area_counts(), wh.dim_area_weather(), wh.dim_date())
+
+
+def area_name_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Area names of the population and lookup tables with the areas they mean; areas without population are written apart."""
+    wh = _wh(spark, folder)
+    matches = wh._layer("area_name_matches", "core", lambda: names.area_name_matches(wh.clean_boundaries(), {
+        "population": (wh.raw("area_population"), "area_name"), "lookup": (wh.raw("lsoa_areas"), "name")}))
+    wh._layer("areas_without_population", "core", lambda: names.unmatched_areas(wh.clean_boundaries(), matches, "population"))
+    return matches
+
+
+def flood_area_exposure(spark: SparkSession, folder: str, declared=rules.DECLARED_FLOODS) -> DataFrame:
+    """How much of each area lay near a declared flood, and how many of its incidents that month happened there."""
+    wh = _wh(spark, folder)
+    events = wh._layer("declared_floods", "core", lambda: star.flood_events_table(seed_events(spark, declared), wh.dim_date()))
+    return floods.flood_area_exposure(events, wh.clean_boundaries(), wh.clean_incidents(), wh.located_points())

@@ -87,3 +87,11 @@ MEASURES = {
     "rainfall": "rain",
     "hours_of_sun": "sun",
 }
+
+# Floods that are declared here rather than read: event id, location, month, year, longitude, latitude.
+DECLARED_FLOODS = (
+    (1, "Staines", 2, 2014, -0.5399857, 51.4223626),
+    (2, "Bridgewater", 1, 2014, -2.942568, 51.187486),
+    (3, "Galgate", 9, 2017, -2.7986906, 53.9908008),
+    (4, "Malmesbury", 9, 2012, -2.1164607, 51.5869547),
+)
