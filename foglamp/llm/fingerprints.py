@@ -12,6 +12,7 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
@@ -57,16 +58,24 @@ def likeness(a: str, b: str) -> float:
     return 2 * (Counter(x) & Counter(y)).total() / max(len(x) + len(y), 1)
 
 
+def _branches(print_: str) -> tuple[list[str], list[tuple[int, int]]]:
+    """The hashes of every paragraph, the first of a section marked, and where each paragraph stands."""
+    found = [(("/" if i and not j else "") + paragraph, (i, j)) for i, section in enumerate(print_.partition(":")[2].split("/"))
+             for j, paragraph in enumerate(section.split(","))]
+    return [f[0] for f in found], [f[1] for f in found]
+
+
 def differences(a: str, b: str) -> list[tuple[int, int]]:
-    """(section, paragraph) of every place where two fingerprints differ, or only one has a paragraph."""
+    """(section, paragraph) of the second text for every place where two fingerprints differ.
+
+    Branches are aligned, so paragraphs that were inserted, deleted or changed next to each other are one difference,
+    and what follows them is none. One at the very end is reported at the last paragraph.
+    """
     if a[:32] == b[:32]:
         return []
-    trees = [[s.split(",") for s in p.partition(":")[2].split("/")] for p in (a, b)]
-    out = []
-    for i in range(max(map(len, trees))):
-        x, y = (t[i] if i < len(t) else [] for t in trees)
-        out += [(i, j) for j in range(max(len(x), len(y))) if x[j:j + 1] != y[j:j + 1]]
-    return out
+    (old, _), (new, places) = _branches(a), _branches(b)
+    changes = SequenceMatcher(None, old, new, autojunk=False).get_opcodes()
+    return [places[min(at, len(places) - 1)] for kind, _, _, at, _ in changes if kind != "equal"]
 
 
 def edited(text: str, following: str) -> str:

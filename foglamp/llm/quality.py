@@ -95,7 +95,13 @@ def _shrunk(level: DataFrame, keys: list[str], parent: Column) -> DataFrame:
                         F.sum("n").alias("all"), F.count("*").alias("sites")).first()
     spread = max(((moments["between"] or 0) - (moments["within"] or 0)) / max(moments["all"] or 1, 1), 1e-6)
     strength = F.greatest(noise / spread, F.lit(1.0))
-    return level.select(*keys, "n", ((F.col("n") * F.col("mean") + strength * parent) / (F.col("n") + strength)).alias("rate"))
+    return level.select(*keys, "n", "mean", strength.alias("strength"),
+                        ((F.col("n") * F.col("mean") + strength * parent) / (F.col("n") + strength)).alias("rate"))
+
+
+def _without_own(n: Column, mean: Column, own: Column, strength: Column, parent: Column) -> Column:
+    """The rate of a site's other documents, drawn to ``parent``."""
+    return (n * mean - own + strength * parent) / (n - 1 + strength)
 
 
 def _log_odds(p: Column) -> Column:
@@ -107,7 +113,8 @@ def quality_scores(docs: DataFrame, weights: np.ndarray, host: str, path: str) -
     """doc_id, text_quality, site_quality and quality (0 to 1) of every row, from its whole text and its site.
 
     ``host`` and ``path`` name the columns of the two site levels; a null there is a site of its own. Null and empty
-    texts are scored by their features, all zero. Repeated rows count as often as they occur.
+    texts are scored by their features, all zero. Repeated rows count as often as they occur. ``site_quality`` is the rate
+    of the other documents there, so a document's own text counts once.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col(host).cast("string"), F.lit("\u0000")).alias("host"),
                        F.coalesce(F.col(path).cast("string"), F.lit("\u0000")).alias("path"), F.col("text").cast("string").alias("text"))
@@ -116,11 +123,14 @@ def quality_scores(docs: DataFrame, weights: np.ndarray, host: str, path: str) -
     paths = written(texts.groupBy("host", "path").agg(F.count("*").alias("n"), F.avg("text_quality").alias("mean")))
     hosts = paths.groupBy("host").agg((F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mean"), F.sum("n").alias("n"))
     overall = paths.agg(F.sum(F.col("n") * F.col("mean")) / F.sum("n")).first()[0] or 0.5
-    host_rates = _shrunk(hosts, ["host"], F.lit(overall)).select("host", F.col("rate").alias("parent"))
-    sites = _shrunk(paths.join(host_rates, "host"), ["host", "path", "parent"], F.col("parent"))
-    odds = _log_odds(F.col("text_quality")) + _log_odds(F.col("rate")) - F.lit(float(np.log(overall / max(1 - overall, 1e-4))))
-    return texts.join(sites, ["host", "path"]).select(
-        "doc_id", "text_quality", F.col("rate").alias("site_quality"), (1 / (1 + F.exp(-odds))).alias("quality"))
+    host_rates = _shrunk(hosts, ["host"], F.lit(overall)).select(
+        "host", F.col("n").alias("host_n"), F.col("mean").alias("host_mean"), F.col("strength").alias("host_strength"), F.col("rate").alias("parent"))
+    sites = _shrunk(paths.join(host_rates, "host"), ["host", "path", "host_n", "host_mean", "host_strength"], F.col("parent"))
+    own = F.col("text_quality")
+    parent = _without_own(F.col("host_n"), F.col("host_mean"), own, F.col("host_strength"), F.lit(overall))
+    rated = texts.join(sites, ["host", "path"]).withColumn("site_quality", _without_own(F.col("n"), F.col("mean"), own, F.col("strength"), parent))
+    odds = _log_odds(own) + _log_odds(F.col("site_quality")) - F.lit(float(np.log(overall / max(1 - overall, 1e-4))))
+    return rated.select("doc_id", "text_quality", "site_quality", (1 / (1 + F.exp(-odds))).alias("quality"))
 
 
 def corpus_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Toxicity and quality on texts held out from training, and odd rows."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +43,35 @@ def test_small_sites_are_drawn_to_their_parent(spark):
     assert rates["many"] < 0.11 and rates["many"] < rates["few"] < 0.5
 
 
+def test_posterior_equals_plain_formulas(spark):
+    """Every document is judged by its own text and by the others of its path and host."""
+    draw = np.random.default_rng(1)
+    rows = [(k, " ".join(draw.choice(["word", "WORD", "12", "x;#"], 9)), f"h{int(draw.integers(4)) ** 2 % 5}", f"p{int(draw.integers(3))}") for k in range(120)]
+    weights = np.array([0.0, -3.0, 0.0, 2.0, 0.0, -9.0, 1.0, 0.0, 0.0, -0.4])
+    docs = spark.createDataFrame(rows + [(900, "lone", "lone", "lone")], "doc_id long, text string, host string, path string")
+    got = quality.quality_scores(docs, weights, "host", "path").toPandas().merge(docs.toPandas(), on="doc_id")
+    p = got.text_quality
+    overall = p.mean()
+
+    def strengths(groups, parents):
+        n, mean = groups.size(), groups.mean()
+        noise = parents * (1 - parents)
+        spread = max(((n * (mean - parents) ** 2).sum() - noise.sum()) / n.sum(), 1e-6)
+        return n, mean, (noise / spread).clip(lower=1.0)
+
+    hosts, paths = p.groupby(got.host), p.groupby([got.host, got.path])
+    n, mean, strength = strengths(hosts, hosts.mean() * 0 + overall)
+    drawn = (n * mean + strength * overall) / (n + strength)
+    pn, pmean, pstrength = strengths(paths, paths.mean() * 0 + drawn.reindex(paths.mean().index.get_level_values(0)).to_numpy())
+    for row in got.itertuples():
+        h, site = row.host, (row.host, row.path)
+        others = (n[h] * mean[h] - row.text_quality + strength[h] * overall) / (n[h] - 1 + strength[h])
+        rate = (pn[site] * pmean[site] - row.text_quality + pstrength[site] * others) / (pn[site] - 1 + pstrength[site])
+        assert row.site_quality == pytest.approx(rate)
+        odds = row.text_quality / (1 - row.text_quality) * rate / (1 - rate) / (overall / (1 - overall))
+        assert row.quality == pytest.approx(odds / (1 + odds))
+
+
 def test_odd_rows(spark, odd_documents, odd_rows, no_documents):
     labels = spark.createDataFrame([(3, 1, 0), (4, 0, None), (5, None, 1), (None, 1, 1)], "doc_id long, quality int, toxic int")
     for known in (labels, labels.limit(0)):

@@ -14,6 +14,17 @@ def test_tree_locates_edits():
     assert fp.fingerprint("a\n\nb") != fp.fingerprint("a\nb") != fp.fingerprint("ab")
 
 
+def test_an_edit_is_one_difference():
+    sections = [[f"Line {i} of part {k}." for i in range(5)] for k in range(3)]
+    text = lambda parts: fp.fingerprint("\n\n".join("\n".join(p) for p in parts))
+    first, second, third = sections
+    assert fp.differences(text(sections), text([["New.", *first], second, third])) == [(0, 0)]
+    assert fp.differences(text(sections), text([first, [*second[:2], "New.", "Newer.", *second[2:]], third])) == [(1, 2)]
+    assert fp.differences(text(sections), text([first, [*second[:2], *second[3:]], third])) == [(1, 2)]
+    assert fp.differences(text(sections), text([first, second, third[:4]])) == [(2, 3)]
+    assert fp.differences(text(sections), text([first, ["Changed.", *second[1:]], [*third[:3], "Changed.", third[4]]])) == [(1, 0), (2, 3)]
+
+
 def test_leaves_hold_the_whole_text(documents):
     for _, text in documents:
         for line in text.split("\n"):
