@@ -53,3 +53,20 @@ def test_density_by_force_weighs_incidents(spark):
     km2 = spark.createDataFrame([(1, 2.0), (2, 1.0), (3, 1.0)], "area_id int, area_km2 double")
     got = {r["falls_within"]: tuple(r)[1:] for r in analysis.area_density_by_force(incidents, points, areas, km2).collect()}
     assert got == {"F": (4, 2, 87.5), None: (1, 1, 50.0), "G": (0, 0, None)}
+
+
+def test_exploration_counts_fact_rows_with_their_weather(spark):
+    fact = spark.createDataFrame([(1, 1, 1, 10, 1), (2, 1, 1, 10, 1), (3, 1, 1, 20, 2), (4, 1, 2, 20, 2), (5, 2, 1, 10, 3)],
+                                 "crime_key long, date_id int, crime_type_id int, area_id int, weather_id int")
+    dims = {
+        "date": spark.createDataFrame([(1, 2014, 1, "winter"), (2, 2014, 2, "winter")], "date_id int, year int, month int, season string"),
+        "crime_type": spark.createDataFrame(
+            [("Drugs", 1, 3, 0), ("Robbery", 2, 7, 1)], "crime_type string, crime_type_id int, severity int, is_stealing int"),
+        "area_weather": spark.createDataFrame(
+            [(10, 1, 1, 3.0, 6.0, None, 40.0), (20, 1, 2, 6.0, 0.0, 12.0, 70.0), (10, 2, 3, 5.0, 1.0, None, 10.0)],
+            "area_id int, date_id int, weather_id int, average_temp double, air_frost_days double, hours_of_sun double, rainfall double"),
+    }
+    got = sorted(map(tuple, marts.exploration_summary(fact, dims).collect()))
+    # Each row weighs the weather once, so an area with two incidents counts twice.
+    assert got == [(2014, 1, "Drugs", 3, 4.0, 4.0, 12.0, 50.0), (2014, 1, "Robbery", 1, 6.0, 0.0, 12.0, 70.0),
+                   (2014, 2, "Drugs", 1, 5.0, 1.0, None, 10.0)]
