@@ -111,6 +111,11 @@ def _arc_distance(e, p) -> Column:
     return F.when(n[0].isNotNull() & within, F.least(across, ends)).otherwise(ends)
 
 
+def arc_distance_m(edge: Column, p: tuple[Column, Column, Column], radius: float = rules.EARTH_RADIUS_M) -> Column:
+    """Least great-circle distance in metres from unit vector ``p`` to one edge (see ``edge_struct``)."""
+    return _arc_distance(edge, p) * F.lit(radius)
+
+
 def distance_to_edges_m(edges: Column, p: tuple[Column, Column, Column],
                         radius: float = rules.EARTH_RADIUS_M) -> Column:
     """Least great-circle distance in metres from unit vector ``p`` to any edge arc.

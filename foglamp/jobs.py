@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foglamp import rules
+from foglamp.operators.simplify import simplified_areas
 from foglamp.plans import analysis, checks, cleanse, floods, maps, marts, names, nearby, outbreaks, patterns, shifts, star
 from foglamp.plans.warehouse import warehouse_for
 from foglamp.sources.landing import seed_events
@@ -402,6 +403,12 @@ def incident_map_tiles(spark: SparkSession, folder: str) -> DataFrame:
         "zoom", "tile_x", "tile_y", "year", "crime_type", "incidents")
 
 
+def map_boundaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Area polygons with fewer vertices for the maps; neighbours keep their common border. Published as a table."""
+    wh = _wh(spark, folder)
+    return wh._layer("map_boundaries", "mart", lambda: simplified_areas(wh.clean_boundaries()))
+
+
 def incident_outbreaks(spark: SparkSession, folder: str) -> DataFrame:
     """Per category and centre area, the areas and months with most incidents beyond what is to be expected there."""
     wh = _wh(spark, folder)
