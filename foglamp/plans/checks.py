@@ -229,7 +229,7 @@ def late_release_report(raw: DataFrame, lag_months: int = 2) -> DataFrame:
     """Records per (force, incident month) and how many arrived late.
 
     Late means published on or after the first day of the month ``lag_months``
-    after the month following the incident month.
+    after the incident month: with two, January is late from 1 March.
     """
     year, month = C.split_period("month")
     _, fw = C.mutual_fill("reported_by", "falls_within")
