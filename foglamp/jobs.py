@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foglamp import rules
 from foglamp.operators.simplify import simplified_areas
-from foglamp.plans import analysis, checks, cleanse, floods, maps, marts, names, nearby, outbreaks, patterns, shifts, star
+from foglamp.plans import analysis, checks, cleanse, floods, maps, marts, names, nearby, outbreaks, patterns, rates, shifts, star
 from foglamp.plans.warehouse import warehouse_for
 from foglamp.sources.landing import seed_events
 from foglamp.streaming.incidents import latest_records
@@ -426,6 +426,12 @@ def area_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
     return shifts.area_level_shifts(wh.monthly_area_counts(), wh.dim_area_weather(), wh.dim_date())
 
 
+def weather_rate_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """How much a category's incidents change with each unit of the weather, comparing the same area and season over the years."""
+    wh = _wh(spark, folder)
+    return rates.weather_rate_effects(rates.comparable_months(wh.monthly_area_counts(), wh.dim_area_weather(), wh.dim_date()))
+
+
 def area_name_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Area names of the population and lookup tables with the areas they mean; areas without population are written apart."""
     wh = _wh(spark, folder)
