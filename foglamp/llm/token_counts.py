@@ -1,12 +1,14 @@
-"""Exact token counts for every prefix of a text that ends with a word.
+"""Exact token counts for every prefix of a text.
 
 No token crosses white space, so the count of a prefix is the count of the prefix before its last word plus that word's
 own tokens. The table of these sums answers how long a text is and where to cut it for a budget, without encoding again.
+Where a cut falls inside a word, ``prefix_tokens`` has the counts of all of that word's prefixes.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from foglamp.llm.prefix_tokens import PrefixCounter
 from foglamp.llm.shingles import row_blocks, text_buffer
 
 #: Words whose counts a worker remembers before it starts afresh.
@@ -85,6 +88,35 @@ def longest_prefix(word_ends: Column, token_counts: Column, budget: int) -> Colu
     return F.when(fitting > 0, F.try_element_at(word_ends, fitting)).otherwise(0)
 
 
+def cut_to_budget(docs: DataFrame, tokenizer: str, budget: int) -> DataFrame:
+    """doc_id, n_chars and n_tokens of the longest prefix of each text that has at most ``budget`` tokens.
+
+    The prefix may end inside a word, so texts without white space are cut as well, but never inside a character with its
+    marks. A text that fits is kept whole; otherwise white space at the cut is left out. Null counts as empty.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter, inside = _counter(tokenizer), PrefixCounter(tokenizer)
+        for batch in batches:
+            for part in row_blocks(batch, "text"):
+                cuts = []
+                for text in part.column("text").fill_null("").to_pylist():
+                    words = list(re.finditer(r"[^\x20\x09-\x0D]+", text))
+                    totals = np.concatenate(([0], np.cumsum(counter.counts([w[0].encode() for w in words]))))
+                    fitting = int(np.searchsorted(totals, budget, side="right")) - 1
+                    if fitting == len(words):
+                        cuts.append((len(text), totals[-1]))
+                        continue
+                    cut = (words[fitting - 1].end() if fitting else 0, totals[fitting])
+                    here = [(words[fitting].start() + k, totals[fitting] + n) for k, n in inside.counts(words[fitting][0])]
+                    cuts.append(max([cut, *(c for c in here if c[1] <= budget)]))
+                chars, tokens = zip(*cuts)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(chars, pa.int64()), pa.array(tokens, pa.int64())], ["doc_id", "n_chars", "n_tokens"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
+        run, "doc_id long, n_chars long, n_tokens long")
+
+
 def corpus_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None, limit: int = 2048) -> DataFrame:
     """Bytes and tokens of all documents, and which exceed ``limit`` tokens."""
     with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
