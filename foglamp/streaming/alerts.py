@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from foglamp.functions import cleansing as C
 from foglamp.sources.publish import written
-from foglamp.streaming.incidents import FILES_PER_BATCH, _exists, _run, _write_partitions, incident_stream
+from foglamp.streaming.incidents import FILES_PER_BATCH, _run, _write_partitions, incident_stream, stored
 
 ALERT = ("falls_within", "year", "month", "incidents", "expected", "deviation")
 KEY = ("falls_within", "year", "month")
+CHANGES = ("falls_within string, year int, month int, incidents long, expected double, deviation double, "
+           "change string, batch_id int")
 PAST_MONTHS, LEAST_DEVIATIONS = 12, 3
 
 
@@ -41,7 +43,7 @@ def unusual_months(counts: DataFrame, dates: DataFrame) -> DataFrame:
 
 def current_alerts(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
     """The alerts that hold now, or held before a batch: of each month the last change, unless it withdrew the alert."""
-    changes = spark.read.parquet(table)
+    changes = stored(spark, table, CHANGES)
     if before is not None:
         changes = changes.where(F.col("batch_id") < before)
     last = changes.groupBy(*KEY).agg(F.max_by(F.struct("change", *ALERT[3:]), "batch_id").alias("_last"))
@@ -52,16 +54,12 @@ def write_alert_changes(table: str, alerts: DataFrame, batch_id: int) -> None:
     """Append what a batch changed: alerts raised, corrected or withdrawn. A batch that runs again writes the same."""
     spark = alerts.sparkSession
     value = lambda side: F.struct(*[F.col(f"{side}.{c}") for c in ALERT[3:]])
-    new = alerts.alias("new")
-    if _exists(spark, table):
-        old = current_alerts(spark, table, batch_id).alias("old")
-        same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in KEY]
-        both = new.join(old, same[0] & same[1] & same[2], "full").where(~value("new").eqNullSafe(value("old")))
-        change = F.when(F.col("old.year").isNull(), "raised").when(F.col("new.year").isNull(), "withdrawn").otherwise("corrected")
-        pick = [F.when(F.col("new.year").isNull(), F.col(f"old.{c}")).otherwise(F.col(f"new.{c}")).alias(c) for c in ALERT]
-        changes = both.select(*pick, change.alias("change"))
-    else:
-        changes = new.select(*ALERT, F.lit("raised").alias("change"))
+    new, old = alerts.alias("new"), current_alerts(spark, table, batch_id).alias("old")
+    same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in KEY]
+    both = new.join(old, same[0] & same[1] & same[2], "full").where(~value("new").eqNullSafe(value("old")))
+    change = F.when(F.col("old.year").isNull(), "raised").when(F.col("new.year").isNull(), "withdrawn").otherwise("corrected")
+    pick = [F.when(F.col("new.year").isNull(), F.col(f"old.{c}")).otherwise(F.col(f"new.{c}")).alias(c) for c in ALERT]
+    changes = both.select(*pick, change.alias("change"))
     _write_partitions(written(changes.withColumn("batch_id", F.lit(batch_id))), table, ["batch_id"])
 
 

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foglamp import schemas
 from foglamp.functions import cleansing as C
@@ -47,6 +48,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table that batches write to, without rows while it has none.
+
+    The schema is given because a batch without rows leaves a folder without files, from which none can be read.
+    """
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def cleanse_batch(batch: DataFrame, batch_id: int) -> DataFrame:
     """Cleanse one batch; keys are unique across batches: batch id in the high bits."""
     first = F.lit(batch_id).cast("long") * F.lit(BATCH_KEY_SHIFT)

@@ -45,3 +45,13 @@ def test_alerts_are_raised_corrected_and_withdrawn(spark):
             for key, (n, mean, deviation) in want.items():
                 assert got[key] == (n, pytest.approx(mean), None if deviation is None else pytest.approx(deviation))
     assert {r[0] for r in spark.read.parquet(table).select("change").distinct().collect()} == {"raised", "corrected", "withdrawn"}
+
+
+def test_a_first_batch_without_alerts_is_followed_by_others(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "changes")
+    dates = spark.createDataFrame([(2013, m) for m in range(1, 13)] + [(2014, 1)], "year int, month int")
+    counts = spark.createDataFrame([("North", 2014, 1, 5)], "falls_within string, year int, month int, incidents long")
+    assert alerts.current_alerts(spark, table).count() == 0
+    for batch, rows in enumerate((counts.limit(0), counts)):
+        alerts.write_alert_changes(table, alerts.unusual_months(rows, dates), batch)
+        assert [tuple(r) for r in alerts.current_alerts(spark, table).collect()] == [("North", 2014, 1, 5, 0.0, None)][:batch]
