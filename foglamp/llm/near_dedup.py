@@ -6,6 +6,9 @@
    similarity; estimates well below the threshold end there. What is left falls into coarse groups.
 3. Within a coarse group, full sets are compared until every link that could join two clusters has been tested.
 
+Joins of tables that grow with the documents are merge joins by hint: their size is guessed from compressed files before
+arrays are exploded, so Spark would take some for small and gather them whole in the driver to broadcast them.
+
 Nothing expands a group into pairs: steps 2 and 3 return spanning links. A coarse group of many different texts is
 tested in blocks, first all against one block, then only what that left apart against the rest.
 """
@@ -167,9 +170,9 @@ def _candidates(classes: DataFrame) -> DataFrame:
     """(node, component): coarse groups of classes that share band keys and are similar by estimate."""
     keys = classes.select("node", F.explode("bands").alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("first")).where("members > 1")
-    members = written(keys.join(shared, "bucket"))
+    members = written(keys.join(shared.hint("merge"), "bucket"))
     small = members.where(F.col("members") <= BUCKET_MEMBERS).select("bucket", "node").join(
-        classes.select("node", "sketch"), "node")
+        classes.select("node", "sketch").hint("merge"), "node")
     links = small.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_screened, "a long, b long")
     # A very large bucket is one coarse group as it is; the comparison of full sets takes it apart.
     large = members.where(F.col("members") > BUCKET_MEMBERS).select(F.col("node").alias("a"), F.col("first").alias("b"))
@@ -177,17 +180,17 @@ def _candidates(classes: DataFrame) -> DataFrame:
 
 
 def _links(tasks: DataFrame, sets: DataFrame) -> DataFrame:
-    rows = tasks.join(sets, "node").select("task", "node", "shingles")
+    rows = tasks.join(sets.hint("merge"), "node").select("task", "node", "shingles")
     return written(rows.repartition("task").sortWithinPartitions("task").mapInArrow(_confirmed, "a long, b long"))
 
 
 def _confirmed_links(groups: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """(a, b): links on full sets that connect all that is linked within the coarse groups."""
     sets = written(only_listed(docs, groups.select("node")).mapInArrow(_sets, "node long, shingles binary"))
-    sizes = groups.join(classes.select("node", "n_shingles"), "node")
+    sizes = groups.join(classes.select("node", "n_shingles").hint("merge"), "node")
     blocks = sizes.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    placed = written(groups.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))))
+    placed = written(groups.join(blocks.hint("merge"), "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))))
     task = lambda *parts: F.xxhash64("component", *parts).alias("task")
     # The first block meets every block.
     meets = F.when(F.col("block") == 0, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
@@ -196,7 +199,7 @@ def _confirmed_links(groups: DataFrame, classes: DataFrame, docs: DataFrame) ->
     if wide.isEmpty():
         return links
     # In groups of several blocks, texts outside the largest cluster so far meet every block.
-    found = wide.join(components(links).withColumnRenamed("component", "cluster"), "node", "left").withColumn(
+    found = wide.join(components(links).withColumnRenamed("component", "cluster").hint("merge"), "node", "left").withColumn(
         "cluster", F.coalesce("cluster", "node"))
     largest = found.groupBy("component", "cluster").agg(F.count("*").alias("n")).groupBy("component").agg(
         F.max(F.struct("n", "cluster")).alias("top"), F.sum("n").alias("all"))
@@ -224,10 +227,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
         F.first("sketch").alias("sketch")))
     links = _confirmed_links(_candidates(classes), classes, docs)
-    clusters = classes.select("digest", "node").join(components(links), "node", "left").select(
+    clusters = classes.select("digest", "node").join(components(links).hint("merge"), "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return signed.select("doc_id", "n_shingles", "digest").join(clusters, "digest", "left").select(
+    return signed.select("doc_id", "n_shingles", "digest").join(clusters.hint("merge"), "digest", "left").select(
         "doc_id", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 

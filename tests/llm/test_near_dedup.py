@@ -95,3 +95,14 @@ def test_odd_sketch_estimates_similarity():
     sets = [np.unique(values[:1000]), np.unique(values[100:1100])]
     a, b = near_dedup.odd_sketches(near_dedup.minhashes(sets))
     assert near_dedup.estimated_similarity(a, b[None])[0] == pytest.approx(900 / 1100, abs=0.12)
+
+
+def test_band_keys_are_not_gathered_in_the_driver(spark, monkeypatch):
+    plans = []
+    keep = near_dedup.written
+    monkeypatch.setattr(near_dedup, "written", lambda df: plans.append(df._jdf.queryExecution().toString()) or keep(df))
+    rows = [(i, [7 + i // 2], b"\1" * 64) for i in range(4)]
+    classes = keep(spark.createDataFrame(rows, "node long, bands array<long>, sketch binary"))
+    found = near_dedup._candidates(classes)
+    assert sorted(map(tuple, found.collect())) == [(0, 0), (1, 0), (2, 2), (3, 2)]
+    assert plans and not [p for p in plans if "BroadcastHashJoin" in p]
