@@ -15,7 +15,7 @@ from foglamp.sources.landing import SOURCE_FILE, SOURCE_ROW
 from foglamp.sources.publish import written
 
 BATCH_KEY_SHIFT = 1 << 36
-
+LABELS = "dimension string, value string, id int, batch_id int"
 
 FILES_PER_BATCH = 1000
 
@@ -165,23 +165,14 @@ def append_labels(spark: SparkSession, dims_path: str, cleaned: DataFrame, batch
     Existing ids never change, whichever batch issued them: a batch that runs
     again finds its labels present and adds nothing.
     """
-    existing = None
-    if _exists(spark, dims_path):
-        existing = spark.read.parquet(dims_path)
-    frames = []
-    for dim in star.LABEL_DIMENSIONS:
-        values = cleaned.select(F.col(dim).alias("value")).distinct()
-        base = F.lit(0)
-        if existing is not None:
-            old = existing.where(F.col("dimension") == dim)
-            values = values.join(old, values["value"].eqNullSafe(old["value"]), "left_anti")
-            base = F.lit(old.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
-        rn = F.row_number().over(Window.orderBy(F.col("value").asc_nulls_first()))
-        frames.append(values.select(F.lit(dim).alias("dimension"), "value",
-                                    (base + rn).cast("int").alias("id")))
-    new = frames[0]
-    for f in frames[1:]:
-        new = new.unionByName(f)
+    known = stored(spark, dims_path, LABELS).select("dimension", F.col("value").alias("known"), "id")
+    labels = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in star.LABEL_DIMENSIONS]))
+    found = cleaned.select(labels.alias("label")).select("label.*").distinct().alias("found")
+    same = (F.col("found.dimension") == F.col("known.dimension")) & F.col("value").eqNullSafe(F.col("known"))
+    last = known.groupBy("dimension").agg(F.max("id").alias("last"))
+    place = F.row_number().over(Window.partitionBy("dimension").orderBy(F.col("value").asc_nulls_first()))
+    new = found.join(known.alias("known"), same, "left_anti").join(last, "dimension", "left").select(
+        "dimension", "value", (F.coalesce("last", F.lit(0)) + place).cast("int").alias("id"))
     # Appended in one commit, so a batch that was cut off has left no labels behind.
     written(new.withColumn("batch_id", F.lit(batch_id))).write.mode("append").partitionBy("batch_id").parquet(dims_path)
 
@@ -194,7 +185,7 @@ def incremental_dimension_append(spark: SparkSession, landing: str, table: str,
 
     _run(incident_stream(spark, landing, files_per_batch).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint), available_now)
-    return spark.read.parquet(table).select("dimension", "value", "id")
+    return stored(spark, table, LABELS).select("dimension", "value", "id")
 
 
 def label_dims_from(spark: SparkSession, dims_path: str) -> dict[str, DataFrame]:

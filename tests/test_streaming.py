@@ -87,3 +87,14 @@ def test_upsert_leaves_other_batches_alone_and_compacts(spark):
     S.compact_incidents(spark, table, table + "-compacted")
     rows = [sorted(map(tuple, S.current_incidents(spark, t).collect()), key=repr) for t in (table, table + "-compacted")]
     assert rows[0] == rows[1] and len(rows[0]) == 2
+
+
+def test_first_labels_after_a_batch_without_records(spark):
+    table = _root(spark)
+    batch = _rows(spark, [_rec("a", None, 10, force="Force B"), _rec("b", "X", 11, force="Force A")])
+    labels = batch.select(*cleanse.incident_columns(batch))
+    S.append_labels(spark, table, labels.limit(0), 0)
+    S.append_labels(spark, table, labels, 1)
+    ids = {(r["dimension"], r["value"]): r["id"] for r in spark.read.parquet(table).collect()}
+    assert ids == {("outcome", None): 1, ("outcome", "X"): 2, ("reported_by", "Force A"): 1, ("reported_by", "Force B"): 2,
+                   ("falls_within", "Force A"): 1, ("falls_within", "Force B"): 2, ("crime_type", "Burglary"): 1}
