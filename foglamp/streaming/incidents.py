@@ -16,6 +16,10 @@ from foglamp.sources.publish import written
 
 BATCH_KEY_SHIFT = 1 << 36
 LABELS = "dimension string, value string, id int, batch_id int"
+CLEAN = ("crime_key long, year int, month int, reported_by string, falls_within string, longitude double, latitude double, "
+         "lsoa_code string, crime_type string, outcome string, batch_id int")
+FACT = ("crime_key long, date_id int, reported_by_id int, falls_within_id int, crime_type_id int, area_id int, weather_id int, "
+        "outcome_id int, longitude double, latitude double")
 
 FILES_PER_BATCH = 1000
 
@@ -76,7 +80,7 @@ def stream_clean_incidents(spark: SparkSession, landing: str, table: str, checkp
 
     _run(incident_stream(spark, landing, files_per_batch).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint), available_now)
-    return spark.read.parquet(table).select(*cleanse.CLEAN_INCIDENT_COLUMNS)
+    return stored(spark, table, CLEAN).select(*cleanse.CLEAN_INCIDENT_COLUMNS)
 
 
 def stream_force_month_counts(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -190,7 +194,7 @@ def incremental_dimension_append(spark: SparkSession, landing: str, table: str,
 
 def label_dims_from(spark: SparkSession, dims_path: str) -> dict[str, DataFrame]:
     """The four label dimensions in star-schema form from the appended label table."""
-    t = spark.read.parquet(dims_path)
+    t = stored(spark, dims_path, LABELS)
     return {dim: t.where(F.col("dimension") == dim).select(F.col("value").alias(dim), F.col("id").alias(key))
             for dim, key in star.LABEL_DIMENSIONS.items()}
 
@@ -222,7 +226,7 @@ def incremental_fact_refresh(spark: SparkSession, landing: str, root: str, check
         for y, m in touched:
             cond = (F.col("year") == y) & (F.col("month") == m)
             in_touched = cond if in_touched is None else in_touched | cond
-        incidents = spark.read.parquet(inc_path).where(in_touched)
+        incidents = stored(spark, inc_path, CLEAN).where(in_touched)
         dims = {**reference, **label_dims_from(spark, dims_path)}
         pairs = star.fact_pairs(incidents.select(*cleanse.CLEAN_INCIDENT_COLUMNS), areas, dims, index)
         fact = star.build_fact(pairs, dims).checkpoint(eager=True)
@@ -230,7 +234,7 @@ def incremental_fact_refresh(spark: SparkSession, landing: str, root: str, check
 
     _run(incident_stream(spark, landing, files_per_batch).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint), available_now)
-    fact = spark.read.parquet(fact_path)
+    fact = stored(spark, fact_path, FACT)
     labels = label_dims_from(spark, dims_path)
     for dim, key in star.LABEL_DIMENSIONS.items():
         fact = fact.join(labels[dim], key, "left")

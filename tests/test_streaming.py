@@ -98,3 +98,11 @@ def test_first_labels_after_a_batch_without_records(spark):
     ids = {(r["dimension"], r["value"]): r["id"] for r in spark.read.parquet(table).collect()}
     assert ids == {("outcome", None): 1, ("outcome", "X"): 2, ("reported_by", "Force A"): 1, ("reported_by", "Force B"): 2,
                    ("falls_within", "Force A"): 1, ("falls_within", "Force B"): 2, ("crime_type", "Burglary"): 1}
+
+
+def test_label_dimensions_are_empty_before_the_first_record(spark):
+    table = _root(spark)
+    batch = _rows(spark, [_rec("a", "X", 10)]).limit(0)
+    S.append_labels(spark, table, batch.select(*cleanse.incident_columns(batch)), 0)
+    assert {name: dim.count() for name, dim in S.label_dims_from(spark, table).items()} == {
+        "outcome": 0, "reported_by": 0, "falls_within": 0, "crime_type": 0}
