@@ -16,9 +16,10 @@ from foglamp.operators import spatial, stats
 from foglamp.plans import cleanse
 from foglamp.plans.marts import SLOPES
 from foglamp.sources.publish import written
-from foglamp.streaming.incidents import FILES_PER_BATCH, _run, _write_partitions, incident_stream
+from foglamp.streaming.incidents import FILES_PER_BATCH, _run, _write_partitions, incident_stream, stored
 
 KEY = ["area_id", "crime_type"]
+SUMS = ", ".join(["area_id int, crime_type string, n long", *[f"n_{x} long, sum_{x} double" for x in SLOPES.values()], "batch_id int"])
 
 
 def batch_sums(counts: DataFrame, weather: DataFrame) -> DataFrame:
@@ -63,4 +64,4 @@ def incremental_weather_slopes(spark: SparkSession, landing: str, root: str, che
 
     _run(incident_stream(spark, landing, files_per_batch).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint), available_now)
-    return slopes_from_sums(spark.read.parquet(path), weather)
+    return slopes_from_sums(stored(spark, path, SUMS), weather)
