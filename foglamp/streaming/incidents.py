@@ -134,9 +134,7 @@ def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: in
 def current_incidents(spark: SparkSession, table: str) -> DataFrame:
     """The merged table: latest version per crime id plus every record without an id."""
     cols = schemas.INCIDENT_REPORTS.fieldNames()
-    loose, keyed = (spark.read.parquet(os.path.join(table, p)).select(*cols)
-                    if _exists(spark, os.path.join(table, p)) else spark.createDataFrame([], schemas.INCIDENT_REPORTS)
-                    for p in ("loose", "keyed"))
+    loose, keyed = (stored(spark, os.path.join(table, p), schemas.INCIDENT_REPORTS).select(*cols) for p in ("loose", "keyed"))
     return loose.unionByName(_latest_version(keyed).select(*cols))
 
 

@@ -106,3 +106,9 @@ def test_label_dimensions_are_empty_before_the_first_record(spark):
     S.append_labels(spark, table, batch.select(*cleanse.incident_columns(batch)), 0)
     assert {name: dim.count() for name, dim in S.label_dims_from(spark, table).items()} == {
         "outcome": 0, "reported_by": 0, "falls_within": 0, "crime_type": 0}
+
+
+def test_merged_table_without_records_that_lack_an_id(spark):
+    table = _root(spark)
+    S.upsert_batch(spark, table, _rows(spark, [_rec("a", "X", 10)]), 0)
+    assert [r["crime_id"] for r in S.current_incidents(spark, table).collect()] == ["a"]
