@@ -33,6 +33,14 @@ def incident_stream(spark: SparkSession, landing: str, files_per_batch: int = FI
             .select("*", F.col("_metadata.file_path").alias(SOURCE_FILE), F.col("_metadata.row_index").alias(SOURCE_ROW)))
 
 
+def records_to_cleanse(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The arriving records with only the columns that cleansing reads.
+
+    Spark reads a batch with all columns of its stream each time it is used, so they are left out here.
+    """
+    return incident_stream(spark, landing, files_per_batch).select(*cleanse.CLEANSED_FROM, SOURCE_FILE, SOURCE_ROW)
+
+
 def _run(writer, available_now: bool = True) -> None:
     q = writer.trigger(availableNow=True).start() if available_now else writer.start()
     q.awaitTermination()
@@ -78,7 +86,7 @@ def stream_clean_incidents(spark: SparkSession, landing: str, table: str, checkp
     def write(batch: DataFrame, batch_id: int) -> None:
         append_clean_batch(table, batch, batch_id)
 
-    _run(incident_stream(spark, landing, files_per_batch).writeStream.foreachBatch(write)
+    _run(records_to_cleanse(spark, landing, files_per_batch).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint), available_now)
     return stored(spark, table, CLEAN).select(*cleanse.CLEAN_INCIDENT_COLUMNS)
 
@@ -185,7 +193,7 @@ def incremental_dimension_append(spark: SparkSession, landing: str, table: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         append_labels(spark, table, batch.select(*cleanse.incident_columns(batch)), batch_id)
 
-    _run(incident_stream(spark, landing, files_per_batch).writeStream.foreachBatch(write)
+    _run(records_to_cleanse(spark, landing, files_per_batch).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint), available_now)
     return stored(spark, table, LABELS).select("dimension", "value", "id")
 
@@ -230,7 +238,7 @@ def incremental_fact_refresh(spark: SparkSession, landing: str, root: str, check
         fact = star.build_fact(pairs, dims).checkpoint(eager=True)
         _write_partitions(fact, fact_path, ["date_id"])
 
-    _run(incident_stream(spark, landing, files_per_batch).writeStream.foreachBatch(write)
+    _run(records_to_cleanse(spark, landing, files_per_batch).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint), available_now)
     fact = stored(spark, fact_path, FACT)
     labels = label_dims_from(spark, dims_path)

@@ -16,7 +16,7 @@ from foglamp.operators import spatial, stats
 from foglamp.plans import cleanse
 from foglamp.plans.marts import SLOPES
 from foglamp.sources.publish import written
-from foglamp.streaming.incidents import FILES_PER_BATCH, _run, _write_partitions, incident_stream, stored
+from foglamp.streaming.incidents import FILES_PER_BATCH, _run, _write_partitions, records_to_cleanse, stored
 
 KEY = ["area_id", "crime_type"]
 SUMS = ", ".join(["area_id int, crime_type string, n long", *[f"n_{x} long, sum_{x} double" for x in SLOPES.values()], "batch_id int"])
@@ -62,6 +62,6 @@ def incremental_weather_slopes(spark: SparkSession, landing: str, root: str, che
         counts = spatial.point_in_area(points, areas, index=index)
         _write_partitions(batch_sums(counts, weather).withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
 
-    _run(incident_stream(spark, landing, files_per_batch).writeStream.foreachBatch(write)
+    _run(records_to_cleanse(spark, landing, files_per_batch).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint), available_now)
     return slopes_from_sums(stored(spark, path, SUMS), weather)

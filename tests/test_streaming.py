@@ -112,3 +112,12 @@ def test_merged_table_without_records_that_lack_an_id(spark):
     table = _root(spark)
     S.upsert_batch(spark, table, _rows(spark, [_rec("a", "X", 10)]), 0)
     assert [r["crime_id"] for r in S.current_incidents(spark, table).collect()] == ["a"]
+
+
+def test_batches_hold_only_what_cleansing_reads(spark, monkeypatch):
+    root, seen, append = _root(spark), [], S.append_clean_batch
+    _rows(spark, [_rec("a", "", 10), _rec("b", "Charged", 11)]).write.parquet(f"{root}/landing")
+    monkeypatch.setattr(S, "append_clean_batch", lambda table, batch, i: (seen.extend(batch.columns), append(table, batch, i)))
+    out = S.stream_clean_incidents(spark, f"{root}/landing", f"{root}/table", f"{root}/checkpoint")
+    assert sorted(r["outcome"] or "" for r in out.collect()) == ["", "Charged"]
+    assert seen and not {"crime_id", "location", "lsoa_name", "context", "published_at"} & set(seen)
